@@ -7,7 +7,7 @@ distinct scores), so it runs distributed and returns one small table."""
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.operators.sequence import running_totals
 
@@ -105,3 +105,22 @@ def rmse(scored: DataFrame, label: str = "label", prediction: str = "prediction"
     err = F.col(label) - F.col(prediction)
     return scored.agg(F.count(F.lit(1)).alias("rows"), F.avg(err * err).alias("mse")).withColumn(
         "rmse", F.sqrt("mse"))
+
+
+def multiclass_weighted(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Weighted precision, recall and F1 over any number of classes, weights
+    being each true class's share of rows; plus test_error = 1 - weighted F1.
+    Works from the confusion counts, one row per (label, prediction) pair."""
+    conf = scored.groupBy(F.col(label).alias("y"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    per_true = conf.groupBy("y").agg(F.sum("n").alias("actual"), F.sum(F.when(F.col("y") == F.col("p"), F.col("n"))
+                                                                       .otherwise(0)).alias("hit"))
+    per_pred = conf.groupBy(F.col("p").alias("y")).agg(F.sum("n").alias("predicted"))
+    classes = per_true.join(per_pred, "y", "left").fillna(0, ["predicted"])
+    p = _safe_div(F.col("hit").cast("double"), F.col("predicted").cast("double"))
+    r = _safe_div(F.col("hit").cast("double"), F.col("actual").cast("double"))
+    per_class = classes.select("actual", p.alias("p"), r.alias("r")).withColumn("f", _f1(F.col("p"), F.col("r")))
+    total = F.sum("actual").cast("double")
+    out = per_class.agg((F.sum(F.col("p") * F.col("actual")) / total).alias("weighted_precision"),
+                        (F.sum(F.col("r") * F.col("actual")) / total).alias("weighted_recall"),
+                        (F.sum(F.col("f") * F.col("actual")) / total).alias("weighted_f1"))
+    return out.withColumn("test_error", F.lit(1.0) - F.col("weighted_f1"))
