@@ -39,21 +39,18 @@ def centre_table(spark: SparkSession, model: KMeansModel, names: list[str] | Non
 def nearest_centre(point: list[Column], centres: list[tuple]) -> Column:
     """Id of the centre nearest to ``point`` in Euclidean distance, ties to the
     smaller id; null when a coordinate is null. ``centres`` is a caller-given
-    list of ``(id, coord, ...)`` tuples embedded as a literal array, so the
-    assignment is a projection with no join."""
-    dims = len(point)
-    lit_centres = F.array(*[F.struct(F.lit(int(c[0])).alias("cid"),
-                                     *[F.lit(float(c[1 + i])).alias(f"x{i}") for i in range(dims)])
-                            for c in centres])
-
-    def dist(c):
-        total = None
+    list of ``(id, coord, ...)`` tuples. Each centre becomes one
+    ``(squared distance, id)`` struct and ``least`` picks the smallest, so the
+    assignment is a plain projection that whole-stage code generation
+    compiles; no join and no lambda."""
+    candidates = []
+    for c in centres:
+        d2 = None
         for i, p in enumerate(point):
-            term = (p - c[f"x{i}"]) * (p - c[f"x{i}"])
-            total = term if total is None else total + term
-        return F.struct(total.alias("d"), c["cid"].alias("cid"))
-
-    nearest = F.array_min(F.transform(lit_centres, dist))["cid"]
+            diff = p - F.lit(float(c[1 + i]))
+            d2 = diff * diff if d2 is None else d2 + diff * diff
+        candidates.append(F.struct(d2.alias("d"), F.lit(int(c[0])).alias("cid")))
+    nearest = (F.least(*candidates) if len(candidates) > 1 else candidates[0])["cid"]
     present = None
     for p in point:
         present = p.isNotNull() if present is None else present & p.isNotNull()

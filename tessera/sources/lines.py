@@ -103,39 +103,34 @@ def parse_occupation_lines(lines: DataFrame, header: str = "Full Name, Occupatio
 def parse_libsvm_lines(lines: DataFrame) -> Parsed:
     """LIBSVM lines ``label index:value ...`` with 1-based ascending indices.
 
-    Values are trimmed; empty and ``#`` comment lines are skipped. Accepted
-    rows carry 0-based ``indices``, ``values``, ``num_nonzeros`` and
-    ``num_features`` (largest 1-based index over the whole input, found with
-    one scalar aggregate). Lines with a bad label, a malformed pair or
-    indices that do not strictly ascend are quarantined."""
+    Values are trimmed; empty and ``#`` comment lines are skipped; fields are
+    separated by runs of spaces. Accepted rows carry 0-based ``indices``,
+    ``values``, ``num_nonzeros`` and ``num_features`` (largest 1-based index
+    over the whole input, one scalar aggregate). Lines with a bad label, a
+    malformed pair or indices that do not strictly ascend are quarantined.
+
+    Indices and values are pulled out with two regular-expression scans of
+    the line; the ascending check compares the indices with their sorted,
+    de-duplicated copy, so no element is accessed by position."""
     v = trim_chars(F.col("value"), " \t\r")
-    body = lines.select("line_id", "value", v.alias("_v")).where((F.col("_v") != "") & ~F.col("_v").startswith("#"))
-    pieces = F.split(F.col("_v"), " +", -1)
-    tagged = body.select(
-        "line_id", "value", pieces.alias("_p")
-    ).select(
-        "line_id", "value",
-        F.expr("try_cast(_p[0] AS DOUBLE)").alias("label"),
-        F.expr("""transform(slice(_p, 2, greatest(size(_p) - 1, 0)), x -> named_struct(
-                    'i', CASE WHEN x RLIKE '^[0-9]+:[^:]+$' THEN try_cast(split_part(x, ':', 1) AS INT) END,
-                    'x', CASE WHEN x RLIKE '^[0-9]+:[^:]+$' THEN try_cast(split_part(x, ':', 2) AS DOUBLE) END))""")
-        .alias("_pairs"),
-    ).withColumn(
-        "_ascending",
-        F.expr("""size(_pairs) < 2 OR forall(sequence(1, size(_pairs) - 1),
-                    k -> _pairs[k].i > _pairs[k - 1].i)"""),
-    ).withColumn(
+    norm = F.regexp_replace(v, " +", " ")
+    tagged = lines.select("line_id", "value", norm.alias("_v")).where(
+        (F.col("_v") != "") & ~F.col("_v").startswith("#"))
+    idx = F.transform(F.regexp_extract_all("_v", F.lit(" ([0-9]+):"), 1), lambda x: x.try_cast("int"))
+    vals = F.transform(F.regexp_extract_all("_v", F.lit(":([^ ]+)"), 1), lambda x: x.try_cast("double"))
+    tagged = tagged.select(
+        "line_id", "value", F.substring_index("_v", " ", 1).try_cast("double").alias("label"),
+        F.col("_v").rlike(r"^[^ ]+( [0-9]+:[^ :]+)*$").alias("_shape"), idx.alias("_idx"), vals.alias("_vals"))
+    malformed = (~F.col("_shape") | F.exists("_idx", lambda i: i.isNull() | (i < 1))
+                 | F.exists("_vals", lambda x: x.isNull()))
+    tagged = tagged.withColumn(
         "_reason",
         F.when(F.col("label").isNull(), F.lit("label is not a number"))
-        .when(F.exists("_pairs", lambda p: p["i"].isNull() | p["x"].isNull() | (p["i"] < 1)),
-              F.lit("malformed index:value pair"))
-        .when(~F.col("_ascending"), F.lit("indices not strictly ascending")),
+        .when(malformed, F.lit("malformed index:value pair"))
+        .when(F.col("_idx") != F.array_sort(F.array_distinct("_idx")), F.lit("indices not strictly ascending")),
     )
     accepted = tagged.where(F.col("_reason").isNull()).select(
-        "line_id", "label",
-        F.transform("_pairs", lambda p: p["i"] - 1).alias("indices"),
-        F.transform("_pairs", lambda p: p["x"]).alias("values"),
-    )
+        "line_id", "label", F.transform("_idx", lambda i: i - 1).alias("indices"), F.col("_vals").alias("values"))
     width = accepted.groupBy().agg(F.coalesce(F.max(F.array_max("indices") + 1), F.lit(0))).scalar()
     accepted = accepted.select(
         "line_id", "label", "indices", "values",
