@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions.util import seeded_unit_draw
 from tessera.operators import evaluation as E
 from tessera.operators.clustering import assignments, centre_table, fit_kmeans
+from tessera.operators.features import category_slots
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -59,19 +60,7 @@ def specimen_category_slots(spark: SparkSession, data_dir: str, max_categories:
     """Per measurement slot: distinct values, whether a vector indexer with
     ``max_categories`` treats it as categorical, and then its values in
     category-index order (0.0 first, then ascending)."""
-    rows = measured(spark, data_dir)
-    distinct = rows.agg(*[F.count_distinct(c).alias(c) for c in MEASUREMENTS]).first()
-    vectors = _assembler("features").transform(rows).select("features")
-    model = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=max_categories).fit(vectors)
-    maps = model.categoryMaps
-    out = []
-    for slot, name in enumerate(MEASUREMENTS):
-        cats = None
-        if slot in maps:
-            cats = [float(v) for v, _ in sorted(maps[slot].items(), key=lambda kv: kv[1])]
-        out.append((slot, name, int(distinct[name]), slot in maps, cats))
-    return spark.createDataFrame(
-        out, "slot int, feature string, distinct_values bigint, categorical boolean, categories array<double>")
+    return category_slots(measured(spark, data_dir), MEASUREMENTS, max_categories)
 
 
 def fit_specimen_kmeans(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 100,
