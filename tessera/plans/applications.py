@@ -49,3 +49,17 @@ TOP_CHANNELS_SQL = _ACCEPTED_APPLICATIONS + """
 SELECT (row_number() OVER (ORDER BY count(*) DESC, chnl_code))::INT AS rank, chnl_code, count(*)::BIGINT AS intpc_sum
 FROM accepted GROUP BY chnl_code ORDER BY rank LIMIT 20
 """
+
+
+def application_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined application lines with the reason each was refused."""
+    return parsed_applications(spark, data_dir).rejected
+
+
+APPLICATION_LINE_REJECTS_SQL = """
+WITH parts AS (SELECT line_id, value, string_split(value, chr(9)) AS p FROM application_lines)
+SELECT line_id, value,
+       CASE WHEN value = '' THEN 'blank line' WHEN len(p) < 2 THEN 'no tab separator' ELSE 'empty id number' END
+       AS reason
+FROM parts WHERE NOT (len(p) >= 2 AND p[2] <> '')
+"""

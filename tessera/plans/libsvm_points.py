@@ -71,3 +71,8 @@ SELECT line_id, label, list_transform(pairs, lambda q: q.i - 1) AS indices,
        len(list_filter(pairs, lambda q: q.x <> 0))::INT AS num_nonzeros
 FROM ok
 """
+
+
+def libsvm_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed LIBSVM lines with the reason."""
+    return parsed_points(spark, data_dir).rejected

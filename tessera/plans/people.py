@@ -185,3 +185,35 @@ SELECT coalesce(lj.s, rj.s) AS slice, coalesce(lj.j, rj.j)::BIGINT AS j,
        CASE WHEN rj.s IS NULL THEN 0 ELSE rj.specimen_id END::BIGINT AS right_value
 FROM lj FULL OUTER JOIN rj ON lj.s = rj.s AND lj.j = rj.j
 """
+
+
+def people_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined people lines (not headers or blanks) with their reason."""
+    return parsed_people(spark, data_dir).rejected
+
+
+def occupation_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined occupation lines with their reason."""
+    return parsed_occupations(spark, data_dir).rejected
+
+
+PEOPLE_LINE_REJECTS_SQL = """
+WITH body AS (
+  SELECT line_id, value, list_transform(string_split(value, ','), lambda f: trim(f, ' ' || chr(9))) AS f
+  FROM people_lines
+  WHERE trim(value, ' ' || chr(9)) NOT IN ('', 'Full Name, Sex, Age, Date of Birth')
+), typed AS (
+  SELECT line_id, value, len(f) AS nf,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN try_cast(f[3] AS INTEGER) END AS age,
+         CASE WHEN regexp_full_match(f[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(f[4], '%d/%m/%Y') END AS dob
+  FROM body)
+SELECT line_id, value,
+       CASE WHEN nf < 4 THEN 'fewer than four fields' WHEN age IS NULL THEN 'age is not an integer'
+            ELSE 'invalid date of birth' END AS reason
+FROM typed WHERE nf < 4 OR age IS NULL OR dob IS NULL
+"""
+
+OCCUPATION_LINE_REJECTS_SQL = """
+SELECT line_id, value, 'fewer than three fields' AS reason FROM occupation_lines
+WHERE trim(value, ' ' || chr(9)) NOT IN ('', 'Full Name, Occupation, Address') AND len(string_split(value, ',')) < 3
+"""

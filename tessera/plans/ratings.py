@@ -74,3 +74,17 @@ p AS (SELECT rating, avg(rating) OVER (PARTITION BY item_id) AS pred FROM v)
 SELECT count(*)::BIGINT AS rows, avg((rating - pred) * (rating - pred)) AS mse,
        sqrt(avg((rating - pred) * (rating - pred))) AS rmse FROM p
 """
+
+
+def rating_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows that cannot be used, with the reason."""
+    return parsed_ratings(spark, data_dir).rejected
+
+
+RATING_REJECTS_SQL = """
+SELECT user_id, item_id, rating,
+       CASE WHEN user_id IS NULL OR item_id IS NULL THEN 'missing user or item'
+            WHEN rating IS NULL THEN 'missing rating' ELSE 'rating out of range' END AS reason
+FROM ratings
+WHERE user_id IS NULL OR item_id IS NULL OR rating IS NULL OR rating < 0.5 OR rating > 5.0
+"""

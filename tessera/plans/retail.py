@@ -304,3 +304,16 @@ SELECT n.rule_id, n.antecedent, n.consequent, n.confidence,
        'Rule:' || n.rule_id || ' [' || ante.txt || '] = > ' || cons.txt AS report_line
 FROM numbered n JOIN ante USING (rule_id) JOIN cons USING (rule_id)
 """
+
+
+def invoice_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines whose price or date does not parse, with the reason."""
+    return parsed_invoice_lines(spark, data_dir).rejected
+
+
+INVOICE_LINE_REJECTS_SQL = f"""
+SELECT *, CASE WHEN unit_price IS NOT NULL AND {_PRICE_SQL} IS NULL THEN 'unparsable unit price'
+               ELSE 'unparsable invoice date' END AS reason
+FROM invoice_lines
+WHERE (unit_price IS NOT NULL AND {_PRICE_SQL} IS NULL) OR try_strptime(invoice_date, '%d.%m.%Y %H:%M') IS NULL
+"""

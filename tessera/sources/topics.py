@@ -38,10 +38,19 @@ def read_topic_stream(spark: SparkSession, topics: list[str], dump_dir: str | No
     return reader.parquet(dump_dir).where(F.col("topic").isin(*topics))
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
+def decode_messages(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Drop redelivered copies (same topic, partition and offset) and decode
-    key and value bytes as UTF-8 text. Deduplication keeps every message id
-    seen in the state store; see the notes on state growth."""
-    return records.dropDuplicates(MESSAGE_ID).select(
+    key and value bytes as UTF-8 text.
+
+    Without ``redelivery_horizon`` every message id stays in the state store
+    for good, which is exact whatever the delay of a redelivery. With a
+    horizon such as ``"3 days"``, ids are kept only that long past the
+    event-time watermark of ``msg_time``, which bounds the state of a
+    long-running stream."""
+    if redelivery_horizon:
+        unique = records.withWatermark("msg_time", redelivery_horizon).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    else:
+        unique = records.dropDuplicates(MESSAGE_ID)
+    return unique.select(
         *MESSAGE_ID, F.col("msg_key").cast("string").alias("key"), F.col("msg_value").cast("string").alias("value"),
         "msg_time")

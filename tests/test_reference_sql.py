@@ -74,6 +74,11 @@ CASES = {
     "stream_decoded": (streams.stream_decoded_values, streams.STREAM_DECODED_VALUES_SQL),
     "stream_words": (streams.stream_words, streams.STREAM_WORDS_SQL),
     "stream_key_counts": (streams.stream_key_counts, streams.STREAM_KEY_COUNTS_SQL),
+    "application_rejects": (applications.application_line_rejects, applications.APPLICATION_LINE_REJECTS_SQL),
+    "people_rejects": (people.people_line_rejects, people.PEOPLE_LINE_REJECTS_SQL),
+    "occupation_rejects": (people.occupation_line_rejects, people.OCCUPATION_LINE_REJECTS_SQL),
+    "invoice_rejects": (retail.invoice_line_rejects, retail.INVOICE_LINE_REJECTS_SQL),
+    "rating_rejects": (ratings.rating_rejects, ratings.RATING_REJECTS_SQL),
 }
 
 
