@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def fit_kmeans(df: DataFrame, k: int, max_iter: int, features_col: str = "features", seeds: tuple[int, ...] = (1,),
-               init_mode: str = "k-means||", prediction_col: str = "prediction") -> KMeansModel:
+               init_mode: str = "k-means||", prediction_col: str = "prediction", init_steps: int = 2) -> KMeansModel:
     """Fit k-means once per seed and keep the model with the lowest training
     cost (within-cluster sum of squared distances). The input should be
-    cached by the caller when more than one seed is tried."""
+    cached by the caller when more than one seed is tried. With few
+    iterations the seeding decides most of the cost, so more k-means||
+    seeding rounds (``init_steps``) pay off."""
     best, best_cost = None, None
     for seed in seeds:
         km = KMeans(k=k, maxIter=max_iter, seed=seed, initMode=init_mode, featuresCol=features_col,
-                    predictionCol=prediction_col)
+                    predictionCol=prediction_col, initSteps=init_steps)
         model = km.fit(df)
         cost = model.summary.trainingCost
         if best is None or cost < best_cost:

@@ -55,10 +55,12 @@ def message_mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, t
     at single spaces) into a 100-6-4-2 network; the predicted index is
     decoded back to the label text and compared on the held-out share."""
     m = distinct_messages(spark, data_dir).where(F.col("label").isNotNull()).select(
-        "message_id", "label", split_words("text").alias("words"))
-    m = m.cache()
+        "message_id", "label", split_words("text").alias("words")).cache()
     indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(m)
-    w2v = Word2Vec(vectorSize=vector_size, minCount=1, inputCol="words", outputCol="features", seed=seed).fit(m)
+    # Word vectors train in parallel: each partition learns on its share and
+    # the vectors are averaged, instead of the whole corpus in one task.
+    w2v = Word2Vec(vectorSize=vector_size, minCount=1, inputCol="words", outputCol="features", seed=seed,
+                   numPartitions=spark.sparkContext.defaultParallelism).fit(m)
     draw = seeded_unit_draw(seed, "message_id")
     train, test = m.where(draw < train_fraction), m.where(draw >= train_fraction)
     mlp = MultilayerPerceptronClassifier(layers=[vector_size, 6, 4, 2], blockSize=512, seed=1234, maxIter=max_iter,
@@ -66,8 +68,9 @@ def message_mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, t
     model = Pipeline(stages=[indexer, w2v, mlp, IndexToString(inputCol="prediction", outputCol="predicted_label",
                                                               labels=indexer.labels)]).fit(train)
     scored = model.transform(test)
-    return scored.agg(F.count(F.lit(1)).cast("long").alias("test_rows"),
-                      F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"))
+    result = scored.agg(F.count(F.lit(1)).cast("long").alias("test_rows"),
+                        F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"))
+    return result
 
 
 def sentence_bigram_clusters(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 100,

@@ -109,13 +109,22 @@ def message_bigram_features(spark: SparkSession, data_dir: str, num_features: in
     return hashed_counts(message_char_bigrams(spark, data_dir), "bigrams", num_features, ["message_id"])
 
 
+def fit_message_word2vec(spark: SparkSession, data_dir: str, vector_size: int = 3, min_count: int = 0,
+                         seed: int = 42):
+    """Word vectors learned from message tokens, trained across partitions
+    (each learns on its share, the vectors are averaged). Returns the model
+    and the tokenised messages."""
+    toks = message_tokens(spark, data_dir)
+    model = Word2Vec(vectorSize=vector_size, minCount=min_count, inputCol="tokens", outputCol="_v", seed=seed,
+                     numPartitions=spark.sparkContext.defaultParallelism).fit(toks)
+    return model, toks
+
+
 def message_word2vec(spark: SparkSession, data_dir: str, vector_size: int = 3, min_count: int = 0,
                      seed: int = 42) -> DataFrame:
-    """Word vectors learned from message tokens; each message is the mean of
-    its tokens' vectors (zeros for a message without tokens)."""
-    toks = message_tokens(spark, data_dir)
-    model = Word2Vec(vectorSize=vector_size, minCount=min_count, inputCol="tokens", outputCol="_v",
-                     seed=seed).fit(toks)
+    """Each message as the mean of its tokens' word vectors (zeros for a
+    message without tokens)."""
+    model, toks = fit_message_word2vec(spark, data_dir, vector_size, min_count, seed)
     return model.transform(toks).select("message_id", vector_to_array("_v").alias("vector"))
 
 

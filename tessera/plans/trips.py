@@ -160,11 +160,12 @@ def _features(df: DataFrame) -> DataFrame:
         df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 
-def fit_trip_clusters(train: DataFrame, k: int = 20, max_iter: int = 5, seeds: tuple[int, ...] = (1, 2, 3)):
-    """k-means on (lat, lon) in degrees; the best of a few seeded fits."""
+def fit_trip_clusters(train: DataFrame, k: int = 20, max_iter: int = 5, seeds: tuple[int, ...] = (1, 2)):
+    """k-means on (lat, lon) in degrees; the better of two seeded fits, each
+    seeded with five k-means|| rounds since only five iterations follow."""
     feats = _features(train).select("features").cache()
     try:
-        return fit_kmeans(feats, k, max_iter, seeds=seeds)
+        return fit_kmeans(feats, k, max_iter, seeds=seeds, init_steps=5)
     finally:
         feats.unpersist()
 
