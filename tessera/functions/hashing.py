@@ -20,15 +20,18 @@ SPARSE_STRUCT = T.StructType([
 
 def vector_entries(df: DataFrame, vector_col: str, out_col: str = "entries") -> DataFrame:
     """Replace a vector column by an array of ``(index, value)`` structs holding
-    its stored entries (dense vectors list every slot)."""
+    its stored entries (dense vectors list every slot). The vector is
+    unpacked once into its own column, so the conversion is not repeated
+    for each use."""
     wrapped = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))),
                           T.StructType([T.StructField("v", SPARSE_STRUCT)]))
-    v = wrapped["v"]
+    unpacked = df.withColumn("_unpacked", wrapped["v"]).drop(vector_col)
+    v = F.col("_unpacked")
     dense_idx = F.sequence(F.lit(0), F.size(v["values"]) - 1)
     indices = F.when(v["type"] == 1, F.when(F.size(v["values"]) > 0, dense_idx)
                      .otherwise(F.array().cast("array<int>"))).otherwise(v["indices"])
     entries = F.arrays_zip(indices.alias("index"), v["values"].alias("value"))
-    return df.withColumn(out_col, entries).drop(vector_col)
+    return unpacked.withColumn(out_col, entries).drop("_unpacked")
 
 
 def hashed_counts(df: DataFrame, terms_col: str, num_features: int, id_cols: list[str],

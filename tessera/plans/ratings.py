@@ -14,12 +14,13 @@ from tessera.sources.tables import read_table
 def parsed_ratings(spark: SparkSession, data_dir: str) -> Parsed:
     """Usable triples and a quarantine of rows with a missing field or a
     rating outside 0.5 to 5.0."""
-    r = read_table(spark, data_dir, "ratings").withColumn(
-        "reason",
-        F.when(F.col("user_id").isNull() | F.col("item_id").isNull(), F.lit("missing user or item"))
-        .when(F.col("rating").isNull(), F.lit("missing rating"))
-        .when((F.col("rating") < 0.5) | (F.col("rating") > 5.0), F.lit("rating out of range")))
-    return Parsed(r.where(F.col("reason").isNull()).drop("reason"), r.where(F.col("reason").isNotNull()))
+    r = read_table(spark, data_dir, "ratings")
+    usable = (F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
+              & (F.col("rating") >= 0.5) & (F.col("rating") <= 5.0))
+    reason = (F.when(F.col("user_id").isNull() | F.col("item_id").isNull(), F.lit("missing user or item"))
+              .when(F.col("rating").isNull(), F.lit("missing rating")).otherwise(F.lit("rating out of range")))
+    # The accepted side is a plain conjunction, so it is pushed into the scan.
+    return Parsed(r.where(usable), r.where(~usable).withColumn("reason", reason))
 
 
 def valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
