@@ -73,14 +73,23 @@ def message_mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, t
     return result
 
 
-def sentence_bigram_clusters(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 100,
-                             num_features: int = 1000, seed: int = 42, fit_fraction: float = 0.8) -> DataFrame:
-    """Cluster message texts by hashed character-bigram counts: fit k-means on
-    a seeded share of the messages, then assign every message, the rest
-    being new texts for the fitted model."""
+def fit_bigram_clusters(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 100,
+                        num_features: int = 1000, seed: int = 42, fit_fraction: float = 0.8):
+    """k-means over hashed character-bigram counts, fitted on a seeded share
+    of the messages. Returns the model and every message's features with
+    its role ('fit' or 'new')."""
     m = distinct_messages(spark, data_dir).select("message_id", char_bigrams("text").alias("bigrams"))
     feats = HashingTF(inputCol="bigrams", outputCol="features", numFeatures=num_features).transform(m)
     feats = feats.withColumn("role", F.when(seeded_unit_draw(seed, "message_id") < fit_fraction, "fit")
                              .otherwise("new")).select("message_id", "features", "role").cache()
     model = fit_kmeans(feats.where(F.col("role") == "fit"), k, max_iter, seeds=(seed,))
+    return model, feats
+
+
+def sentence_bigram_clusters(spark: SparkSession, data_dir: str, k: int = 10, max_iter: int = 100,
+                             num_features: int = 1000, seed: int = 42, fit_fraction: float = 0.8) -> DataFrame:
+    """Cluster message texts by hashed character-bigram counts: fit k-means on
+    a seeded share of the messages, then assign every message, the rest
+    being new texts for the fitted model."""
+    model, feats = fit_bigram_clusters(spark, data_dir, k, max_iter, num_features, seed, fit_fraction)
     return assignments(model, feats, out_col="cluster").select("message_id", F.col("cluster").cast("int"), "role")
