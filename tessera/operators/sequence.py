@@ -22,19 +22,26 @@ def _partitions(df: DataFrame, num_buckets: int | None) -> int:
 
 
 def with_position(df: DataFrame, order: list[Column | str], pos_col: str = "pos", start: int = 0,
-                  num_buckets: int | None = None) -> DataFrame:
+                  num_buckets: int | None = None, seed: int = 17) -> DataFrame:
     """Add a consecutive position (``start``, ``start + 1``, ...) following
     ``order``. Rows equal in every ordering column get positions in an
     arbitrary order among themselves; the result does not depend on the input
-    partitioning otherwise."""
+    partitioning otherwise.
+
+    A random salt is the last range and sort key: rows tied on the order are
+    spread over several partitions instead of all landing in one, so a value
+    held by a large share of the rows does not make one task sort them all.
+    The salt is drawn once per row before the shuffle and staged with it."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = _partitions(df, num_buckets)
     pid = F.spark_partition_id()
+    salted = df.withColumn("_salt", F.rand(seed))
     numbered = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
+        salted.repartitionByRange(n, *order_cols, F.col("_salt"))
+        .sortWithinPartitions(*order_cols, F.col("_salt"))
         .withColumn("_bucket", pid)
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
+        .drop("_salt")
     )
     numbered = materialize(numbered, "positions")
     sizes = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

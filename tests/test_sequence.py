@@ -72,3 +72,11 @@ def test_running_totals_match_cumulative_sums(spark):
     down = {r["score"]: r["below_a"] for r in
             running_totals(df, "score", ["a"], descending=True, inclusive=False, prefix="below_").collect()}
     assert down[49.0] == 0 and down[0.0] == sum(r[1] for r in rows[1:])
+
+
+def test_positions_with_a_value_held_by_most_rows(spark):
+    rows = [(7,)] * 3000 + [(i,) for i in range(1000)]
+    df = spark.createDataFrame(rows, "k int").repartition(4)
+    out = with_position(df, ["k"], "pos", num_buckets=8).collect()
+    assert sorted(r["pos"] for r in out) == list(range(len(rows)))
+    assert [r["k"] for r in sorted(out, key=lambda r: r["pos"])] == sorted(k for (k,) in rows)
