@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.session import scratch_path
+from tessera.session import pin_utc, scratch_path
 from tessera.sources.topics import read_topic_stream
+from tessera.streaming import state as S
 from tessera.streaming import words as W
 
 FEED_GLOB = "feed_messages.parquet"
 
 
 def _records(spark: SparkSession, data_dir: str, topics: list[str]) -> DataFrame:
+    pin_utc(spark)
     return read_topic_stream(spark, topics, dump_dir=data_dir, file_glob=FEED_GLOB)
 
 
@@ -61,6 +63,14 @@ def stream_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.read_key_counts(spark, folders)
 
 
+def stream_key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device key: messages, words, first and last message time, kept by
+    a user-defined fold in checkpointed per-key state."""
+    folders = _folders(spark, "key-activity")
+    _run(S.start_key_activity(_records(spark, data_dir, ["words-in"]), folders, trigger="available_now"))
+    return S.read_key_activity(spark, folders)
+
+
 _DISTINCT_SQL = """
 WITH d AS (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_key, msg_value, msg_time FROM feed_messages
            WHERE topic = 'words-in')
@@ -94,3 +104,13 @@ SELECT kafka_partition, msg_offset, (generate_subscripts(words, 1) - 1)::INT AS
 STREAM_KEY_COUNTS_SQL = _WORDS_SQL + """
 SELECT key, count(*)::BIGINT AS messages, sum(len(words))::BIGINT AS words FROM w WHERE key IS NOT NULL GROUP BY key
 """
+
+STREAM_KEY_ACTIVITY_SQL = _DISTINCT_SQL + """
+, w AS (SELECT decode(msg_key) AS key, msg_time,
+               CASE WHEN decode(msg_value) = '' THEN 1
+                    WHEN rtrim(decode(msg_value), ' ') = '' THEN 0
+                    ELSE len(string_split(rtrim(decode(msg_value), ' '), ' ')) END AS n FROM d)
+SELECT key, count(*)::BIGINT AS messages, sum(n)::BIGINT AS words, min(msg_time) AS first_seen,
+       max(msg_time) AS last_seen
+FROM w WHERE key IS NOT NULL GROUP BY key
+"""

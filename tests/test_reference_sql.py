@@ -74,6 +74,7 @@ CASES = {
     "stream_decoded": (streams.stream_decoded_values, streams.STREAM_DECODED_VALUES_SQL),
     "stream_words": (streams.stream_words, streams.STREAM_WORDS_SQL),
     "stream_key_counts": (streams.stream_key_counts, streams.STREAM_KEY_COUNTS_SQL),
+    "stream_key_activity": (streams.stream_key_activity, streams.STREAM_KEY_ACTIVITY_SQL),
     "application_rejects": (applications.application_line_rejects, applications.APPLICATION_LINE_REJECTS_SQL),
     "people_rejects": (people.people_line_rejects, people.PEOPLE_LINE_REJECTS_SQL),
     "occupation_rejects": (people.occupation_line_rejects, people.OCCUPATION_LINE_REJECTS_SQL),

@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 from tessera.sources.topics import read_topic_stream
+from tessera.streaming import state as S
 from tessera.streaming import words as W
 
 SCHEMA = ("topic string, kafka_partition int, msg_offset bigint, msg_key binary, msg_value binary, "
@@ -101,3 +102,18 @@ def test_key_counts_and_decoded_values_across_a_restart(spark, scratch):
     assert keys == _expected_keys() and keys["dev-3"] == (1, 1)
     decoded = W.read_decoded_values(spark, dv).collect()
     assert len(decoded) == 6 and {r["value"] for r in decoded} >= {"café\tbar ", "cat 😀"}
+
+
+def test_user_fold_state_survives_a_restart(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    folders = W.StreamFolders(os.path.join(scratch, "ckpt"), os.path.join(scratch, "out"))
+    _write_chunk(spark, feed, 0)
+    S.start_key_activity(_records(spark, feed), folders, trigger="available_now").awaitTermination()
+    for n in (1, 2, 3):
+        _write_chunk(spark, feed, n)
+    S.start_key_activity(_records(spark, feed), folders, trigger="available_now").awaitTermination()
+    got = {r["key"]: (r["messages"], r["words"], r["first_seen"].minute, r["last_seen"].minute)
+           for r in S.read_key_activity(spark, folders).collect()}
+    keys = _expected_keys()
+    assert {k: v[:2] for k, v in got.items()} == keys
+    assert got["dev-1"][2:] == (1, 3) and got["dev-2"][2:] == (2, 7)
