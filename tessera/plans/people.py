@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators.sequence import with_position, zip_by_position, zip_padded
-from tessera.sources.lines import Parsed, drop_header_lines, parse_occupation_lines, parse_people_lines
+from tessera.session import scratch_path
+from tessera.sources.lines import (Parsed, drop_header_lines, parse_occupation_lines, parse_people_lines,
+                                   write_parsed)
 from tessera.sources.tables import read_table
 
 
@@ -30,6 +32,12 @@ def occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_occupations(spark, data_dir).accepted
 
 
+def store_typed_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the people lines once, write the typed table and the quarantine
+    under ``out_dir`` and return the typed table read back."""
+    return write_parsed(parsed_people(spark, data_dir), out_dir or scratch_path(spark, "typed-people")).accepted
+
+
 def people_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of male records, mean and maximum age over all records."""
     p = people(spark, data_dir)

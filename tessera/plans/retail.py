@@ -14,8 +14,8 @@ from tessera.functions.numbers import parse_decimal_comma
 from tessera.operators import baskets as B
 from tessera.operators.relational import collect_sorted_with_counts, first_row_by
 from tessera.operators.sequence import with_unique_id
-from tessera.session import pin_utc
-from tessera.sources.lines import Parsed
+from tessera.session import materialize, pin_utc, scratch_path
+from tessera.sources.lines import Parsed, write_parsed
 from tessera.sources.tables import read_table
 
 DATE_PATTERN = "dd.MM.yyyy H:mm"
@@ -55,6 +55,12 @@ def typed_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_invoice_lines(spark, data_dir).accepted
 
 
+def store_typed_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Type the lines once, write the typed table and the quarantine under
+    ``out_dir`` and return the typed table read back."""
+    return write_parsed(parsed_invoice_lines(spark, data_dir), out_dir or scratch_path(spark, "typed-invoices")).accepted
+
+
 def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """quantity * parsed unit price, exact in decimal; null when no price."""
     price = parse_decimal_comma("unit_price")
@@ -177,10 +183,15 @@ def invoice_association_rules(spark: SparkSession, data_dir: str, min_support: f
 
 
 def retail_rule_report(spark: SparkSession, data_dir: str, min_support: float = 0.01,
-                       min_confidence: float = 0.8) -> DataFrame:
-    """Numbered rules with a readable report line naming the products."""
+                       min_confidence: float = 0.8, report_dir: str | None = None) -> DataFrame:
+    """Numbered rules with a readable report line naming the products. The
+    rules are staged once; the report lines are written from them as one
+    text file under ``report_dir`` and the staged rules are returned."""
     rules = invoice_association_rules(spark, data_dir, min_support, min_confidence)
-    return B.rule_report(rules, invoice_lines(spark, data_dir), "stock_code", "description")
+    report = materialize(B.rule_report(rules, invoice_lines(spark, data_dir), "stock_code", "description"),
+                         "rule-report")
+    B.write_report_text(report, report_dir or scratch_path(spark, "rule-report-text"))
+    return report
 
 
 _PRICE_SQL = """CASE WHEN regexp_full_match(unit_price, '-?([0-9]{1,3}(\\.[0-9]{3})+|[0-9]+)(,[0-9]+)?')

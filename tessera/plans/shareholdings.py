@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.numbers import is_unsigned_decimal, parse_grouped_amount, parse_percent
-from tessera.operators.upsert import latest_per_key
-from tessera.session import pin_utc
+from tessera.operators.upsert import latest_per_key, merge_into_current
+from tessera.session import pin_utc, scratch_path
 from tessera.sources.tables import read_table
 
 COLUMNS = ["id", "batch_seq_num", "name", "contributive_fund", "contributive_percent", "currency",
@@ -81,6 +81,19 @@ def shareholding_latest(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    "query_time")
 
 
+def store_latest_shareholdings(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                               current_dir: str | None = None) -> DataFrame:
+    """Upsert every record into the keyed current table at ``current_dir``
+    (none for a first load) and write the new version to ``table_dir``.
+    Because the merge is order-independent and idempotent, merging all
+    batches in one pass equals merging them one by one."""
+    out = table_dir or scratch_path(spark, "shareholding-current")
+    records = shareholdings(spark, data_dir).select(*KEY, *[c for c in COLUMNS if c not in KEY])
+    merged = merge_into_current(spark, current_dir, records, out, KEY, RECENCY)
+    return merged.select(*KEY, "id", "batch_seq_num", "contributive_fund", "contributive_percent", "currency",
+                         "contributive_date", "query_time")
+
+
 SHAREHOLDING_LATEST_SQL = """
 SELECT corp_basic_info_id, name, id, batch_seq_num, contributive_fund, contributive_percent, currency,
        contributive_date, query_time

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tessera.functions.util import seeded_unit_draw
 from tessera.operators.clustering import assignments, fit_kmeans, nearest_centre
 from tessera.operators.sequence import with_position
-from tessera.session import pin_utc, scratch_path
+from tessera.session import materialize, pin_utc, scratch_path
 from tessera.sources.tables import read_table
 
 TRIPS_SCHEMA = "dt timestamp, lat double, lon double, base string"
@@ -171,10 +171,12 @@ def fit_trip_clusters(train: DataFrame, k: int = 20, max_iter: int = 5, seeds: t
 
 
 def run_trip_clustering(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                        export_dir: str | None = None, seed: int = 5043, k: int = 20, max_iter: int = 5):
+                        export_dir: str | None = None, seed: int = 5043, k: int = 20, max_iter: int = 5,
+                        reports_dir: str | None = None):
     """Split positioned trips 70/30, fit k-means on the 70%, save the model
-    (overwriting), label the 30% and optionally export them as JSON lines.
-    Returns ``(model, labelled held-out rows, reports)``."""
+    (overwriting), label the 30% and optionally export them as JSON lines
+    and write the four reports as Parquet. Returns ``(model, labelled
+    held-out rows, reports)``."""
     positioned = trips(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     split = split_trips(positioned, seed, 0.7)
     model = fit_trip_clusters(split.where(F.col("split") == "train"), k, max_iter)
@@ -182,6 +184,8 @@ def run_trip_clustering(spark: SparkSession, data_dir: str, model_dir: str | Non
     held_out = _features(split.where(F.col("split") == "test").drop("split"))
     scored = assignments(model, held_out, out_col="cid").select(
         "dt", "lat", "lon", "base", F.col("cid").cast("int"))
+    if export_dir or reports_dir:
+        scored = materialize(scored, "trip-scores")
     if export_dir:
         write_json_lines(scored, export_dir)
     reports = {
@@ -190,11 +194,18 @@ def run_trip_clustering(spark: SparkSession, data_dir: str, model_dir: str | Non
         "cluster": centre_sizes(scored),
         "hour": hour_counts(scored),
     }
+    if reports_dir:
+        for name, report in reports.items():
+            report.write.mode("errorifexists").parquet(f"{reports_dir}/{name}")
     return model, scored, reports
 
 
-def trip_cluster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_trip_clustering(spark, data_dir)[1]
+def trip_cluster_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clustering job with its outputs under ``out_dir``: model, JSON
+    lines of the labelled held-out trips and the four reports."""
+    base = out_dir or scratch_path(spark, "trip-clusters")
+    return run_trip_clustering(spark, data_dir, f"{base}/model", f"{base}/held_out_json",
+                               reports_dir=f"{base}/reports")[1]
 
 
 def trip_model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None = None,

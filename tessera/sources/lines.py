@@ -19,6 +19,16 @@ class Parsed(NamedTuple):
     rejected: DataFrame
 
 
+def write_parsed(parsed: Parsed, out_dir: str) -> Parsed:
+    """Write the typed rows to ``<out_dir>/accepted`` and the quarantine to
+    ``<out_dir>/rejected`` (Parquet; fails if they exist) and return both
+    read back, so later reads do not parse again."""
+    spark = parsed.accepted.sparkSession
+    parsed.accepted.write.mode("errorifexists").parquet(f"{out_dir}/accepted")
+    parsed.rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    return Parsed(spark.read.parquet(f"{out_dir}/accepted"), spark.read.parquet(f"{out_dir}/rejected"))
+
+
 def trim_chars(col: Column, chars: str = SPACE_TAB) -> Column:
     """Trim any of ``chars`` from both ends."""
     return F.btrim(col, F.lit(chars))
