@@ -38,19 +38,15 @@ def fold_by_key(stream: DataFrame, key: str, fold: Callable[[tuple | None, pd.Da
                                                       GroupStateTimeout.NoTimeout)
 
 
-def _utc(value) -> pd.Timestamp:
-    ts = pd.Timestamp(value)
-    return ts.tz_localize("UTC") if ts.tzinfo is None else ts.tz_convert("UTC")
-
-
 def activity_fold(state: tuple | None, batch: pd.DataFrame) -> tuple:
     """Messages, words, first and last message time of one device key."""
-    times = pd.to_datetime(batch["msg_time"], utc=True)
+    times = batch["msg_time"]
+    lo, hi = times.min(), times.max()
     messages, words = len(batch), int(batch["n_words"].sum())
     if state is None:
-        return (messages, words, times.min(), times.max())
-    return (int(state[0]) + messages, int(state[1]) + words, min(_utc(state[2]), times.min()),
-            max(_utc(state[3]), times.max()))
+        return (messages, words, lo, hi)
+    return (int(state[0]) + messages, int(state[1]) + words, min(pd.Timestamp(state[2]), lo),
+            max(pd.Timestamp(state[3]), hi))
 
 
 ACTIVITY_STATE = "messages long, words long, first_seen timestamp, last_seen timestamp"
