@@ -5,18 +5,12 @@ from __future__ import annotations
 import time
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.functions.util import seeded_unit_draw
+from tessera.functions.vectors import sparse_vector
 from tessera.sources.tables import read_table
 
-_VECTOR_JSON = T.StructType([T.StructField("v", VectorUDT())])
-
-
-def _unit(seed: int, key: Column, salt: Column) -> Column:
-    h = F.xxhash64(F.lit(seed), key, salt)
-    return F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40)
-
 
 def generated_sparse_vectors(keys: DataFrame, key_col: str, dim: int = 10, fill_fraction: float = 1.0,
                              seed: int = 7) -> DataFrame:
@@ -26,14 +20,12 @@ def generated_sparse_vectors(keys: DataFrame, key_col: str, dim: int = 10, fill_
     only on (seed, key, slot), so any partitioning yields the same vectors."""
     filled = int(dim * fill_fraction)
     key = F.col(key_col)
-    slots = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda s: F.struct(_unit(seed, key, s).alias("u"),
-                                                                                 s.alias("s")))
+    slots = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
+                        lambda s: F.struct(seeded_unit_draw(seed, key, s).alias("u"), s.alias("s")))
     chosen = F.array_sort(F.transform(F.slice(F.array_sort(slots), 1, filled), lambda x: x["s"]))
     values = F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(filled - 1)),
-                                      lambda i: _unit(seed + 1, key, i)))
-    as_json = F.to_json(F.struct(F.struct(F.lit(0).alias("type"), F.lit(dim).alias("size"),
-                                          chosen.alias("indices"), values.alias("values")).alias("v")))
-    return keys.select(key_col, F.from_json(as_json, _VECTOR_JSON)["v"].alias("features"))
+                                      lambda i: seeded_unit_draw(seed + 1, key, i)))
+    return keys.select(key_col, sparse_vector(dim, chosen, values).alias("features"))
 
 
 def kmeans_vector_benchmark(spark: SparkSession, data_dir: str, dim: int = 10, fill_fraction: float = 1.0,

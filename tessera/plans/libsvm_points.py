@@ -4,15 +4,13 @@ logistic model over them."""
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.util import seeded_unit_draw
+from tessera.functions.vectors import sparse_vector
 from tessera.sources.lines import Parsed, parse_libsvm_lines
 from tessera.sources.tables import read_table
 
-_VECTOR_JSON = T.StructType([T.StructField("v", VectorUDT())])
-
 
 def parsed_points(spark: SparkSession, data_dir: str) -> Parsed:
     return parse_libsvm_lines(read_table(spark, data_dir, "libsvm_lines"))
@@ -24,12 +22,8 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_sparse_vectors(df: DataFrame, out_col: str = "features") -> DataFrame:
     """Build ``SparseVector`` features from ``num_features``, ``indices`` and
-    ``values`` inside the JVM (through the vector's JSON form), so wide
-    inputs are never densified."""
-    as_json = F.to_json(F.struct(F.struct(F.lit(0).alias("type"), F.col("num_features").alias("size"),
-                                          F.col("indices").alias("indices"),
-                                          F.col("values").alias("values")).alias("v")))
-    return df.withColumn(out_col, F.from_json(as_json, _VECTOR_JSON)["v"])
+    ``values`` inside the JVM, so wide inputs are never densified."""
+    return df.withColumn(out_col, sparse_vector("num_features", "indices", "values"))
 
 
 def sparse_logistic_accuracy(spark: SparkSession, data_dir: str, seed: int = 11, train_fraction: float = 0.6,
