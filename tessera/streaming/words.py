@@ -31,16 +31,16 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-def word_stream(records: DataFrame) -> DataFrame:
+def word_stream(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """One row per word occurrence of each distinct message: partition,
     offset, position of the word and the word (split at single spaces)."""
-    msgs = decode_messages(records)
+    msgs = decode_messages(records, redelivery_horizon)
     return msgs.select("kafka_partition", "msg_offset", F.posexplode(split_words("value")).alias("word_pos", "word"))
 
 
-def word_totals(records: DataFrame) -> DataFrame:
+def word_totals(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """All-time count per word (64-bit)."""
-    return word_stream(records).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return word_stream(records, redelivery_horizon).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_words(totals: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -50,7 +50,8 @@ def top_words(totals: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
                       "word", "count")
 
 
-def start_word_totals(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds") -> StreamingQuery:
+def start_word_totals(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds",
+                      redelivery_horizon: str | None = None) -> StreamingQuery:
     """Complete-mode running totals: each micro-batch emits the totals of all
     words so far, which replace ``<output>/totals``; the batch's ten largest
     totals are appended to ``<output>/preview`` with the batch id."""
@@ -61,7 +62,7 @@ def start_word_totals(records: DataFrame, folders: StreamFolders, trigger: str |
         preview = top_words(batch.sparkSession.read.parquet(totals_path))
         preview.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(preview_path)
 
-    writer = (word_totals(records).writeStream.outputMode("complete").foreachBatch(emit)
+    writer = (word_totals(records, redelivery_horizon).writeStream.outputMode("complete").foreachBatch(emit)
               .option("checkpointLocation", folders.checkpoint))
     return _trigger(writer, trigger).start()
 
@@ -77,10 +78,11 @@ def read_latest_preview(spark: SparkSession, folders: StreamFolders) -> DataFram
     return preview.where(F.col("batch_id") == last).select("rank", "word", "count").dropDuplicates(["rank"])
 
 
-def start_decoded_values(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds") -> StreamingQuery:
+def start_decoded_values(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds",
+                         redelivery_horizon: str | None = None) -> StreamingQuery:
     """Distinct decoded messages appended to a Parquet folder (exactly once
     through the file sink's log and the checkpoint)."""
-    writer = (decode_messages(records).writeStream.outputMode("append").format("parquet")
+    writer = (decode_messages(records, redelivery_horizon).writeStream.outputMode("append").format("parquet")
               .option("path", f"{folders.output}/decoded").option("checkpointLocation", folders.checkpoint))
     return _trigger(writer, trigger).start()
 
@@ -89,9 +91,10 @@ def read_decoded_values(spark: SparkSession, folders: StreamFolders) -> DataFram
     return spark.read.parquet(f"{folders.output}/decoded")
 
 
-def start_words(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds") -> StreamingQuery:
+def start_words(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds",
+                redelivery_horizon: str | None = None) -> StreamingQuery:
     """Stateless split of each distinct message into positioned words."""
-    writer = (word_stream(records).writeStream.outputMode("append").format("parquet")
+    writer = (word_stream(records, redelivery_horizon).writeStream.outputMode("append").format("parquet")
               .option("path", f"{folders.output}/words").option("checkpointLocation", folders.checkpoint))
     return _trigger(writer, trigger).start()
 
@@ -100,21 +103,22 @@ def read_words(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return spark.read.parquet(f"{folders.output}/words")
 
 
-def key_counts(records: DataFrame) -> DataFrame:
+def key_counts(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Per device key: messages and words, over distinct messages with a key."""
-    msgs = decode_messages(records).where(F.col("key").isNotNull())
+    msgs = decode_messages(records, redelivery_horizon).where(F.col("key").isNotNull())
     return msgs.groupBy("key").agg(F.count(F.lit(1)).alias("messages"),
                                    F.sum(F.size(split_words("value")).cast("long")).alias("words"))
 
 
-def start_key_counts(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds") -> StreamingQuery:
+def start_key_counts(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds",
+                     redelivery_horizon: str | None = None) -> StreamingQuery:
     """Update-mode per-key state: each batch appends the new totals of the
     keys it touched, tagged with the batch id, to a change log."""
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             f"{folders.output}/key_changes")
 
-    writer = (key_counts(records).writeStream.outputMode("update").foreachBatch(emit)
+    writer = (key_counts(records, redelivery_horizon).writeStream.outputMode("update").foreachBatch(emit)
               .option("checkpointLocation", folders.checkpoint))
     return _trigger(writer, trigger).start()
 

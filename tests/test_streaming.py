@@ -117,3 +117,13 @@ def test_user_fold_state_survives_a_restart(spark, scratch):
     keys = _expected_keys()
     assert {k: v[:2] for k, v in got.items()} == keys
     assert got["dev-1"][2:] == (1, 3) and got["dev-2"][2:] == (2, 7)
+
+
+def test_bounded_redelivery_state_gives_the_same_totals_for_prompt_redeliveries(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    folders = W.StreamFolders(os.path.join(scratch, "ckpt"), os.path.join(scratch, "out"))
+    for n in range(4):
+        _write_chunk(spark, feed, n)
+    W.start_word_totals(_records(spark, feed), folders, trigger="available_now",
+                        redelivery_horizon="1 day").awaitTermination()
+    assert {r["word"]: r["count"] for r in W.read_word_totals(spark, folders).collect()} == dict(_expected_words())
