@@ -8,9 +8,11 @@ expires; each micro-batch emits the new state of every key it touched."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,6 +22,10 @@ from tessera.operators.upsert import latest_per_key
 from tessera.sources.topics import decode_messages
 from tessera.streaming.words import StreamFolders, _trigger
 
+# The fold runs in Python workers: ship this module's functions with the
+# task instead of requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def fold_by_key(stream: DataFrame, key: str, fold: Callable[[tuple | None, pd.DataFrame], tuple],
                 state_schema: str, output_schema: str) -> DataFrame:
