@@ -15,10 +15,14 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tessera.session import materialize
 
 
-def _partitions(df: DataFrame, num_buckets: int | None) -> int:
+def _range_partitioned(df: DataFrame, num_buckets: int | None, *order: Column) -> DataFrame:
+    """Range-partition on ``order``. Without an explicit count the session's
+    shuffle partition count applies and adaptive execution may merge
+    neighbouring small ranges (which keeps the order); a count given by the
+    caller is used as is."""
     if num_buckets:
-        return int(num_buckets)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(int(num_buckets), *order)
+    return df.repartitionByRange(*order)
 
 
 def with_position(df: DataFrame, order: list[Column | str], pos_col: str = "pos", start: int = 0,
@@ -33,11 +37,10 @@ def with_position(df: DataFrame, order: list[Column | str], pos_col: str = "pos"
     held by a large share of the rows does not make one task sort them all.
     The salt is drawn once per row before the shuffle and staged with it."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = _partitions(df, num_buckets)
     pid = F.spark_partition_id()
     salted = df.withColumn("_salt", F.rand(seed))
     numbered = (
-        salted.repartitionByRange(n, *order_cols, F.col("_salt"))
+        _range_partitioned(salted, num_buckets, *order_cols, F.col("_salt"))
         .sortWithinPartitions(*order_cols, F.col("_salt"))
         .withColumn("_bucket", pid)
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
@@ -141,8 +144,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: list[str], descend
     by the partition number; a broadcast table of per-partition totals, one row
     per partition, supplies the offsets."""
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    n = _partitions(df, num_buckets)
-    bucketed = materialize(df.repartitionByRange(n, order).withColumn("_bucket", F.spark_partition_id()),
+    bucketed = materialize(_range_partitioned(df, num_buckets, order).withColumn("_bucket", F.spark_partition_id()),
                            "running")
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
