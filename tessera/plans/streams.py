@@ -27,39 +27,54 @@ def _folders(spark: SparkSession, name: str) -> W.StreamFolders:
     return W.StreamFolders(checkpoint=f"{base}/checkpoint", output=f"{base}/output")
 
 
-def _run(query) -> None:
-    query.awaitTermination()
+def _run(spark: SparkSession, start, state_partitions: int | None = None) -> None:
+    """Start a query and wait for it to drain the input. Stateful operators
+    take their partition count from ``spark.sql.shuffle.partitions`` when a
+    query first starts and keep it in the checkpoint; the replay uses
+    ``state_partitions`` (default: the cluster's default parallelism) and
+    restores the session setting afterwards."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
     if query.exception() is not None:
         raise query.exception()
 
 
 def stream_word_totals(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
     folders = _folders(spark, "word-totals")
-    _run(W.start_word_totals(_records(spark, data_dir, topics or ["words-in"]), folders, trigger="available_now"))
+    _run(spark, lambda: W.start_word_totals(_records(spark, data_dir, topics or ["words-in"]), folders,
+                                            trigger="available_now"))
     return W.read_word_totals(spark, folders)
 
 
 def stream_top_words_preview(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
     folders = _folders(spark, "word-totals")
-    _run(W.start_word_totals(_records(spark, data_dir, topics or ["words-in"]), folders, trigger="available_now"))
+    _run(spark, lambda: W.start_word_totals(_records(spark, data_dir, topics or ["words-in"]), folders,
+                                            trigger="available_now"))
     return W.read_latest_preview(spark, folders)
 
 
 def stream_decoded_values(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
     folders = _folders(spark, "decoded")
-    _run(W.start_decoded_values(_records(spark, data_dir, topics or ["words-in"]), folders, trigger="available_now"))
+    _run(spark, lambda: W.start_decoded_values(_records(spark, data_dir, topics or ["words-in"]), folders,
+                                               trigger="available_now"))
     return W.read_decoded_values(spark, folders)
 
 
 def stream_words(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = _folders(spark, "words")
-    _run(W.start_words(_records(spark, data_dir, ["words-in"]), folders, trigger="available_now"))
+    _run(spark, lambda: W.start_words(_records(spark, data_dir, ["words-in"]), folders, trigger="available_now"))
     return W.read_words(spark, folders).select("kafka_partition", "msg_offset", "word_pos", "word")
 
 
 def stream_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = _folders(spark, "key-counts")
-    _run(W.start_key_counts(_records(spark, data_dir, ["words-in"]), folders, trigger="available_now"))
+    _run(spark, lambda: W.start_key_counts(_records(spark, data_dir, ["words-in"]), folders, trigger="available_now"))
     return W.read_key_counts(spark, folders)
 
 
@@ -67,7 +82,8 @@ def stream_key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device key: messages, words, first and last message time, kept by
     a user-defined fold in checkpointed per-key state."""
     folders = _folders(spark, "key-activity")
-    _run(S.start_key_activity(_records(spark, data_dir, ["words-in"]), folders, trigger="available_now"))
+    _run(spark, lambda: S.start_key_activity(_records(spark, data_dir, ["words-in"]), folders,
+                                             trigger="available_now"))
     return S.read_key_activity(spark, folders)
 
 
