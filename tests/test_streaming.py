@@ -127,3 +127,10 @@ def test_bounded_redelivery_state_gives_the_same_totals_for_prompt_redeliveries(
     W.start_word_totals(_records(spark, feed), folders, trigger="available_now",
                         redelivery_horizon="1 day").awaitTermination()
     assert {r["word"]: r["count"] for r in W.read_word_totals(spark, folders).collect()} == dict(_expected_words())
+
+
+def test_replay_restores_the_shuffle_partition_setting(spark, sf0001):
+    from tessera.plans import streams
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert streams.stream_key_counts(spark, sf0001).count() > 0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
