@@ -64,15 +64,15 @@ def specimen_category_slots(spark: SparkSession, data_dir: str, max_categories:
 
 
 def fit_specimen_kmeans(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 100,
-                        seeds: tuple[int, ...] = (1, 2, 3, 4, 5)):
+                        seeds: tuple[int, ...] = (1, 2, 3)):
     feats = _assembler("features").transform(measured(spark, data_dir)).select("specimen_id", "features").cache()
     model = fit_kmeans(feats.select("features"), k, max_iter, seeds=seeds)
     return model, feats
 
 
 def specimen_kmeans(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 100) -> DataFrame:
-    """Every measured row with its cluster (the lowest-cost of several seeded
-    k-means fits)."""
+    """Every measured row with its cluster (the lowest-cost of three seeded
+    k-means fits: a single seed can settle in a much worse local optimum)."""
     model, feats = fit_specimen_kmeans(spark, data_dir, k, max_iter)
     return assignments(model, feats, out_col="cluster").select("specimen_id", F.col("cluster").cast("int"))
 

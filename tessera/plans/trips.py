@@ -160,12 +160,14 @@ def _features(df: DataFrame) -> DataFrame:
         df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 
-def fit_trip_clusters(train: DataFrame, k: int = 20, max_iter: int = 5, seeds: tuple[int, ...] = (1, 2)):
-    """k-means on (lat, lon) in degrees; the better of two seeded fits, each
-    seeded with five k-means|| rounds since only five iterations follow."""
+def fit_trip_clusters(train: DataFrame, k: int = 20, max_iter: int = 5, seeds: tuple[int, ...] = (1, 2),
+                      init_steps: int = 5):
+    """k-means on (lat, lon) in degrees; the better of the seeded fits, each
+    seeded with ``init_steps`` k-means|| rounds since only five iterations
+    follow."""
     feats = _features(train).select("features").cache()
     try:
-        return fit_kmeans(feats, k, max_iter, seeds=seeds, init_steps=5)
+        return fit_kmeans(feats, k, max_iter, seeds=seeds, init_steps=init_steps)
     finally:
         feats.unpersist()
 
@@ -213,7 +215,7 @@ def trip_model_save_reload(spark: SparkSession, data_dir: str, model_dir: str |
     """Fit on all positioned trips, save with overwrite, load back and score
     every positioned trip with both models."""
     positioned = trips(spark, data_dir)
-    model = fit_trip_clusters(positioned, k, max_iter, seeds=(1,))
+    model = fit_trip_clusters(positioned, k, max_iter, seeds=(1,), init_steps=2)
     path = model_dir or scratch_path(spark, "trip-kmeans")
     model.write().overwrite().save(path)
     reloaded = KMeansModel.load(path)
