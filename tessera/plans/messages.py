@@ -7,13 +7,14 @@ row."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml.feature import CountVectorizerModel, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.hashing import hashed_counts
 from tessera.functions.text import char_bigrams, line_words, split_lines, tokenize_lower
 from tessera.operators.sequence import slice_contents
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 DEFAULT_VOCABULARY = ["free", "call", "now", "you", "win"]
@@ -86,10 +87,25 @@ def _term_counts(spark: SparkSession, data_dir: str, vocabulary: DataFrame) -> D
     return hits.groupBy("message_id", "term", "term_index").agg(F.count(F.lit(1)).alias("count"))
 
 
-def message_vocabulary_counts(spark: SparkSession, data_dir: str, vocab_size: int = 5, min_df: int = 2) -> DataFrame:
+def keep_vocabulary(vocab: DataFrame, vocab_dir: str) -> DataFrame:
+    """Write the vocabulary table (term, term_index) and a
+    ``CountVectorizerModel`` over the same terms for reuse on new text;
+    returns the table read back."""
+    vocab.write.mode("errorifexists").parquet(f"{vocab_dir}/terms")
+    kept = vocab.sparkSession.read.parquet(f"{vocab_dir}/terms")
+    terms = [r["term"] for r in kept.orderBy("term_index").collect()]
+    CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts").write().overwrite().save(
+        f"{vocab_dir}/model")
+    return kept
+
+
+def message_vocabulary_counts(spark: SparkSession, data_dir: str, vocab_size: int = 5, min_df: int = 2,
+                              vocab_dir: str | None = None) -> DataFrame:
     """Counts of the learned vocabulary's terms in each message. The
-    vocabulary has ``vocab_size`` rows, a proven bound for its broadcast."""
-    vocab = learned_vocabulary(spark, data_dir, vocab_size, min_df)
+    vocabulary has ``vocab_size`` rows, a proven bound for its broadcast; it
+    is kept under ``vocab_dir`` with its term indices."""
+    vocab = keep_vocabulary(learned_vocabulary(spark, data_dir, vocab_size, min_df),
+                            vocab_dir or scratch_path(spark, "vocabulary"))
     return _term_counts(spark, data_dir, vocab).select("message_id", "term", "term_index", "count")
 
 

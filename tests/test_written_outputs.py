@@ -46,3 +46,15 @@ def test_trip_clustering_writes_model_json_and_reports(spark, sf0001, tmp_path):
     assert exported.exceptAll(scored).count() == 0 and exported.count() == scored.count()
     for name in ["calendar", "hour_cluster", "cluster", "hour"]:
         assert spark.read.parquet(f"{base}/reports/{name}").count() > 0
+
+
+def test_vocabulary_is_kept_with_its_indices(spark, sf0001, tmp_path):
+    from pyspark.ml.feature import CountVectorizerModel
+
+    from tessera.plans import messages
+    out = str(tmp_path / "vocab")
+    counts = messages.message_vocabulary_counts(spark, sf0001, vocab_dir=out)
+    kept = {r["term"]: r["term_index"] for r in spark.read.parquet(f"{out}/terms").collect()}
+    assert sorted(kept.values()) == list(range(len(kept))) and 0 < len(kept) <= 5
+    assert CountVectorizerModel.load(f"{out}/model").vocabulary == sorted(kept, key=kept.get)
+    assert {(r["term"], r["term_index"]) for r in counts.collect()} <= set(kept.items())
