@@ -48,7 +48,7 @@ def parsed_invoice_lines(spark: SparkSession, data_dir: str) -> Parsed:
         F.col("_price").alias("unit_price"), "customer_id", "country",
         F.col("invoice_no").startswith("C").alias("is_cancellation"))
     rejected = tagged.where(F.col("_reason").isNotNull()).drop("_price", "_ts").withColumnRenamed("_reason", "reason")
-    return Parsed(accepted, rejected)
+    return Parsed(accepted, rejected, tagged)
 
 
 def typed_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

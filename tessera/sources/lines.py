@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 SPACE_TAB = " \t"
@@ -17,15 +18,23 @@ SPACE_TAB = " \t"
 class Parsed(NamedTuple):
     accepted: DataFrame
     rejected: DataFrame
+    tagged: DataFrame | None = None  # every parsed line with its reason; both halves derive from it
 
 
 def write_parsed(parsed: Parsed, out_dir: str) -> Parsed:
     """Write the typed rows to ``<out_dir>/accepted`` and the quarantine to
     ``<out_dir>/rejected`` (Parquet; fails if they exist) and return both
-    read back, so later reads do not parse again."""
+    read back, so later reads do not parse again. The tagged lines are kept
+    on executor disk for the two writes, so the input is parsed once."""
     spark = parsed.accepted.sparkSession
-    parsed.accepted.write.mode("errorifexists").parquet(f"{out_dir}/accepted")
-    parsed.rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    if parsed.tagged is not None:
+        parsed.tagged.persist(StorageLevel.DISK_ONLY)
+    try:
+        parsed.accepted.write.mode("errorifexists").parquet(f"{out_dir}/accepted")
+        parsed.rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    finally:
+        if parsed.tagged is not None:
+            parsed.tagged.unpersist()
     return Parsed(spark.read.parquet(f"{out_dir}/accepted"), spark.read.parquet(f"{out_dir}/rejected"))
 
 
@@ -37,7 +46,7 @@ def trim_chars(col: Column, chars: str = SPACE_TAB) -> Column:
 def _split_by_reason(tagged: DataFrame, accepted_cols: list, reject_cols: list = ("line_id", "value")) -> Parsed:
     accepted = tagged.where(F.col("_reason").isNull()).select(*accepted_cols)
     rejected = tagged.where(F.col("_reason").isNotNull()).select(*reject_cols, F.col("_reason").alias("reason"))
-    return Parsed(accepted, rejected)
+    return Parsed(accepted, rejected, tagged)
 
 
 def drop_header_lines(lines: DataFrame, order_col: str = "line_id", value_col: str = "value") -> DataFrame:
@@ -148,4 +157,4 @@ def parse_libsvm_lines(lines: DataFrame) -> Parsed:
         F.size(F.filter("values", lambda x: x != 0)).cast("int").alias("num_nonzeros"),
     )
     rejected = tagged.where(F.col("_reason").isNotNull()).select("line_id", "value", F.col("_reason").alias("reason"))
-    return Parsed(accepted, rejected)
+    return Parsed(accepted, rejected, tagged)

@@ -58,3 +58,13 @@ def test_vocabulary_is_kept_with_its_indices(spark, sf0001, tmp_path):
     assert sorted(kept.values()) == list(range(len(kept))) and 0 < len(kept) <= 5
     assert CountVectorizerModel.load(f"{out}/model").vocabulary == sorted(kept, key=kept.get)
     assert {(r["term"], r["term_index"]) for r in counts.collect()} <= set(kept.items())
+
+
+def test_both_halves_read_the_persisted_tagged_lines(spark, sf0001):
+    parsed = people.parsed_people(spark, sf0001)
+    parsed.tagged.persist()
+    try:
+        for half in (parsed.accepted, parsed.rejected):
+            assert "InMemoryTableScan" in half._jdf.queryExecution().executedPlan().toString()
+    finally:
+        parsed.tagged.unpersist()
