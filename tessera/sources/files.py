@@ -21,11 +21,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str, start: int = 0) -> DataFrame:
     """Lines with ``file_name``, 0-based ``line_no`` within the file and a
     ``line_id`` unique over all files in (file, line) order. Line numbers come
-    from the distributed positional operator over (file, byte offset)."""
-    raw = (spark.read.format("text").option("wholetext", "false").load(path)
-           .select(F.input_file_name().alias("file_name"), F.col("value"),
-                   F.monotonically_increasing_id().alias("_seq")))
-    numbered = with_position(raw, ["file_name", "_seq"], "line_id", start=start)
+    from the distributed positional operator over (file, split start, row
+    sequence within the split), so a file read in several splits keeps its
+    line order."""
+    raw = (spark.read.format("text").load(path)
+           .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+                   F.col("value"), F.monotonically_increasing_id().alias("_seq")))
+    numbered = with_position(raw, ["file_name", "_block", "_seq"], "line_id", start=start).drop("_block", "_seq")
     first = numbered.groupBy("file_name").agg(F.min("line_id").alias("_first"))
     return (numbered.join(first, "file_name")
             .select("line_id", "file_name", (F.col("line_id") - F.col("_first")).cast("int").alias("line_no"),

@@ -55,3 +55,16 @@ def test_libsvm_file_reader_matches_line_parser(spark, tmp_path):
     lines = spark.createDataFrame(list(enumerate(text)), "line_id long, value string")
     parsed = {r["label"]: r["indices"] for r in parse_libsvm_lines(lines).accepted.collect()}
     assert from_file == parsed
+
+
+def test_numbered_lines_of_a_file_read_in_several_splits(spark, tmp_path):
+    d = tmp_path / "big"
+    d.mkdir()
+    (d / "one.txt").write_text("".join(f"line {i:05d}\n" for i in range(20000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        rows = files.read_numbered_lines(spark, str(d)).orderBy("line_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["value"] for r in rows] == [f"line {i:05d}" for i in range(20000)]
+    assert [r["line_no"] for r in rows] == list(range(20000))
