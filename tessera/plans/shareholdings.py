@@ -132,6 +132,6 @@ SELECT id, batch_seq_num, name,
             WHEN regexp_full_match(contributive_date, '[0-9]{8}' || '([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?)?')
             THEN CAST(try_strptime(substr(contributive_date, 1, 8), '%Y%m%d') AS DATE) END AS contributed_on,
        corp_basic_info_id,
-       try_strptime(query_time, '%Y-%m-%d %H:%M:%S')::TIMESTAMPTZ AS queried_at
+       try_strptime(query_time, '%Y-%m-%d %H:%M:%S') AS queried_at
 FROM f
 """

@@ -88,8 +88,9 @@ def stream_key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DISTINCT_SQL = """
-WITH d AS (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_key, msg_value, msg_time FROM feed_messages
-           WHERE topic = 'words-in')
+WITH d AS (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_key, msg_value,
+                  msg_time AT TIME ZONE 'UTC' AS msg_time
+           FROM feed_messages WHERE topic = 'words-in')
 """
 
 _WORDS_SQL = _DISTINCT_SQL + """

@@ -242,14 +242,17 @@ def _centres_sql(centres: list[tuple]) -> str:
     return "[" + ", ".join(f"{{'cid': {c}, 'lat': {la}, 'lon': {lo}}}" for c, la, lo in centres) + "]"
 
 
+# Trips with dt as a UTC wall-clock timestamp, the form Spark returns.
+_TRIPS_UTC = "trips_utc AS (SELECT dt AT TIME ZONE 'UTC' AS dt, lat, lon, base FROM trips)"
+
 _SCORED_SQL = f"""
-WITH scored AS (
+WITH {_TRIPS_UTC}, scored AS (
   SELECT dt, lat, lon, base,
          CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN list_min(list_transform({_centres_sql(DEFAULT_CENTRES)},
               lambda c: {{'d': (lat - c.lat) * (lat - c.lat) + (lon - c.lon) * (lon - c.lon), 'cid': c.cid}})).cid
          END::INT AS cid,
-         dt AT TIME ZONE 'UTC' AS utc
-  FROM trips)
+         dt AS utc
+  FROM trips_utc)
 """
 
 TRIP_NEAREST_CENTRE_SQL = _SCORED_SQL + "SELECT dt, lat, lon, base, cid FROM scored"
@@ -273,35 +276,37 @@ TRIP_HOUR_COUNTS_SQL = _SCORED_SQL + """
 SELECT hour(utc)::INT AS hr, count(cid)::BIGINT AS ct FROM scored GROUP BY hour(utc)
 """
 
-BASE_HOUR_GRID_SQL = """
-WITH b AS (SELECT DISTINCT base FROM trips WHERE base IS NOT NULL),
+BASE_HOUR_GRID_SQL = f"""
+WITH {_TRIPS_UTC}, b AS (SELECT DISTINCT base FROM trips_utc WHERE base IS NOT NULL),
 h AS (SELECT range::INT AS hour FROM range(24)),
-c AS (SELECT base, hour(dt AT TIME ZONE 'UTC')::INT AS hour, count(*) AS n FROM trips WHERE base IS NOT NULL
+c AS (SELECT base, hour(dt)::INT AS hour, count(*) AS n FROM trips_utc WHERE base IS NOT NULL
       GROUP BY ALL)
 SELECT b.base, h.hour, coalesce(c.n, 0)::BIGINT AS trips FROM b CROSS JOIN h LEFT JOIN c USING (base, hour)
 """
 
-TRIP_ROW_POSITIONS_SQL = """
+TRIP_ROW_POSITIONS_SQL = f"""
+WITH {_TRIPS_UTC}
 SELECT dt, lat, lon, base,
        (row_number() OVER (ORDER BY dt NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST, base NULLS FIRST) - 1)::BIGINT
        AS pos
-FROM trips
+FROM trips_utc
 """
 
-DISTINCT_TRIPS_SQL = "SELECT DISTINCT dt, lat, lon, base FROM trips"
+DISTINCT_TRIPS_SQL = f"WITH {_TRIPS_UTC} SELECT DISTINCT dt, lat, lon, base FROM trips_utc"
 
-TRIP_FEATURE_VECTORS_SQL = """
-SELECT dt, lat, lon, base, [lat, lon] AS features FROM trips WHERE lat IS NOT NULL AND lon IS NOT NULL
+TRIP_FEATURE_VECTORS_SQL = f"""
+WITH {_TRIPS_UTC}
+SELECT dt, lat, lon, base, [lat, lon] AS features FROM trips_utc WHERE lat IS NOT NULL AND lon IS NOT NULL
 """
 
-TRIPS_JSON_EXPORT_SQL = "SELECT dt, lat, lon, base FROM trips ORDER BY dt"
+TRIPS_JSON_EXPORT_SQL = f"WITH {_TRIPS_UTC} SELECT dt, lat, lon, base FROM trips_utc ORDER BY dt"
 
-BASE_ONE_HOT_SQL = """
-WITH idx AS (SELECT base, (row_number() OVER (ORDER BY count(*) DESC, base) - 1)::INT AS base_index
-             FROM trips WHERE base IS NOT NULL GROUP BY base),
+BASE_ONE_HOT_SQL = f"""
+WITH {_TRIPS_UTC}, idx AS (SELECT base, (row_number() OVER (ORDER BY count(*) DESC, base) - 1)::INT AS base_index
+             FROM trips_utc WHERE base IS NOT NULL GROUP BY base),
 m AS (SELECT count(*) AS m FROM idx)
 SELECT t.dt, t.base, idx.base_index,
        list_transform(range(m.m - 1), lambda i: CASE WHEN i = idx.base_index THEN 1.0 ELSE 0.0 END::DOUBLE)
        AS one_hot
-FROM trips t JOIN idx USING (base), m
+FROM trips_utc t JOIN idx USING (base), m
 """
