@@ -76,11 +76,11 @@ def build_lexicon(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def fingerprint(text: str | None, lexicon: np.ndarray) -> np.ndarray:
     """One two-byte hash for each lexicon subset; 0 where it keeps none of the
-    terms. A text without a lexicon term is fingerprinted by all its terms."""
+    terms. A text of which the lexicon has less than a quarter is fingerprinted by all its terms."""
     terms = term_hashes(text)
     bucket = terms % np.uint64(BUCKETS)
     known = terms[(lexicon[(bucket >> np.uint64(3)).astype(np.int64)] >> (7 - (bucket & np.uint64(7))).astype(np.uint8)) & 1 == 1]
-    terms = known if len(known) else terms
+    terms = known if 4 * len(known) >= len(terms) else terms
     out = np.zeros(len(_SALTS), np.uint16)
     kept = (terms[:, None] * _SALTS[None, :]) >> np.uint64(32) < _LIMITS[None, :]
     for k in np.flatnonzero(kept.any(axis=0)):

@@ -23,16 +23,16 @@ from pyspark.sql.types import DoubleType
 from tessera.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
-NGRAM_LENGTHS = (3, 4, 5)
+NGRAM_LENGTHS = (3, 4)
 BUCKETS = 1 << 17
 DIMENSIONS = 4
 PASSAGE_WORDS = 2
 #: The model learns from at most so many toxic and so many clean labelled texts,
 #: and from so many leading characters of each. Scoring reads whole texts.
-TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 1500, 3000, 1500
-EPOCHS = 40
+TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 1500, 3000, 2000
+EPOCHS = 50
 #: Step sizes for the embeddings, the softmax weights and its offsets.
-RATES = (300.0, 0.5, 0.2)
+RATES = (300.0, 2.0, 0.2)
 #: Training weighs both classes alike; scores assume this share of toxic texts.
 TOXIC_SHARE = 0.25
 THRESHOLD = 0.7
