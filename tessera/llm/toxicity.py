@@ -36,7 +36,7 @@ RATES = (300.0, 2.0, 0.2)
 #: Training weighs both classes alike; scores assume this share of toxic texts.
 TOXIC_SHARE = 0.25
 THRESHOLD = 0.7
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 
 def subwords(word: str) -> list[int]:
