@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tessera.session import materialize
 from tessera.sources.tables import read_table
 
 RATIO = 0.05
@@ -44,7 +45,8 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     """``docs`` with boilerplate lines taken out of the text; ``dropped_col``, if
     named, holds their number. Pages without a site form a site of their own. Null
     texts stay null; a page made only of boilerplate stays with an empty text."""
-    found = boilerplate_lines(docs, site_col, text_col, ratio, least_pages).toDF("_site", "_boilerplate")
+    # Written first, so that Spark knows its size: while it is small, it is sent to the texts instead of dealing them by site.
+    found = materialize(boilerplate_lines(docs, site_col, text_col, ratio, least_pages).toDF("_site", "_boilerplate"), "boilerplate")
     joined = docs.join(found, F.col(site_col).eqNullSafe(F.col("_site")), "left")
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("_boilerplate", _line_key(line)))
