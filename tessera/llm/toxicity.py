@@ -27,9 +27,10 @@ NGRAM_LENGTHS = (3, 4)
 BUCKETS = 1 << 17
 DIMENSIONS = 4
 PASSAGE_WORDS = 2
-#: The model learns from at most so many toxic and so many clean labelled texts,
-#: and from so many leading characters of each. Scoring reads whole texts.
-TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 1500, 3000, 2000
+#: The model learns from at most so many toxic and so many clean labelled texts. They
+#: share a number of characters evenly: few texts are read whole, of many only the
+#: start. Scoring always reads whole texts.
+TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 1500, 3000, 9_000_000
 EPOCHS = 50
 #: Step sizes for the embeddings, the softmax weights and its offsets.
 RATES = (300.0, 2.0, 0.2)
@@ -153,8 +154,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     usable = labels.filter(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     drawn = [usable.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
              for value, n in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
-    rows = (docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-            .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    sample = drawn[0].union(drawn[1])
+    chars = SAMPLE_CHARS // max(1, sample.count())
+    rows = (docs.select("doc_id", F.substring("text", 1, chars).alias("text")).join(F.broadcast(sample), "doc_id")
             .select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"]))
     return fit(rows["text"].tolist(), rows["toxic"].tolist())
 
