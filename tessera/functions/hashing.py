@@ -2,20 +2,22 @@
 
 Buckets come from ``pyspark.ml.feature.HashingTF`` (MurmurHash3 x86_32 of the
 term's UTF-8 bytes, seed 42, non-negative modulo the bucket count). The sparse
-vector is unpacked inside the JVM through its JSON form, giving one
+vector's fields are read inside the JVM, giving one
 ``(bucket, count)`` entry per non-empty bucket without densifying."""
 
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
-SPARSE_STRUCT = T.StructType([
-    T.StructField("type", T.ByteType()),
-    T.StructField("size", T.IntegerType()),
-    T.StructField("indices", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
+#: Buckets that words are mapped to before word vectors are learned.
+WORD_BUCKETS = 1 << 18
+
+
+def word_buckets(words_col: str, num_buckets: int = WORD_BUCKETS) -> Column:
+    """Each word of an array as the text of its hash bucket. A vocabulary learned
+    from buckets has a bounded size, and no word is left out of it."""
+    return F.transform(words_col, lambda w: F.pmod(F.xxhash64(w), F.lit(num_buckets)).cast("string"))
 
 
 def vector_entries(df: DataFrame, vector_col: str, out_col: str = "entries") -> DataFrame:
@@ -23,9 +25,7 @@ def vector_entries(df: DataFrame, vector_col: str, out_col: str = "entries") ->
     its stored entries (dense vectors list every slot). The vector is
     unpacked once into its own column, so the conversion is not repeated
     for each use."""
-    wrapped = F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))),
-                          T.StructType([T.StructField("v", SPARSE_STRUCT)]))
-    unpacked = df.withColumn("_unpacked", wrapped["v"]).drop(vector_col)
+    unpacked = df.withColumn("_unpacked", F.unwrap_udt(vector_col)).drop(vector_col)
     v = F.col("_unpacked")
     dense_idx = F.sequence(F.lit(0), F.size(v["values"]) - 1)
     indices = F.when(v["type"] == 1, F.when(F.size(v["values"]) > 0, dense_idx)

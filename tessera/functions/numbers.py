@@ -7,8 +7,8 @@ from pyspark.sql import Column, functions as F
 
 from tessera.functions.util import as_col
 
-DECIMAL_COMMA_PATTERN = r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?$"
-UNSIGNED_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+DECIMAL_COMMA_PATTERN = r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?\z"
+UNSIGNED_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_decimal_comma(text, precision: int = 12, scale: int = 2) -> Column:
@@ -40,5 +40,5 @@ def parse_percent(text, precision: int = 12, scale: int = 6) -> Column:
     t = as_col(text)
     pct = t.endswith("%")
     body = F.when(pct, F.substring_index(t, "%", 1)).otherwise(t)
-    value = F.when(body.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), body.try_cast("decimal(30,10)"))
+    value = F.when(body.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), body.try_cast("decimal(30,10)"))
     return F.when(pct, value / F.lit(100)).otherwise(value).cast(f"decimal({precision},{scale})")

@@ -57,11 +57,11 @@ def _auc_from_groups(groups: DataFrame, order_col: str) -> DataFrame:
     the negatives below its group plus half of those tied with it."""
     cum = running_totals(groups, order_col, ["neg"], inclusive=False, prefix="below_")
     return cum.agg(
-        F.sum("pos").cast("long").alias("positives"), F.sum("neg").cast("long").alias("negatives"),
+        F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"), F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"),
         F.sum(F.col("pos") * (F.col("below_neg") + 0.5 * F.col("neg"))).cast("double").alias("_wins"),
     ).select("positives", "negatives",
              F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                    F.col("_wins") / (F.col("positives") * F.col("negatives"))).alias("auc"))
+                    F.col("_wins") / F.col("positives").cast("double") / F.col("negatives")).alias("auc"))
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
@@ -78,8 +78,9 @@ def roc_auc_binned(scored: DataFrame, label: str = "label", score: str = "score"
     probs = [i / num_bins for i in range(1, num_bins)]
     cuts = scored.approxQuantile(score, probs, relative_error) if num_bins > 1 else []
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    binned = Bucketizer(splits=splits, inputCol=score, outputCol="_bin", handleInvalid="keep").transform(
-        scored.where(F.col(score).isNotNull()))
+    present = scored.where(F.col(score).isNotNull())
+    binned = (Bucketizer(splits=splits, inputCol=score, outputCol="_bin", handleInvalid="keep").transform(present)
+              if len(splits) > 2 else present.withColumn("_bin", F.lit(0.0)))
     groups = binned.groupBy("_bin").agg(
         F.count(F.when(F.col(label) == 1, 1)).alias("pos"), F.count(F.when(F.col(label) == 0, 1)).alias("neg"))
     return _auc_from_groups(groups, "_bin")

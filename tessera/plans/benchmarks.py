@@ -1,4 +1,4 @@
-"""Timed k-means over generated sparse vectors derived from an input table."""
+"""Timed k-means over sparse vectors, and a generator of seeded ones."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.util import seeded_unit_draw
 from tessera.functions.vectors import sparse_vector
-from tessera.sources.tables import read_table
+from tessera.plans.libsvm_points import points, to_sparse_vectors
 
 
 def generated_sparse_vectors(keys: DataFrame, key_col: str, dim: int = 10, fill_fraction: float = 1.0,
@@ -28,15 +28,12 @@ def generated_sparse_vectors(keys: DataFrame, key_col: str, dim: int = 10, fill_
     return keys.select(key_col, sparse_vector(dim, chosen, values).alias("features"))
 
 
-def kmeans_vector_benchmark(spark: SparkSession, data_dir: str, dim: int = 10, fill_fraction: float = 1.0,
-                            partitions: int = 100, k: int = 5, max_iter: int = 1000, seed: int = 7,
-                            table: str = "libsvm_lines", key_col: str = "line_id") -> DataFrame:
-    """Generate one vector per row of ``table``, cache them over ``partitions``
-    slices and time k-means from random initial centres. One row: vectors,
+def kmeans_vector_benchmark(spark: SparkSession, data_dir: str, partitions: int = 100, k: int = 5,
+                            max_iter: int = 1000, seed: int = 7) -> DataFrame:
+    """Take the vectors of ``libsvm_lines``, cache them over ``partitions`` slices and time k-means from random initial centres. One row: vectors,
     partitions, k, iterations run, training cost, fit seconds and the
     number of non-zero coordinates of each centre."""
-    keys = read_table(spark, data_dir, table).select(key_col)
-    vectors = generated_sparse_vectors(keys, key_col, dim, fill_fraction, seed).repartition(partitions).cache()
+    vectors = to_sparse_vectors(points(spark, data_dir)).select("features").repartition(partitions).cache()
     n = vectors.count()
     start = time.perf_counter()
     model = KMeans(k=k, initMode="random", maxIter=max_iter, seed=seed).fit(vectors)

@@ -9,6 +9,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringI
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.functions.hashing import word_buckets
 from tessera.functions.text import char_bigrams, split_words
 from tessera.functions.util import seeded_unit_draw
 from tessera.operators.clustering import assignments, fit_kmeans
@@ -50,17 +51,17 @@ def message_text_classifier(spark: SparkSession, data_dir: str, seed: int = 42)
 
 
 def message_mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, train_fraction: float = 0.8,
-                           vector_size: int = 100, max_iter: int = 128) -> DataFrame:
+                           vector_size: int = 100, max_iter: int = 128, num_partitions: int = 4) -> DataFrame:
     """Averaged word vectors (learned from all labelled messages, words split
     at single spaces) into a 100-6-4-2 network; the predicted index is
     decoded back to the label text and compared on the held-out share."""
     m = distinct_messages(spark, data_dir).where(F.col("label").isNotNull()).select(
-        "message_id", "label", split_words("text").alias("words")).cache()
+        "message_id", "label", split_words("text").alias("words")).withColumn("words", word_buckets("words")).cache()
     indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(m)
     # Word vectors train in parallel: each partition learns on its share and
-    # the vectors are averaged, instead of the whole corpus in one task.
+    # the vectors are averaged. Words count by hash bucket, which bounds the vocabulary.
     w2v = Word2Vec(vectorSize=vector_size, minCount=1, inputCol="words", outputCol="features", seed=seed,
-                   numPartitions=spark.sparkContext.defaultParallelism).fit(m)
+                   numPartitions=num_partitions).fit(m)
     draw = seeded_unit_draw(seed, "message_id")
     train, test = m.where(draw < train_fraction), m.where(draw >= train_fraction)
     mlp = MultilayerPerceptronClassifier(layers=[vector_size, 6, 4, 2], blockSize=512, seed=1234, maxIter=max_iter,

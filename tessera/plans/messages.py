@@ -11,9 +11,9 @@ from pyspark.ml.feature import CountVectorizerModel, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tessera.functions.hashing import hashed_counts
+from tessera.functions.hashing import hashed_counts, word_buckets
 from tessera.functions.text import char_bigrams, line_words, split_lines, tokenize_lower
-from tessera.operators.sequence import slice_contents
+from tessera.operators.sequence import slice_contents, with_slices
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -126,13 +126,14 @@ def message_bigram_features(spark: SparkSession, data_dir: str, num_features: in
 
 
 def fit_message_word2vec(spark: SparkSession, data_dir: str, vector_size: int = 3, min_count: int = 0,
-                         seed: int = 42):
-    """Word vectors learned from message tokens, trained across partitions
-    (each learns on its share, the vectors are averaged). Returns the model
-    and the tokenised messages."""
-    toks = message_tokens(spark, data_dir)
+                         seed: int = 42, num_partitions: int = 4):
+    """Word vectors learned from message tokens, trained across ``num_partitions``
+    (each learns on its share, the vectors are averaged; another number gives
+    other vectors). The vocabulary holds hash buckets of tokens, so its size is
+    bounded. Returns the model and the messages with their tokens' buckets."""
+    toks = message_tokens(spark, data_dir).withColumn("tokens", word_buckets("tokens"))
     model = Word2Vec(vectorSize=vector_size, minCount=min_count, inputCol="tokens", outputCol="_v", seed=seed,
-                     numPartitions=spark.sparkContext.defaultParallelism).fit(toks)
+                     numPartitions=num_partitions).fit(toks)
     return model, toks
 
 
@@ -149,6 +150,12 @@ def message_id_slices(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
     return slice_contents(messages(spark, data_dir).select("message_id"), "message_id", k, "slice", "ids", "size")
 
 
+def message_slice_members(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """The slices of the ordered message ids in long form: slice, index in it and id."""
+    return with_slices(messages(spark, data_dir).select("message_id"), ["message_id"], k).select(
+        "slice", F.col("j").alias("index"), "message_id")
+
+
 _WORDS_SQL = """
 WITH lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM messages),
 words AS (SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]

@@ -38,14 +38,16 @@ def item_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("rows").cast("long"), "mse", F.sqrt("mse").alias("rmse"))
 
 
-def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.01, seed: int = 11):
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, userCol="user_id", itemCol="item_id",
+def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: float = 0.01, seed: int = 11,
+            num_blocks: int = 10):
+    """``num_blocks`` user and item blocks bound how many tasks work at once."""
+    als = ALS(numUserBlocks=num_blocks, numItemBlocks=num_blocks, rank=rank, maxIter=max_iter, regParam=reg_param, userCol="user_id", itemCol="item_id",
               ratingCol="rating", coldStartStrategy="nan", seed=seed, nonnegative=False)
     return als.fit(train)
 
 
 def als_error(spark: SparkSession, data_dir: str, seed: int = 42, train_fraction: float = 0.8, rank: int = 10,
-              max_iter: int = 10, reg_param: float = 0.01) -> DataFrame:
+              max_iter: int = 10, reg_param: float = 0.01, num_blocks: int = 10) -> DataFrame:
     """Seeded 80/20 split of valid rows, explicit ALS on the 80%, and the mean
     squared error on the held-out rows it can score. Held-out rows whose
     user or item never appears in training are dropped and counted."""
@@ -53,7 +55,7 @@ def als_error(spark: SparkSession, data_dir: str, seed: int = 42, train_fraction
         "_draw", seeded_unit_draw(seed, "user_id", "item_id", "rating"))
     train = rows.where(F.col("_draw") < train_fraction).drop("_draw")
     test = rows.where(F.col("_draw") >= train_fraction).drop("_draw")
-    model = fit_als(train, rank, max_iter, reg_param)
+    model = fit_als(train, rank, max_iter, reg_param, num_blocks=num_blocks)
     scored = model.transform(test)
     unseen = F.isnan("prediction")
     err = F.col("rating") - F.col("prediction")

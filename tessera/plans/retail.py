@@ -15,6 +15,7 @@ from tessera.operators import baskets as B
 from tessera.operators.relational import collect_sorted_with_counts, first_row_by
 from tessera.operators.sequence import with_unique_id
 from tessera.session import materialize, pin_utc, scratch_path
+from tessera.sources.files import read_numbered_lines
 from tessera.sources.lines import Parsed, write_parsed
 from tessera.sources.tables import read_table
 
@@ -103,6 +104,14 @@ def stock_code_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
                                       {False: "sold", True: "cancelled"}, "int")
 
 
+def stock_code_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sold and cancelled lines each stock code has of each quantity: the
+    cogroup in long form, in which no row grows with the table."""
+    side = F.when(F.col("invoice_no").startswith("C"), "cancelled").otherwise("sold")
+    return (invoice_lines(spark, data_dir).groupBy("stock_code", side.alias("side"), "quantity")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
 def lookup_invoice_first_line(spark: SparkSession, data_dir: str, invoice_no: str | None = None) -> DataFrame:
     """The first line of one invoice in the order stock_code, quantity,
     description, unit_price, customer_id (nulls first). Without an invoice
@@ -113,15 +122,17 @@ def lookup_invoice_first_line(spark: SparkSession, data_dir: str, invoice_no: st
                         ["stock_code", "quantity", "description", "unit_price", "customer_id"])
 
 
-def _codes_in_month(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+def _codes_by_month(spark: SparkSession, data_dir: str, *months: str) -> DataFrame:
+    """Stock code and month of each line for every time that ``months`` names its month, in one scan."""
+    named = F.filter(F.array(*map(F.lit, months)), lambda m: m == F.col("month"))
     return with_month(invoice_lines(spark, data_dir).select("stock_code", "invoice_date")).where(
-        F.col("month") == month).select("stock_code", "month")
+        F.col("month").isin(*months)).select("stock_code", F.explode(named).alias("month"))
 
 
 def stock_codes_union_all(spark: SparkSession, data_dir: str, month_a: str = "2026-03",
                           month_b: str = "2026-04") -> DataFrame:
     pin_utc(spark)
-    return _codes_in_month(spark, data_dir, month_a).unionByName(_codes_in_month(spark, data_dir, month_b))
+    return _codes_by_month(spark, data_dir, month_a, month_b)
 
 
 def stock_codes_union_distinct(spark: SparkSession, data_dir: str, month_a: str = "2026-03",
@@ -132,9 +143,9 @@ def stock_codes_union_distinct(spark: SparkSession, data_dir: str, month_a: str
 def stock_codes_in_both_months(spark: SparkSession, data_dir: str, month_a: str = "2026-03",
                                month_b: str = "2026-04") -> DataFrame:
     pin_utc(spark)
-    a = _codes_in_month(spark, data_dir, month_a).select("stock_code")
-    b = _codes_in_month(spark, data_dir, month_b).select("stock_code")
-    return a.intersect(b)
+    seen = [F.max(F.col("month") == month) for month in (month_a, month_b)]
+    return (_codes_by_month(spark, data_dir, month_a, month_b).groupBy("stock_code")
+            .agg((seen[0] & seen[1]).alias("both")).where("both").select("stock_code"))
 
 
 def lines_without_cancelled_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,6 +205,17 @@ def retail_rule_report(spark: SparkSession, data_dir: str, min_support: float =
     return report
 
 
+def retail_rule_report_file(spark: SparkSession, data_dir: str, min_support: float = 0.01, min_confidence: float = 0.8,
+                            report_dir: str | None = None) -> DataFrame:
+    """The rule report written as one text file and read back line by line. Line
+    breaks within descriptions become spaces, so each rule stays on its line."""
+    rules = invoice_association_rules(spark, data_dir, min_support, min_confidence)
+    report = B.rule_report(rules, invoice_lines(spark, data_dir), "stock_code", "description")
+    path = report_dir or scratch_path(spark, "rule-report-text")
+    B.write_report_text(report.withColumn("report_line", F.translate("report_line", "\n\r", "  ")), path)
+    return read_numbered_lines(spark, path).select(F.col("line_no").cast("long"), F.col("value").alias("line"))
+
+
 _PRICE_SQL = """CASE WHEN regexp_full_match(unit_price, '-?([0-9]{1,3}(\\.[0-9]{3})+|[0-9]+)(,[0-9]+)?')
   THEN CAST(replace(replace(unit_price, '.', ''), ',', '.') AS DECIMAL(12,2)) END"""
 

@@ -20,7 +20,7 @@ RECENCY = ["query_time", "batch_seq_num", "id"]
 # Currency spellings and the ISO code each stands for.
 CURRENCY_CODES = {"人民币": "CNY", "CNY": "CNY", "RMB": "CNY", "美元": "USD", "USD": "USD", "HKD": "HKD"}
 
-DATE_PREFIX = r"^([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+DATE_PREFIX = r"^([0-9]{4})([-/]?)([0-9]{2})\2([0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
 
 
 def shareholdings(spark: SparkSession, data_dir: str) -> DataFrame:

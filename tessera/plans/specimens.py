@@ -141,6 +141,14 @@ def fit_species_binary(spark: SparkSession, data_dir: str, max_iter: int = 10, r
     return model, scored
 
 
+def species_binary_coefficients(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
+    """Weight of each measurement and intercept of the two-class model, fitted to convergence."""
+    model, scored = fit_species_binary(spark, data_dir, max_iter)
+    scored.unpersist()
+    terms = [*zip(MEASUREMENTS, map(float, model.coefficients.toArray())), ("intercept", float(model.intercept))]
+    return spark.createDataFrame(terms, "term string, weight double")
+
+
 def fit_species_multinomial(spark: SparkSession, data_dir: str, max_iter: int = 10, reg_param: float = 0.3,
                             elastic_net: float = 0.8):
     rows = labelled(spark, data_dir)

@@ -14,12 +14,16 @@ from tessera.sources.topics import read_topic_stream
 from tessera.streaming import state as S
 from tessera.streaming import words as W
 
-FEED_GLOB = "feed_messages.parquet"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _records(spark: SparkSession, data_dir: str, topics: list[str]) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, topics: list[str],
+             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The dump as a stream. Braces make the path a pattern, which a stream reads
+    alike whether the table is one file or a folder of files."""
     pin_utc(spark)
-    return read_topic_stream(spark, topics, dump_dir=data_dir, file_glob=FEED_GLOB)
+    return read_topic_stream(spark, topics, dump_dir=f"{data_dir}/{{feed_messages.parquet}}",
+                             max_files_per_trigger=max_files_per_trigger)
 
 
 def _folders(spark: SparkSession, name: str) -> W.StreamFolders:
@@ -32,15 +36,19 @@ def _run(spark: SparkSession, start, state_partitions: int | None = None) -> Non
     take their partition count from ``spark.sql.shuffle.partitions`` when a
     query first starts and keep it in the checkpoint; the replay uses
     ``state_partitions`` (default: the cluster's default parallelism) and
-    restores the session setting afterwards."""
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    restores the session settings afterwards. State is kept in RocksDB, outside
+    the executors' heaps."""
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+                "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = start()
         query.awaitTermination()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     if query.exception() is not None:
         raise query.exception()
 

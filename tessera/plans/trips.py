@@ -210,6 +210,28 @@ def trip_cluster_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
                                reports_dir=f"{base}/reports")[1]
 
 
+def trip_cluster_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 5043,
+                         k: int = 20, max_iter: int = 5) -> DataFrame:
+    """Learn pickup clusters on 70% of the trips and count all positioned trips by
+    month, day, hour and cluster. The model and the reports by hour and cluster,
+    by cluster and by hour are saved under ``out_dir``."""
+    base = out_dir or scratch_path(spark, "trip-reports")
+    positioned = trips(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    model = fit_trip_clusters(split_trips(positioned, seed, 0.7).where(F.col("split") == "train"), k, max_iter)
+    model.write().overwrite().save(f"{base}/model")
+    labelled = materialize(assignments(model, _features(positioned), out_col="cid")
+                           .select("dt", F.col("cid").cast("int")), "trip-labels")
+    for name, report in (("hour_cluster", busiest_hour_centre), ("cluster", centre_sizes), ("hour", hour_counts)):
+        report(labelled).write.parquet(f"{base}/reports/{name}")
+    centres = spark.createDataFrame([(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
+                                    "cid int, centre_lat double, centre_lon double")
+    counts = labelled.groupBy(F.month("dt").alias("month"), F.dayofmonth("dt").alias("day"), F.hour("dt").alias("hour"),
+                              "cid").agg(F.count(F.lit(1)).alias("count"))
+    return (counts.join(F.broadcast(centres), "cid")
+            .select("month", "day", "hour", "cid", "centre_lat", "centre_lon", "count")
+            .orderBy("day", "hour", "cid", "month"))
+
+
 def trip_model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                            k: int = 20, max_iter: int = 5) -> DataFrame:
     """Fit on all positioned trips, save with overwrite, load back and score
@@ -229,11 +251,11 @@ def base_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bases indexed by trip count (ties alphabetical) and one-hot encoded
     without the last category."""
     t = trips(spark, data_dir).where(F.col("base").isNotNull()).select("dt", "base")
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="base", outputCol="base_index", stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=["base_index"], outputCols=["_vec"], dropLast=True),
-    ])
-    encoded = pipeline.fit(t).transform(t)
+    indexer = StringIndexer(inputCol="base", outputCol="base_index", stringOrderType="frequencyDesc").fit(t)
+    indexed = indexer.transform(t)
+    if len(indexer.labels) < 2:  # nothing is left of a single category without the last one
+        return indexed.select("dt", "base", F.col("base_index").cast("int"), F.array().cast("array<double>").alias("one_hot"))
+    encoded = OneHotEncoder(inputCols=["base_index"], outputCols=["_vec"], dropLast=True).fit(indexed).transform(indexed)
     return encoded.select("dt", "base", F.col("base_index").cast("int"),
                           vector_to_array("_vec").alias("one_hot"))
 

@@ -9,16 +9,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_SCRATCH: dict[str, str] = {}
+#: Folders that this process staged tables in.
+_STAGED: list[str] = []
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessera",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "tessera",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect: UTC,
     adaptive execution with skew handling, Arrow transfer and no web UI."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,6 +29,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -82,5 +85,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     and cuts lineage, so that later uses and task retries see the same rows."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    _STAGED.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def release_staged(spark: SparkSession) -> None:
+    """Delete the tables that :func:`materialize` has staged in this process. Call
+    it when the results that were built on them have been written or read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while _STAGED:
+        folder = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        folder.getFileSystem(conf).delete(folder, True)

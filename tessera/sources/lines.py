@@ -91,7 +91,7 @@ def parse_people_lines(lines: DataFrame, header: str = "Full Name, Sex, Age, Dat
     tagged = (
         body.select("line_id", "file_name", "line_no", "value", _comma_fields(F.col("value")).alias("_f"))
         .select("*", F.get("_f", 0).alias("full_name"), F.get("_f", 1).alias("sex"),
-                F.when(age_text.rlike(r"^[+-]?[0-9]+$"), age_text.try_cast("int")).alias("age"),
+                F.when(age_text.rlike(r"^[+-]?[0-9]+\z"), age_text.try_cast("int")).alias("age"),
                 F.to_date(F.try_to_timestamp(F.get("_f", 3), F.lit(date_pattern))).alias("dob"))
         .withColumn(
             "_reason",
@@ -119,6 +119,11 @@ def parse_occupation_lines(lines: DataFrame, header: str = "Full Name, Occupatio
     return _split_by_reason(tagged, ["line_id", "file_name", "line_no", "full_name", "occupation", "address"])
 
 
+def _plain_double(text: Column) -> Column:
+    """Text as a double; the type suffixes that a cast would accept (``5d``, ``2f``) are refused."""
+    return F.when(~text.rlike(r"[0-9.][dDfF]\z"), text.try_cast("double"))
+
+
 def parse_libsvm_lines(lines: DataFrame) -> Parsed:
     """LIBSVM lines ``label index:value ...`` with 1-based ascending indices.
 
@@ -136,10 +141,11 @@ def parse_libsvm_lines(lines: DataFrame) -> Parsed:
     tagged = lines.select("line_id", "value", norm.alias("_v")).where(
         (F.col("_v") != "") & ~F.col("_v").startswith("#"))
     idx = F.transform(F.regexp_extract_all("_v", F.lit(" ([0-9]+):"), 1), lambda x: x.try_cast("int"))
-    vals = F.transform(F.regexp_extract_all("_v", F.lit(":([^ ]+)"), 1), lambda x: x.try_cast("double"))
+    vals = F.transform(F.regexp_extract_all("_v", F.lit(":([^ ]+)"), 1), _plain_double)
+    # Possessive repeats: the match neither recurses nor backtracks, however wide the line is.
     tagged = tagged.select(
-        "line_id", "value", F.substring_index("_v", " ", 1).try_cast("double").alias("label"),
-        F.col("_v").rlike(r"^[^ ]+( [0-9]+:[^ :]+)*$").alias("_shape"), idx.alias("_idx"), vals.alias("_vals"))
+        "line_id", "value", _plain_double(F.substring_index("_v", " ", 1)).alias("label"),
+        F.col("_v").rlike(r"^[^ ]++(?: [0-9]++:[^ :]++)*+\z").alias("_shape"), idx.alias("_idx"), vals.alias("_vals"))
     malformed = (~F.col("_shape") | F.exists("_idx", lambda i: i.isNull() | (i < 1))
                  | F.exists("_vals", lambda x: x.isNull()))
     tagged = tagged.withColumn(
