@@ -54,7 +54,8 @@ def test_fingerprints_tell_edits_from_other_texts(spark, docs, scratch):
 
 def test_toxicity_recognises_unseen_misspellings():
     rng = random.Random(6)
-    plain = lambda n: " ".join("".join(rng.choices(["ba", "do", "ri", "mu", "sel", "tan"], k=3)) for _ in range(n))
+    syllables = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "an", "er")]
+    plain = lambda n: " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 5))) for _ in range(n))
     insults = ["blockhead", "nitwit", "dimwit"]
     texts = [plain(20) + (f" {insults[i % 3]} {insults[i % 2]} " if i % 2 else " ") + plain(20) for i in range(300)]
     model = toxicity.fit(texts, [i % 2 for i in range(300)])
