@@ -18,7 +18,7 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it; other white space in the runs that byte-level tokenizers make of it.
 _WITH_SPACE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _WORDS = re.compile(f"[^{_SPACE}]+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 350_000
 END_ID = 2
 
 
