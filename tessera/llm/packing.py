@@ -28,7 +28,7 @@ WINDOW = 4096
 #: Lengths are counted in classes of so many tokens and packed as the longest of their class.
 CLASS_TOKENS = 4
 SOLVER_STEPS = 300
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 256
 
 
 def combinations(n: int) -> np.ndarray:

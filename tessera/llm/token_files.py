@@ -27,7 +27,7 @@ MAGIC = b"TOKDAC1\n"
 STRIDE = 512
 #: Tokens after which a file is closed.
 FILE_TOKENS = 2_000_000
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 256
 
 
 class TokenFile:

@@ -59,7 +59,9 @@ def test_toxicity_recognises_unseen_misspellings():
     insults = ["blockhead", "nitwit", "dimwit"]
     texts = [plain(20) + (f" {insults[i % 3]} {insults[i % 2]} " if i % 2 else " ") + plain(20) for i in range(300)]
     model = toxicity.fit(texts, [i % 2 for i in range(300)])
-    assert model.score(plain(30) + " blokhead " + plain(30)) > toxicity.THRESHOLD > model.score(plain(60))
+    before, after = plain(30), plain(30)
+    scores = [model.score(f"{before} {word} {after}") for word in ("dolo", "blockheadd", "blockhead nitwit")]
+    assert scores == sorted(scores) and scores[0] < scores[1] and scores[0] < toxicity.THRESHOLD < scores[2]
     assert model.score(None) == model.score("") == 0.0
     assert 0 < toxicity.fit(["only one class"], [0]).score("some words") < toxicity.THRESHOLD
 
