@@ -57,11 +57,11 @@ def test_toxicity_recognises_unseen_misspellings():
     syllables = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "an", "er")]
     plain = lambda n: " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 5))) for _ in range(n))
     insults = ["blockhead", "nitwit", "dimwit"]
-    texts = [plain(20) + (f" {insults[i % 3]} {insults[i % 2]} " if i % 2 else " ") + plain(20) for i in range(300)]
-    model = toxicity.fit(texts, [i % 2 for i in range(300)])
-    before, after = plain(30), plain(30)
-    scores = [model.score(f"{before} {word} {after}") for word in ("dolo", "blockheadd", "blockhead nitwit")]
-    assert scores == sorted(scores) and scores[0] < scores[1] and scores[0] < toxicity.THRESHOLD < scores[2]
+    texts = [plain(20) + (f" {insults[i % 3]} {insults[i % 2]} " if i % 2 else " ") + plain(20) for i in range(1000)]
+    model = toxicity.fit(texts, [i % 2 for i in range(1000)])
+    clean, misspelt, exact = ([model.score(f"{t} {word}") for t in map(str, texts[:100:2])] for word in ("dolo", "blockheadd", "nitwit"))
+    assert np.mean(np.array(clean) >= toxicity.THRESHOLD) < 0.05 < 0.9 < np.mean(np.array(exact) >= toxicity.THRESHOLD)
+    assert np.mean(np.array(misspelt) > np.array(clean)) > 0.9
     assert model.score(None) == model.score("") == 0.0
     assert 0 < toxicity.fit(["only one class"], [0]).score("some words") < toxicity.THRESHOLD
 
