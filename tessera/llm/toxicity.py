@@ -17,7 +17,7 @@ import re
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import DoubleType
 
 from tessera.sources.tables import read_table
@@ -27,10 +27,10 @@ NGRAM_LENGTHS = (3, 4)
 BUCKETS = 1 << 17
 DIMENSIONS = 4
 PASSAGE_WORDS = 2
-#: The model learns from at most so many toxic and so many clean labelled texts. They
-#: share a number of characters evenly: few texts are read whole, of many only the
-#: start. Scoring always reads whole texts.
-TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 1500, 3000, 9_000_000
+#: The model learns from at most so many toxic and so many clean labelled texts.
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3000
+#: Only texts of up to so many characters teach, and together they hold at most SAMPLE_CHARS. Texts are never cut.
+TEXT_CHARS, SAMPLE_CHARS = 20_000, 9_000_000
 EPOCHS = 50
 #: Step sizes for the embeddings, the softmax weights and its offsets.
 RATES = (300.0, 0.5, 0.2)
@@ -148,16 +148,18 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on the texts that ``labels`` (doc_id, toxic) marks, but for held-out
+    """Fit on whole texts that ``labels`` (doc_id, toxic) marks, but for held-out
     ones. The labels to learn from are drawn first, by a hash of their id, so that
-    only a bounded number of ids meets the documents and only their texts leave them."""
+    only a bounded number of ids meets the documents and only their texts leave
+    them. Of documents that repeat an id, one text teaches."""
     usable = labels.filter(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     drawn = [usable.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
              for value, n in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))]
-    sample = drawn[0].union(drawn[1])
-    chars = SAMPLE_CHARS // max(1, sample.count())
-    rows = (docs.select("doc_id", F.substring("text", 1, chars).alias("text")).join(F.broadcast(sample), "doc_id")
-            .select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"]))
+    so_far = F.sum(F.char_length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+            .filter(F.char_length("text") <= TEXT_CHARS)
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+            .withColumn("so_far", so_far).filter(F.col("so_far") <= SAMPLE_CHARS).toPandas().sort_values("doc_id"))
     return fit(rows["text"].tolist(), rows["toxic"].tolist())
 
 
