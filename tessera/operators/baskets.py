@@ -32,7 +32,8 @@ def fit_fpgrowth(baskets: DataFrame, min_support: float = 0.01, min_confidence:
     if min_count < 2:
         raise ValueError(f"minimum basket count {min_count} is below 2 for {n} baskets at support {min_support}; "
                          "raise the support")
-    fp = FPGrowth(itemsCol=items_col, minSupport=min_support, minConfidence=min_confidence)
+    # Half a basket less than the minimum count: rounding can't move it to the next whole number.
+    fp = FPGrowth(itemsCol=items_col, minSupport=(min_count - 0.5) / n, minConfidence=min_confidence)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
     return fp.fit(baskets.select(items_col))
@@ -54,6 +55,17 @@ def numbered_rules(rules: DataFrame) -> DataFrame:
     return with_position(flat, ["antecedent", "consequent"], "rule_id")
 
 
+def suggest_items(baskets: DataFrame, rules: DataFrame, key: str, items_col: str = "items") -> DataFrame:
+    """Items that rules imply but a basket lacks: (key, item, rules, confidence),
+    with the number of rules that suggest the item and their highest confidence.
+    A rule meets only baskets that hold the first code of its antecedent."""
+    flat = rules.select(F.col("antecedent")[0].alias("_first"), "antecedent", F.col("consequent")[0].alias("item"), "confidence")
+    met = baskets.select(key, items_col, F.explode(items_col).alias("_first")).join(flat, "_first")
+    applies = ((F.size(F.array_except("antecedent", items_col)) == 0)
+               & ~F.array_contains(items_col, F.col("item")))
+    return met.where(applies).groupBy(key, "item").agg(F.count(F.lit(1)).alias("rules"), F.max("confidence").alias("confidence"))
+
+
 def describe_code_sets(sets: DataFrame, set_id: str, codes_col: str, code_descriptions: DataFrame,
                        out_col: str) -> DataFrame:
     """For each set, the distinct (code, description) pairs of its codes,

@@ -3,7 +3,7 @@ feed-forward classifier and character-bigram text clustering."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
@@ -14,7 +14,7 @@ from tessera.functions.text import char_bigrams, split_words
 from tessera.functions.util import seeded_unit_draw
 from tessera.operators.clustering import assignments, fit_kmeans
 from tessera.plans.messages import distinct_messages
-from tessera.session import scratch_path
+from tessera.session import save_model
 
 
 def spam_pipeline(num_features: int = 1000, max_iter: int = 10, reg_param: float = 0.01) -> Pipeline:
@@ -36,7 +36,7 @@ def fit_text_classifier(spark: SparkSession, data_dir: str, seed: int = 42, trai
     draw = seeded_unit_draw(seed, "message_id")
     train, held_out = labelled.where(draw < train_fraction), labelled.where(draw >= train_fraction)
     model = spam_pipeline().fit(train)
-    model.write().overwrite().save(model_dir or scratch_path(spark, "spam-classifier"))
+    save_model(spark, model, "spam-classifier", model_dir)
     unlabelled = m.where(F.col("label").isNull()).withColumn("label", F.lit(None).cast("double"))
     return model, held_out, unlabelled
 
@@ -44,10 +44,16 @@ def fit_text_classifier(spark: SparkSession, data_dir: str, seed: int = 42, trai
 def message_text_classifier(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Spam probability and 0/1 prediction for held-out and unlabelled messages."""
     model, held_out, unlabelled = fit_text_classifier(spark, data_dir, seed)
-    scored = model.transform(held_out.unionByName(unlabelled))
+    return score_texts(model, held_out.unionByName(unlabelled)).select("message_id", "probability", "prediction")
+
+
+def score_texts(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the spam ``probability`` of each text and the 0/1 ``prediction``. Null
+    texts count as empty. Works on streams; ``PipelineModel.load`` gives a saved
+    classifier back."""
+    scored = model.transform(df.withColumn("text", F.coalesce(F.col(text_col), F.lit(""))))
     p = vector_to_array("probability")[1]
-    return scored.select("message_id", p.alias("probability"),
-                         F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"))
+    return scored.select(*df.columns, p.alias("probability"), F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
 def message_mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, train_fraction: float = 0.8,
@@ -68,6 +74,7 @@ def message_mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, t
                                          labelCol="label_index", featuresCol="features")
     model = Pipeline(stages=[indexer, w2v, mlp, IndexToString(inputCol="prediction", outputCol="predicted_label",
                                                               labels=indexer.labels)]).fit(train)
+    m.unpersist()
     scored = model.transform(test)
     result = scored.agg(F.count(F.lit(1)).cast("long").alias("test_rows"),
                         F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"))
@@ -84,6 +91,7 @@ def fit_bigram_clusters(spark: SparkSession, data_dir: str, k: int = 10, max_ite
     feats = feats.withColumn("role", F.when(seeded_unit_draw(seed, "message_id") < fit_fraction, "fit")
                              .otherwise("new")).select("message_id", "features", "role").cache()
     model = fit_kmeans(feats.where(F.col("role") == "fit"), k, max_iter, seeds=(seed,))
+    feats.unpersist()
     return model, feats
 
 

@@ -7,11 +7,12 @@ Input ``invoice_lines`` keeps every field as it arrives from a semicolon file:
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.numbers import parse_decimal_comma
 from tessera.operators import baskets as B
+from tessera.operators.clustering import assignments, fit_kmeans
 from tessera.operators.relational import collect_sorted_with_counts, first_row_by
 from tessera.operators.sequence import with_unique_id
 from tessera.session import materialize, pin_utc, scratch_path
@@ -181,7 +182,10 @@ def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fpgrowth(spark: SparkSession, data_dir: str, min_support: float, min_confidence: float):
     baskets = invoice_baskets(spark, data_dir).select("items").cache()
-    return B.fit_fpgrowth(baskets, min_support, min_confidence)
+    try:
+        return B.fit_fpgrowth(baskets, min_support, min_confidence)
+    finally:
+        baskets.unpersist()
 
 
 def invoice_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
@@ -193,6 +197,44 @@ def invoice_association_rules(spark: SparkSession, data_dir: str, min_support: f
     return B.association_rules(_fpgrowth(spark, data_dir, min_support, min_confidence))
 
 
+def invoice_rule_suggestions(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                             min_confidence: float = 0.8) -> DataFrame:
+    """Products that the mined rules imply for an invoice but that it lacks, with
+    the number of rules behind each and their highest confidence."""
+    # Staged, so that Spark knows how small the rules are before it joins them.
+    rules = materialize(invoice_association_rules(spark, data_dir, min_support, min_confidence), "rules")
+    return B.suggest_items(invoice_baskets(spark, data_dir), rules, "invoice_no").select(
+        "invoice_no", F.col("item").alias("stock_code"), "rules", "confidence")
+
+
+def customer_measures(lines: DataFrame) -> DataFrame:
+    """Per customer with a purchase: days since the last one (counted from the
+    latest line of all), number of invoices, and revenue net of cancellations."""
+    bought = ~F.coalesce("is_cancellation", F.lit(False))
+    latest = lines.agg(F.max(F.to_date("invoice_ts"))).first()[0]
+    return (lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max(F.when(bought, F.to_date("invoice_ts"))).alias("_last"),
+        F.count_distinct(F.when(bought, F.col("invoice_no"))).alias("invoices"),
+        F.sum(F.coalesce(F.col("quantity") * F.col("unit_price"), F.lit(0))).cast("decimal(38,2)").alias("revenue"))
+        .where(F.col("_last").isNotNull())
+        .select("customer_id", F.datediff(F.lit(latest), "_last").alias("recency_days"), "invoices", "revenue"))
+
+
+def customer_segments(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 100,
+                      seeds: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
+    """Customers in ``k`` segments by recency, frequency and revenue: k-means on the
+    standardised measures, the best of several seeded fits."""
+    customers = materialize(customer_measures(typed_invoice_lines(spark, data_dir)), "customers")
+    measures = customers.withColumn("revenue", F.col("revenue").cast("double"))
+    raw = VectorAssembler(inputCols=["recency_days", "invoices", "revenue"], outputCol="raw").transform(measures)
+    scaled = StandardScaler(withMean=True, inputCol="raw", outputCol="features").fit(raw).transform(raw)
+    features = scaled.select("customer_id", "features").cache()
+    model = fit_kmeans(features, k, max_iter, seeds=seeds, init_steps=5)
+    features.unpersist()
+    segments = assignments(model, features, out_col="segment").select("customer_id", F.col("segment").cast("int"))
+    return customers.join(segments, "customer_id")
+
+
 def retail_rule_report(spark: SparkSession, data_dir: str, min_support: float = 0.01,
                        min_confidence: float = 0.8, report_dir: str | None = None) -> DataFrame:
     """Numbered rules with a readable report line naming the products. The
@@ -324,6 +366,22 @@ INVOICE_FREQUENT_ITEMSETS_SQL = _ITEMSETS_SQL + "SELECT items, freq FROM itemset
 
 INVOICE_ASSOCIATION_RULES_SQL = _ITEMSETS_SQL + "SELECT antecedent, consequent, confidence FROM rules"
 
+INVOICE_RULE_SUGGESTIONS_SQL = _ITEMSETS_SQL + """
+, held AS (SELECT invoice_no, list(DISTINCT stock_code) AS codes FROM invoice_lines GROUP BY invoice_no)
+SELECT held.invoice_no, r.consequent[1] AS stock_code, count(*)::BIGINT AS rules, max(r.confidence) AS confidence
+FROM held JOIN rules r ON list_has_all(held.codes, r.antecedent) AND NOT list_contains(held.codes, r.consequent[1])
+GROUP BY held.invoice_no, r.consequent[1]
+"""
+
+CUSTOMER_MEASURES_SQL = f"""
+WITH lines AS ({PARSED_INVOICE_LINES_SQL})
+SELECT customer_id, datediff('day', max(invoice_ts::DATE) FILTER (WHERE NOT is_cancellation),
+                             (SELECT max(invoice_ts::DATE) FROM lines))::INT AS recency_days,
+       count(DISTINCT invoice_no) FILTER (WHERE NOT is_cancellation)::BIGINT AS invoices,
+       CAST(sum(coalesce(quantity * unit_price, 0)) AS DECIMAL(38,2)) AS revenue
+FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) FILTER (WHERE NOT is_cancellation) > 0
+"""
+
 RETAIL_RULE_REPORT_SQL = _ITEMSETS_SQL + """
 , numbered AS (SELECT (row_number() OVER (ORDER BY antecedent, consequent) - 1)::BIGINT AS rule_id,
                       antecedent, consequent[1] AS consequent, confidence FROM rules),

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.numbers import is_unsigned_decimal, parse_grouped_amount, parse_percent
+from tessera.operators.sequence import with_position
 from tessera.operators.upsert import latest_per_key, merge_into_current
 from tessera.session import pin_utc, scratch_path
 from tessera.sources.tables import read_table
@@ -70,6 +71,21 @@ def shareholding_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame
     return s.select("id", F.filter(values, lambda x: x.isNotNull()).alias("numeric_fields"))
 
 
+def shareholding_fund_changes(spark: SparkSession, data_dir: str, least_change: int = 1) -> DataFrame:
+    """Every change of a holder's fund by ``least_change`` yuan or more between one
+    record and the next. All records are numbered in order and each meets the one
+    before it, so a holder with very many records is spread over many tasks."""
+    records = shareholdings(spark, data_dir).dropDuplicates(["id"]).select(
+        *KEY, *RECENCY, parse_grouped_amount("contributive_fund", 20, 2).alias("fund")).where(F.col("fund").isNotNull())
+    placed = with_position(records, [*KEY, *RECENCY], "position")
+    before = placed.select(F.col("corp_basic_info_id").alias("_company"), F.col("name").alias("_holder"),
+                           (F.col("position") + 1).alias("position"), F.col("fund").alias("fund_before"))
+    same = F.col("corp_basic_info_id").eqNullSafe(F.col("_company")) & F.col("name").eqNullSafe(F.col("_holder"))
+    return (placed.join(before, "position")
+            .where(same & (F.abs(F.col("fund") - F.col("fund_before")) >= least_change))
+            .select(*KEY, "id", "query_time", "fund_before", F.col("fund").alias("fund_after")))
+
+
 def shareholding_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after merging every query batch: per (company,
     holder), the record with the latest query time, then the larger batch
@@ -135,3 +151,14 @@ SELECT id, batch_seq_num, name,
        try_strptime(query_time, '%Y-%m-%d %H:%M:%S') AS queried_at
 FROM f
 """
+
+SHAREHOLDING_FUND_CHANGES_SQL = f"""
+WITH typed AS ({PARSED_SHAREHOLDINGS_SQL}),
+times AS (SELECT DISTINCT id, query_time FROM shareholdings),
+steps AS (SELECT corp_basic_info_id, name, id, query_time, fund_yuan AS fund_after,
+                 lag(fund_yuan) OVER (PARTITION BY corp_basic_info_id, name
+                                      ORDER BY query_time NULLS FIRST, batch_seq_num NULLS FIRST, id) AS fund_before
+          FROM typed JOIN times USING (id) WHERE fund_yuan IS NOT NULL)
+SELECT corp_basic_info_id, name, id, query_time, fund_before, fund_after
+FROM steps WHERE abs(fund_after - fund_before) >= 1
+"""

@@ -17,7 +17,7 @@ from tessera.functions.util import seeded_unit_draw
 from tessera.operators import evaluation as E
 from tessera.operators.clustering import assignments, centre_table, fit_kmeans
 from tessera.operators.features import category_slots
-from tessera.session import scratch_path
+from tessera.session import save_model, scratch_path
 from tessera.sources.tables import read_table
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -67,6 +67,7 @@ def fit_specimen_kmeans(spark: SparkSession, data_dir: str, k: int = 3, max_iter
                         seeds: tuple[int, ...] = (1, 2, 3)):
     feats = _assembler("features").transform(measured(spark, data_dir)).select("specimen_id", "features").cache()
     model = fit_kmeans(feats.select("features"), k, max_iter, seeds=seeds)
+    feats.unpersist()
     return model, feats
 
 
@@ -118,13 +119,15 @@ def species_logistic_test_error(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def species_binary_logistic(spark: SparkSession, data_dir: str, max_iter: int = 10, reg_param: float = 0.3,
-                            elastic_net: float = 0.8) -> DataFrame:
+                            elastic_net: float = 0.8, model_dir: str | None = None) -> DataFrame:
     """Two-class model (rubra 0, lutea 1) fitted and evaluated on the same
     rows: exact ROC area of the predicted probability and the F1-best
-    threshold, which is then set on the model."""
+    threshold, which is then set on the model before it is saved."""
     model, scored = fit_species_binary(spark, data_dir, max_iter, reg_param, elastic_net)
     best = E.f1_by_threshold(scored).where("is_best").first()
     model.setThreshold(float(best["threshold"]))
+    save_model(spark, model, "species-binary", model_dir)
+    scored.unpersist()
     return E.roc_auc(scored).select(
         (F.col("positives") + F.col("negatives")).alias("rows"), F.col("auc").alias("area_under_roc"),
         F.lit(float(best["threshold"])).alias("best_threshold"), F.lit(float(best["f1"])).alias("best_f1"))
@@ -193,9 +196,13 @@ def fit_species_trees(spark: SparkSession, data_dir: str, seed: int = 7, train_f
     return classifier, regressor, test
 
 
-def species_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out classifier error and regressor RMSE on the label index."""
+def species_tree_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out classifier error and regressor RMSE on the label index. Both fitted
+    chains are saved, as ``classifier`` and ``regressor`` under ``model_dir``."""
     classifier, regressor, test = fit_species_trees(spark, data_dir)
+    base = model_dir or scratch_path(spark, "species-trees")
+    save_model(spark, classifier, "classifier", f"{base}/classifier")
+    save_model(spark, regressor, "regressor", f"{base}/regressor")
     c = classifier.transform(test).select((F.col("label") != F.col("prediction")).cast("double").alias("wrong"))
     r = regressor.transform(test).select(((F.col("label") - F.col("regressed")) ** 2).alias("sq"))
     errs = c.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("wrong").alias("classifier_test_error"))
@@ -210,8 +217,7 @@ def specimen_tree_nodes(spark: SparkSession, data_dir: str, model_dir: str | Non
     classifier, _, _ = fit_species_trees(spark, data_dir)
     tree = classifier.stages[3]
     labels = classifier.stages[0].labels
-    path = model_dir or scratch_path(spark, "species-tree")
-    tree.write().overwrite().save(path)
+    path = save_model(spark, tree, "species-tree", model_dir)
     nodes = spark.read.parquet(f"{path}/data")
     names = F.array(*[F.lit(n) for n in MEASUREMENTS])
     label_names = F.array(*[F.lit(n) for n in labels])

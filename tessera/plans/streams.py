@@ -7,8 +7,10 @@ functions in :mod:`tessera.streaming.words` with a processing-time trigger."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.plans.message_models import fit_text_classifier, score_texts
 from tessera.session import pin_utc, scratch_path
 from tessera.sources.topics import read_topic_stream
 from tessera.streaming import state as S
@@ -95,6 +97,18 @@ def stream_key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_key_activity(spark, folders)
 
 
+def stream_spam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spam probability of every message of the stream, by a classifier that learned
+    from all labelled messages, was saved with its text preparation and loaded again."""
+    folders, model_dir = _folders(spark, "spam-scores"), scratch_path(spark, "spam-classifier")
+    fit_text_classifier(spark, data_dir, train_fraction=1.0, model_dir=model_dir)
+    model = PipelineModel.load(model_dir)
+    _run(spark, lambda: W.start_scored_values(_records(spark, data_dir, ["words-in"]), folders,
+                                              lambda messages: score_texts(model, messages, "value"), trigger="available_now"))
+    return W.read_scored_values(spark, folders).select(
+        "topic", "kafka_partition", "msg_offset", "value", "probability", "prediction")
+
+
 _DISTINCT_SQL = """
 WITH d AS (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_key, msg_value,
                   msg_time AT TIME ZONE 'UTC' AS msg_time

@@ -6,6 +6,7 @@ without losing or repeating input) plus a reader for the job's output."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -91,6 +92,19 @@ def read_decoded_values(spark: SparkSession, folders: StreamFolders) -> DataFram
     return spark.read.parquet(f"{folders.output}/decoded")
 
 
+def start_scored_values(records: DataFrame, folders: StreamFolders, score: Callable[[DataFrame], DataFrame],
+                        trigger: str | None = "5 seconds", redelivery_horizon: str | None = None) -> StreamingQuery:
+    """Distinct decoded messages with the columns that ``score`` adds, appended to a
+    Parquet folder, each exactly once."""
+    writer = (score(decode_messages(records, redelivery_horizon)).writeStream.outputMode("append").format("parquet")
+              .option("path", f"{folders.output}/scored").option("checkpointLocation", folders.checkpoint))
+    return _trigger(writer, trigger).start()
+
+
+def read_scored_values(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    return spark.read.parquet(f"{folders.output}/scored")
+
+
 def start_words(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds",
                 redelivery_horizon: str | None = None) -> StreamingQuery:
     """Stateless split of each distinct message into positioned words."""

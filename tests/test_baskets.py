@@ -57,6 +57,11 @@ def test_itemsets_and_rules_match_brute_force(spark):
     assert all(abs(rules[k] - v) < 1e-12 for k, v in want.items())
 
 
+def test_items_at_the_minimum_count_stay_frequent(spark):
+    bk = spark.createDataFrame([(["a"],)] * 7 + [(["b"],)] * 93, "items array<string>")
+    assert {tuple(r["items"]) for r in B.frequent_itemsets(B.fit_fpgrowth(bk, min_support=0.07)).collect()} == {("a",), ("b",)}
+
+
 def test_refuses_support_of_a_single_basket(spark):
     bk = spark.createDataFrame([(["a", "b"],)] * 50, "items array<string>")
     with pytest.raises(ValueError):

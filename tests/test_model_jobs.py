@@ -6,10 +6,12 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from test_hashing import murmur3_x86_32
-from tessera.plans import benchmarks, libsvm_points, message_models, messages, specimens
+from tessera.plans import benchmarks, libsvm_points, message_models, messages, retail, specimens, streams
 
 
 def test_hashed_counts_on_real_messages(spark, sf0001):
@@ -81,3 +83,31 @@ def test_generated_vectors_are_repeatable_and_sorted(spark, sf0001):
         assert len(v.indices) == 5 and list(v.indices) == sorted(v.indices) and list(v.values) == sorted(v.values)
     out = benchmarks.kmeans_vector_benchmark(spark, sf0001, partitions=4).first()
     assert out["vectors"] == keys.count() and len(out["centre_nonzeros"]) == 5 and 1 <= out["iterations"] <= 1000
+
+
+def test_segments_are_nearest_their_means(spark, sf001):
+    rows = retail.customer_segments(spark, sf001).toPandas()
+    x = rows[["recency_days", "invoices", "revenue"]].astype(float).to_numpy()
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    means = np.stack([x[rows["segment"] == s].mean(axis=0) for s in range(3)])
+    distance = np.linalg.norm(x[:, None] - means, axis=2)
+    assert (distance[np.arange(len(x)), rows["segment"]] <= distance.min(axis=1) + 1e-3).all()
+
+
+def test_reloaded_models_score_alike(spark, sf0001, scratch):
+    report = specimens.species_tree_report(spark, sf0001, f"{scratch}/trees").first()
+    _, _, held_out = specimens.fit_species_trees(spark, sf0001)
+    again = PipelineModel.load(f"{scratch}/trees/classifier").transform(held_out)
+    assert again.where("label != prediction").count() / again.count() == report["classifier_test_error"]
+    assert PipelineModel.load(f"{scratch}/trees/regressor").transform(held_out).count() == report["test_rows"]
+    best = specimens.species_binary_logistic(spark, sf0001, model_dir=f"{scratch}/binary").first()["best_threshold"]
+    assert LogisticRegressionModel.load(f"{scratch}/binary").getThreshold() == best
+
+
+def test_stream_scores_cover_every_message(spark, sf0001):
+    scored = streams.stream_spam_scores(spark, sf0001).toPandas()
+    decoded = streams.stream_decoded_values(spark, sf0001).toPandas()
+    key = ["topic", "kafka_partition", "msg_offset"]
+    assert sorted(map(tuple, scored[[*key, "value"]].to_numpy())) == sorted(map(tuple, decoded[[*key, "value"]].to_numpy()))
+    assert scored["probability"].between(0, 1).all()
+    assert ((scored["probability"] > 0.5) == (scored["prediction"] == 1)).all()

@@ -39,6 +39,10 @@ CASES = {
     "itemsets": (retail.invoice_frequent_itemsets, retail.INVOICE_FREQUENT_ITEMSETS_SQL),
     "rules": (retail.invoice_association_rules, retail.INVOICE_ASSOCIATION_RULES_SQL),
     "rule_report": (retail.retail_rule_report, retail.RETAIL_RULE_REPORT_SQL),
+    "rule_suggestions": (retail.invoice_rule_suggestions, retail.INVOICE_RULE_SUGGESTIONS_SQL),
+    "customer_measures": (lambda spark, data_dir: retail.customer_measures(retail.typed_invoice_lines(spark, data_dir)),
+                          retail.CUSTOMER_MEASURES_SQL),
+    "fund_changes": (shareholdings.shareholding_fund_changes, shareholdings.SHAREHOLDING_FUND_CHANGES_SQL),
     "nearest_centre": (trips.trip_nearest_centre, trips.TRIP_NEAREST_CENTRE_SQL),
     "calendar_counts": (trips.trip_calendar_counts, trips.TRIP_CALENDAR_COUNTS_SQL),
     "busiest_hour_centre": (trips.trip_busiest_hour_centre, trips.TRIP_BUSIEST_HOUR_CENTRE_SQL),
