@@ -56,7 +56,9 @@ def mix_to_targets(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed:
     alike. The ranking is filled up to the last document that fits; then the one
     whose size comes nearest to what is still missing is added if it helps. An
     empty table gives an empty result."""
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
+    # Tables with a row for each source are written first, so that Spark knows their size: while they are small,
+    # they are sent to the rows, and a source with a large share of these isn't gathered in one task.
+    targets = materialize(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "mixing-targets")
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     u = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 50)) + 0.5) / F.lit(float(1 << 50))
     part = F.col("due") - F.col("whole")
@@ -71,7 +73,8 @@ def mix_to_targets(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed:
     steps = (ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.max("wanted").alias("goal"))
              .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
              .filter((F.col("before") <= F.col("goal")) & (F.col("goal") < F.col("before") + F.col("words"))))
-    in_step = (_by_source(ranked, steps.select("source", F.col("step").alias("cut"), "before"))
+    cuts = materialize(steps.select("source", F.col("step").alias("cut"), "before"), "mixing-cuts")
+    in_step = (_by_source(ranked, cuts)
                .filter(F.col("step") == F.col("cut"))
                .withColumn("sum", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))))
     fits = F.col("sum") <= F.col("wanted")
@@ -83,7 +86,7 @@ def mix_to_targets(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed:
                .filter((F.col("rank") > F.col("last")) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
                .groupBy("source").agg(F.min_by("rank", F.struct(F.abs(F.col("size") - F.col("gap")), "rank")).alias("filler")))
     taken = (F.col("rank") <= F.col("last")) | F.coalesce(F.col("rank") == F.col("filler"), F.lit(False))
-    chosen = _by_source(ranked, _by_source(bounds, fillers))
+    chosen = _by_source(ranked, materialize(_by_source(bounds, fillers), "mixing-choice"))
     return chosen.select("id", "source", "size", "source_size", "target",
                          (F.col("whole") + F.coalesce(taken, F.lit(False)).cast("int")).alias("copies"))
 
