@@ -46,8 +46,12 @@ class WordTokenizer:
         """Each text's ids as little-endian unsigned 32-bit integers, the end id last."""
         words = [self.pattern.findall(text or "") for text in texts]
         new = list(set().union(*words) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded)}
+        found = {}
+        if new:  # all at once, as words that are split already
+            encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(new) + 1))).tolist()
+            found = {w: ids[a:b] for w, a, b in zip(new, ends, ends[1:])}
         if len(self.known) + len(found) <= CACHED_WORDS:
             self.known.update(found)
             found = self.known
