@@ -40,11 +40,13 @@ THRESHOLD = 0.7
 CACHED_WORDS = 150_000
 
 
-def subwords(word: str) -> list[int]:
+def subwords(word: str) -> set[int]:
     """Buckets of the word and of its character n-grams, ``<`` and ``>`` marking its ends."""
     marked = f"<{word}>"
-    parts = {marked[i:i + n] for n in NGRAM_LENGTHS for i in range(len(marked) - n + 1)} | {marked}
-    return sorted({xxhash.xxh32_intdigest(p) % BUCKETS for p in parts})
+    parts = {marked}
+    for n in NGRAM_LENGTHS:
+        parts.update([marked[i:i + n] for i in range(len(marked) - n + 1)])
+    return {h % BUCKETS for h in map(xxhash.xxh32_intdigest, parts)}
 
 
 def words_of(text: str | None) -> list[str]:
@@ -73,27 +75,38 @@ class _Means:
         return out
 
 
+class _WordScores(dict):
+    """Mean weight of each word's n-grams; the first words met are kept."""
+
+    def __init__(self, weights: list[float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> float:
+        buckets = subwords(word)
+        score = sum(map(self.weights.__getitem__, buckets)) / len(buckets)
+        if len(self) < CACHED_WORDS:
+            self[word] = score
+        return score
+
+    def __reduce__(self) -> tuple:
+        return _WordScores, (self.weights,)
+
+
 class ToxicityModel:
     """``weights`` holds each n-gram's share in the difference of the two softmax
     outputs and ``bias`` their offset; that is all that scoring needs."""
 
     def __init__(self, weights: np.ndarray, bias: float):
-        self.weights, self.bias = weights, bias
-        self._scores: dict[str, float] = {}
-
-    def word_score(self, word: str) -> float:
-        score = self._scores.get(word)
-        if score is None:
-            score = float(self.weights[subwords(word)].mean())
-            if len(self._scores) < CACHED_WORDS:
-                self._scores[word] = score
-        return score
+        self.bias = bias
+        self._words = _WordScores(weights.tolist())
 
     def score(self, text: str | None) -> float:
         """Probability that the text's worst passage is toxic."""
-        scores = [self.word_score(w) for w in words_of(text)]
-        if not scores:
+        words = words_of(text)
+        if not words:
             return 0.0
+        scores = np.fromiter(map(self._words.__getitem__, words), np.float64, len(words))
         starts = np.arange(0, len(scores), PASSAGE_WORDS)
         sizes = np.minimum(PASSAGE_WORDS, len(scores) - starts)
         logit = (np.add.reduceat(scores, starts) / sizes).max() + self.bias
@@ -119,7 +132,7 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     outputs = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    word_means = _Means([subwords(w) for w in vocabulary], BUCKETS)
+    word_means = _Means([sorted(subwords(w)) for w in vocabulary], BUCKETS)
     passage_means = _Means(passages, len(vocabulary))
     share = np.where(y == 1, 0.5 / (y == 1).sum(), 0.5 / (y == 0).sum())
     parameters = [embeddings, outputs, bias]
