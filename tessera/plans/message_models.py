@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, Word2Vec
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.hashing import word_buckets
@@ -56,6 +58,30 @@ def score_texts(model: PipelineModel, df: DataFrame, text_col: str = "text") ->
     return scored.select(*df.columns, p.alias("probability"), F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
+def message_classifier_selection(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 42,
+                                 model_dir: str | None = None) -> DataFrame:
+    """Area under the ROC curve of four spam classifier settings, each the mean over
+    ``folds`` parts that models fitted on the other parts score. The best setting is
+    fitted on all labelled messages and saved."""
+    labelled = distinct_messages(spark, data_dir).where(F.col("label").isNotNull()).select(
+        (F.col("label") == "spam").cast("double").alias("label"), "text",
+        F.floor(seeded_unit_draw(seed, "message_id") * folds).cast("int").alias("fold"))
+    pipeline = spam_pipeline()
+    _, hashing, regression = pipeline.getStages()
+    # Of equally good settings the first is kept: fewer buckets, then less regularisation.
+    settings = (ParamGridBuilder().addGrid(hashing.numFeatures, [1000, 2000])
+                .addGrid(regression.regParam, [0.01, 0.3]).build())
+    settings.sort(key=lambda s: (s[hashing.numFeatures], s[regression.regParam]))
+    selection = CrossValidator(estimator=pipeline, estimatorParamMaps=settings, numFolds=folds, foldCol="fold",
+                               evaluator=BinaryClassificationEvaluator(numBins=0), parallelism=len(settings)).fit(labelled)
+    save_model(spark, selection.bestModel, "selected-spam-classifier", model_dir)
+    areas = [float(a) for a in selection.avgMetrics]
+    return spark.createDataFrame(
+        [(s[hashing.numFeatures], s[regression.regParam], area, i == areas.index(max(areas)))
+         for i, (s, area) in enumerate(zip(settings, areas))],
+        "num_features int, regularisation double, area_under_roc double, best boolean")
+
+
 def message_mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, train_fraction: float = 0.8,
                            vector_size: int = 100, max_iter: int = 128, num_partitions: int = 4) -> DataFrame:
     """Averaged word vectors (learned from all labelled messages, words split

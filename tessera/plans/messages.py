@@ -94,7 +94,7 @@ def keep_vocabulary(vocab: DataFrame, vocab_dir: str) -> DataFrame:
     vocab.write.mode("errorifexists").parquet(f"{vocab_dir}/terms")
     kept = vocab.sparkSession.read.parquet(f"{vocab_dir}/terms")
     terms = [r["term"] for r in kept.orderBy("term_index").collect()]
-    CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts").write().overwrite().save(
+    CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts").save(
         f"{vocab_dir}/model")
     return kept
 

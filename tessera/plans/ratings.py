@@ -3,10 +3,13 @@ alternating least squares."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.util import seeded_unit_draw
+from tessera.session import materialize
 from tessera.sources.lines import Parsed
 from tessera.sources.tables import read_table
 
@@ -65,6 +68,30 @@ def als_error(spark: SparkSession, data_dir: str, seed: int = 42, train_fraction
         F.avg(F.when(~unseen, err * err)).alias("mse"))
 
 
+def rating_recommendations(spark: SparkSession, data_dir: str, n: int = 10, rank: int = 10, max_iter: int = 10,
+                           reg_param: float = 0.01, num_blocks: int = 10) -> DataFrame:
+    """The ``n`` items with the highest predicted ratings among those that a user
+    has not rated, for every user.
+
+    A user with r rated items needs the best n + r to be left with n. Users are
+    served in classes of doubling r, so that one with many ratings does not make
+    the lists of all others long."""
+    rated = valid_ratings(spark, data_dir)
+    model = fit_als(rated, rank, max_iter, reg_param, num_blocks=num_blocks)
+    pairs = rated.select("user_id", "item_id").distinct()
+    users = materialize(pairs.groupBy("user_id").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("size_class")),
+                        "rating-users")
+    classes = [r["size_class"] for r in users.select("size_class").distinct().orderBy("size_class").collect()]
+    found = [model.recommendForUserSubset(users.where(F.col("size_class") == c), n + 2 ** c) for c in classes]
+    if not found:
+        return spark.createDataFrame([], "user_id int, position int, item_id int, predicted_rating double")
+    best = reduce(DataFrame.unionAll, found).select("user_id", F.inline("recommendations"))
+    by_rating = Window.partitionBy("user_id").orderBy(F.desc("rating"), "item_id")
+    return (best.join(pairs, ["user_id", "item_id"], "left_anti")
+            .withColumn("position", F.row_number().over(by_rating)).where(F.col("position") <= n)
+            .select("user_id", "position", "item_id", F.col("rating").cast("double").alias("predicted_rating")))
+
+
 VALID_RATINGS_SQL = """
 SELECT user_id, item_id, rating FROM ratings
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.plans.message_models import fit_text_classifier, score_texts
 from tessera.session import pin_utc, scratch_path
 from tessera.sources.topics import read_topic_stream
-from tessera.streaming import state as S
 from tessera.streaming import words as W
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -89,12 +88,11 @@ def stream_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per device key: messages, words, first and last message time, kept by
-    a user-defined fold in checkpointed per-key state."""
+    """Per device key: messages, words, first and last message time."""
     folders = _folders(spark, "key-activity")
-    _run(spark, lambda: S.start_key_activity(_records(spark, data_dir, ["words-in"]), folders,
+    _run(spark, lambda: W.start_key_activity(_records(spark, data_dir, ["words-in"]), folders,
                                              trigger="available_now"))
-    return S.read_key_activity(spark, folders)
+    return W.read_key_activity(spark, folders)
 
 
 def stream_spam_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tessera.functions.util import seeded_unit_draw
 from tessera.operators.clustering import assignments, fit_kmeans, nearest_centre
 from tessera.operators.sequence import with_position
-from tessera.session import materialize, pin_utc, scratch_path
+from tessera.session import materialize, pin_utc, save_model, scratch_path
 from tessera.sources.tables import read_table
 
 TRIPS_SCHEMA = "dt timestamp, lat double, lon double, base string"
@@ -176,13 +176,13 @@ def run_trip_clustering(spark: SparkSession, data_dir: str, model_dir: str | Non
                         export_dir: str | None = None, seed: int = 5043, k: int = 20, max_iter: int = 5,
                         reports_dir: str | None = None):
     """Split positioned trips 70/30, fit k-means on the 70%, save the model
-    (overwriting), label the 30% and optionally export them as JSON lines
+    in a new folder, label the 30% and optionally export them as JSON lines
     and write the four reports as Parquet. Returns ``(model, labelled
     held-out rows, reports)``."""
     positioned = trips(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     split = split_trips(positioned, seed, 0.7)
     model = fit_trip_clusters(split.where(F.col("split") == "train"), k, max_iter)
-    model.write().overwrite().save(model_dir or scratch_path(spark, "trip-kmeans"))
+    save_model(spark, model, "trip-kmeans", model_dir)
     held_out = _features(split.where(F.col("split") == "test").drop("split"))
     scored = assignments(model, held_out, out_col="cid").select(
         "dt", "lat", "lon", "base", F.col("cid").cast("int"))
@@ -218,7 +218,7 @@ def trip_cluster_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     base = out_dir or scratch_path(spark, "trip-reports")
     positioned = trips(spark, data_dir).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     model = fit_trip_clusters(split_trips(positioned, seed, 0.7).where(F.col("split") == "train"), k, max_iter)
-    model.write().overwrite().save(f"{base}/model")
+    save_model(spark, model, "trip-kmeans", f"{base}/model")
     labelled = materialize(assignments(model, _features(positioned), out_col="cid")
                            .select("dt", F.col("cid").cast("int")), "trip-labels")
     for name, report in (("hour_cluster", busiest_hour_centre), ("cluster", centre_sizes), ("hour", hour_counts)):
@@ -234,12 +234,11 @@ def trip_cluster_reports(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def trip_model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                            k: int = 20, max_iter: int = 5) -> DataFrame:
-    """Fit on all positioned trips, save with overwrite, load back and score
-    every positioned trip with both models."""
+    """Fit on all positioned trips, save, load back and score every positioned
+    trip with both models."""
     positioned = trips(spark, data_dir)
     model = fit_trip_clusters(positioned, k, max_iter, seeds=(1,), init_steps=2)
-    path = model_dir or scratch_path(spark, "trip-kmeans")
-    model.write().overwrite().save(path)
+    path = save_model(spark, model, "trip-kmeans", model_dir)
     reloaded = KMeansModel.load(path)
     feats = _features(positioned)
     before = assignments(model, feats, out_col="cid_before")
@@ -247,6 +246,31 @@ def trip_model_save_reload(spark: SparkSession, data_dir: str, model_dir: str |
     return both.select("dt", "lat", "lon", "base", F.col("cid_before").cast("int"), F.col("cid_after").cast("int"))
 
 
+def trip_demand_forecast(spark: SparkSession, data_dir: str, weeks: int = 12) -> DataFrame:
+    """Pickups of every base in every hour of the table's last seven days, with the
+    number expected from earlier trips: the base's mean for that hour of the week over
+    the ``weeks`` before (or as many as the table covers). Base codes are compared
+    trimmed and in upper case; trips without a base are left out."""
+    t = trips(spark, data_dir)
+    first, last = t.agg(F.unix_timestamp(F.min("dt")), F.unix_timestamp(F.max("dt"))).first()
+    start = (last or 0) // 86400 * 86400 - 6 * 86400
+    covered = min(weeks, max(1, -(-(start - (first or 0)) // (7 * 86400))))
+    # Hours from the start of the last seven days: negative ones lie before it.
+    hour = F.floor((F.unix_timestamp("dt") - start) / 3600)
+    counts = (t.where(F.col("base").isNotNull()).select(F.upper(F.trim("base")).alias("base"), hour.alias("hour"))
+              .groupBy("base", F.pmod("hour", F.lit(168)).cast("int").alias("slot"))
+              .agg(F.count_if(F.col("hour") >= 0).alias("trips"),
+                   F.count_if(F.col("hour").between(-168 * covered, -1)).alias("before")))
+    # At most 168 entries for each base; hours without any trip are filled in.
+    by_base = counts.groupBy("base").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", F.struct("trips", "before")))).alias("slots"))
+    hours = by_base.select("base", "slots", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("slot"))
+    found = F.col("slots")[F.col("slot")]
+    return hours.select("base", F.timestamp_seconds(F.lit(start) + F.col("slot") * 3600).alias("hour_start"),
+                        F.coalesce(found["trips"], F.lit(0)).cast("long").alias("trips"),
+                        (F.coalesce(found["before"], F.lit(0)) / F.lit(float(covered))).alias("forecast"))
+
+
 def base_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bases indexed by trip count (ties alphabetical) and one-hot encoded
     without the last category."""

@@ -102,7 +102,12 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 def release_staged(spark: SparkSession) -> None:
     """Delete the tables that :func:`materialize` has staged in this process. Call
     it when the results that were built on them have been written or read."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     while _STAGED:
-        folder = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
-        folder.getFileSystem(conf).delete(folder, True)
+        delete_own_folder(spark, _STAGED.pop())
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on any file system. Only for folders that the caller has
+    itself written in the same run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -4,7 +4,10 @@ checkpoint (``applyInPandasWithState``).
 A fold is a function ``(state, batch) -> state`` where ``state`` is a tuple
 matching the state schema (``None`` for a new key) and ``batch`` is a pandas
 DataFrame holding the key's new rows of one micro-batch. State never
-expires; each micro-batch emits the new state of every key it touched."""
+expires; each micro-batch emits the new state of every key it touched.
+
+Counts, sums and extremes need no fold: Spark's own streaming aggregates keep
+them without Python (see :mod:`tessera.streaming.words`)."""
 
 from __future__ import annotations
 
@@ -13,15 +16,9 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.functions.text import split_words
-from tessera.operators.upsert import latest_per_key
-from tessera.sources.topics import decode_messages
-from tessera.streaming.words import StreamFolders, _trigger
-
 # The fold runs in Python workers: ship this module's functions with the
 # task instead of requiring the package to be installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,42 +39,3 @@ def fold_by_key(stream: DataFrame, key: str, fold: Callable[[tuple | None, pd.Da
 
     return stream.groupBy(key).applyInPandasWithState(step, output_schema, state_schema, "update",
                                                       GroupStateTimeout.NoTimeout)
-
-
-def activity_fold(state: tuple | None, batch: pd.DataFrame) -> tuple:
-    """Messages, words, first and last message time of one device key."""
-    times = batch["msg_time"]
-    lo, hi = times.min(), times.max()
-    messages, words = len(batch), int(batch["n_words"].sum())
-    if state is None:
-        return (messages, words, lo, hi)
-    return (int(state[0]) + messages, int(state[1]) + words, min(pd.Timestamp(state[2]), lo),
-            max(pd.Timestamp(state[3]), hi))
-
-
-ACTIVITY_STATE = "messages long, words long, first_seen timestamp, last_seen timestamp"
-ACTIVITY_OUTPUT = "key string, messages long, words long, first_seen timestamp, last_seen timestamp"
-
-
-def start_key_activity(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds",
-                       redelivery_horizon: str | None = None) -> StreamingQuery:
-    """Per device key: messages, words, first and last message time, folded
-    batch by batch; each batch appends the touched keys' new state, tagged
-    with the batch id, to a change log."""
-    msgs = decode_messages(records, redelivery_horizon).where(F.col("key").isNotNull()).select(
-        "key", "msg_time", F.size(split_words("value")).cast("long").alias("n_words"))
-    folded = fold_by_key(msgs, "key", activity_fold, ACTIVITY_STATE, ACTIVITY_OUTPUT)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            f"{folders.output}/activity_changes")
-
-    writer = folded.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation",
-                                                                               folders.checkpoint)
-    return _trigger(writer, trigger).start()
-
-
-def read_key_activity(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    changes = spark.read.parquet(f"{folders.output}/activity_changes")
-    return latest_per_key(changes, ["key"], ["batch_id"]).select("key", "messages", "words", "first_seen",
-                                                                  "last_seen")

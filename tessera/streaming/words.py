@@ -6,6 +6,7 @@ without losing or repeating input) plus a reader for the job's output."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import split_words
 from tessera.operators.upsert import latest_per_key
+from tessera.session import delete_own_folder
 from tessera.sources.topics import decode_messages
 
 PREVIEW_ROWS = 10
@@ -54,14 +56,20 @@ def top_words(totals: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 def start_word_totals(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds",
                       redelivery_horizon: str | None = None) -> StreamingQuery:
     """Complete-mode running totals: each micro-batch emits the totals of all
-    words so far, which replace ``<output>/totals``; the batch's ten largest
-    totals are appended to ``<output>/preview`` with the batch id."""
-    totals_path, preview_path = f"{folders.output}/totals", f"{folders.output}/preview"
+    words so far to a new folder under ``<output>/totals``; the batch's ten largest
+    totals are appended to ``<output>/preview`` with the batch id. Totals that this
+    run wrote are deleted two batches later, so that readers can finish; nothing
+    else in the output folder is touched."""
+    run, written = uuid.uuid4().hex, []
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_path)
-        preview = top_words(batch.sparkSession.read.parquet(totals_path))
-        preview.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(preview_path)
+        spark, path = batch.sparkSession, f"{folders.output}/totals/batch_id={batch_id}/run=run-{run}"
+        batch.write.parquet(path)
+        written.append(path)
+        preview = top_words(spark.read.parquet(path))
+        preview.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{folders.output}/preview")
+        while len(written) > 2:
+            delete_own_folder(spark, written.pop(0))
 
     writer = (word_totals(records, redelivery_horizon).writeStream.outputMode("complete").foreachBatch(emit)
               .option("checkpointLocation", folders.checkpoint))
@@ -69,7 +77,11 @@ def start_word_totals(records: DataFrame, folders: StreamFolders, trigger: str |
 
 
 def read_word_totals(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return spark.read.parquet(f"{folders.output}/totals")
+    """The totals written by the last completed batch. A batch that a restart
+    repeated is there twice, with the same totals."""
+    totals = spark.read.parquet(f"{folders.output}/totals")
+    last = totals.agg(F.max("batch_id")).scalar()
+    return totals.where(F.col("batch_id") == last).select("word", "count").dropDuplicates(["word"])
 
 
 def read_latest_preview(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -141,3 +153,26 @@ def read_key_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Current state per key: its row from the latest batch that touched it."""
     changes = spark.read.parquet(f"{folders.output}/key_changes")
     return latest_per_key(changes, ["key"], ["batch_id"]).select("key", "messages", "words")
+
+
+def start_key_activity(records: DataFrame, folders: StreamFolders, trigger: str | None = "5 seconds",
+                       redelivery_horizon: str | None = None) -> StreamingQuery:
+    """Per device key: messages, words, first and last message time. Each batch
+    appends the new state of the keys it touched, tagged with the batch id, to a
+    change log."""
+    msgs = decode_messages(records, redelivery_horizon).where(F.col("key").isNotNull())
+    activity = msgs.groupBy("key").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.size(split_words("value")).cast("long")).alias("words"),
+        F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
+            f"{folders.output}/activity_changes")
+
+    writer = activity.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", folders.checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def read_key_activity(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    changes = spark.read.parquet(f"{folders.output}/activity_changes")
+    return latest_per_key(changes, ["key"], ["batch_id"]).select("key", "messages", "words", "first_seen", "last_seen")

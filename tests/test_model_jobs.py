@@ -6,12 +6,13 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from test_hashing import murmur3_x86_32
-from tessera.plans import benchmarks, libsvm_points, message_models, messages, retail, specimens, streams
+from tessera.plans import benchmarks, libsvm_points, message_models, messages, ratings, retail, specimens, streams, trips
 
 
 def test_hashed_counts_on_real_messages(spark, sf0001):
@@ -111,3 +112,42 @@ def test_stream_scores_cover_every_message(spark, sf0001):
     assert sorted(map(tuple, scored[[*key, "value"]].to_numpy())) == sorted(map(tuple, decoded[[*key, "value"]].to_numpy()))
     assert scored["probability"].between(0, 1).all()
     assert ((scored["probability"] > 0.5) == (scored["prediction"] == 1)).all()
+
+
+def test_recommended_items_are_the_best_unrated_ones(spark, sf0001):
+    got = ratings.rating_recommendations(spark, sf0001).toPandas()
+    rated = ratings.valid_ratings(spark, sf0001).distinct()
+    model = ratings.fit_als(ratings.valid_ratings(spark, sf0001))
+    pairs = rated.select("user_id").distinct().join(rated.select("item_id").distinct())
+    open_pairs = model.transform(pairs.join(rated, ["user_id", "item_id"], "left_anti")).toPandas()
+    expected = (open_pairs.sort_values(["user_id", "prediction", "item_id"], ascending=[True, False, True])
+                .groupby("user_id").head(10))
+    got = got.sort_values(["user_id", "position"])
+    assert got["user_id"].tolist() == expected["user_id"].tolist()
+    assert np.allclose(got["predicted_rating"], expected["prediction"], atol=1e-3)
+    assert (got["position"] == got.groupby("user_id").cumcount() + 1).all()
+    assert not got.duplicated(["user_id", "item_id"]).any()
+    assert got.merge(rated.toPandas(), on=["user_id", "item_id"]).empty
+
+
+def test_demand_forecast_beats_the_week_before(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    rows = trips.trip_demand_forecast(spark, folder).toPandas()
+    assert (rows.groupby("base").size() == 168).all() and (rows["forecast"] >= 0).all()
+    start = rows["hour_start"].min()
+    t = trips.trips(spark, folder).where("base is not null").selectExpr("upper(trim(base)) base", "date_trunc('hour', dt) hour_start")
+    counts = t.groupBy("base", "hour_start").count().toPandas()
+    assert rows["trips"].sum() == counts.loc[counts["hour_start"] >= start, "count"].sum()
+    counts["hour_start"] += pd.Timedelta(days=7)
+    both = rows.merge(counts, "left", ["base", "hour_start"]).fillna({"count": 0})
+    rmse = lambda guess: ((guess - both["trips"]) ** 2).mean() ** 0.5
+    assert rmse(both["forecast"]) <= 0.8 * rmse(both["count"])
+    assert abs(rows["forecast"].sum() / rows["trips"].sum() - 1) < 0.25
+
+
+def test_selected_classifier_is_saved(spark, sf0001, scratch):
+    rows = message_models.message_classifier_selection(spark, sf0001, model_dir=f"{scratch}/best").collect()
+    assert [(r["num_features"], r["regularisation"]) for r in rows] == [(1000, 0.01), (1000, 0.3), (2000, 0.01), (2000, 0.3)]
+    best = [r for r in rows if r["best"]]
+    assert len(best) == 1 and best[0]["area_under_roc"] == max(r["area_under_roc"] for r in rows) > 0.8
+    assert PipelineModel.load(f"{scratch}/best").stages[1].getNumFeatures() == best[0]["num_features"]

@@ -7,9 +7,9 @@ import datetime as dt
 import os
 from collections import Counter
 
-from tessera.sources.topics import read_topic_stream
-from tessera.streaming import state as S
+from tessera.sources.topics import decode_messages, read_topic_stream
 from tessera.streaming import words as W
+from tessera.streaming.state import fold_by_key
 
 SCHEMA = ("topic string, kafka_partition int, msg_offset bigint, msg_key binary, msg_value binary, "
           "msg_time timestamp")
@@ -104,21 +104,58 @@ def test_key_counts_and_decoded_values_across_a_restart(spark, scratch):
     assert len(decoded) == 6 and {r["value"] for r in decoded} >= {"café\tbar ", "cat 😀"}
 
 
-def test_user_fold_state_survives_a_restart(spark, scratch):
+def test_key_activity_survives_a_restart(spark, scratch):
     feed = os.path.join(scratch, "feed")
     folders = W.StreamFolders(os.path.join(scratch, "ckpt"), os.path.join(scratch, "out"))
     _write_chunk(spark, feed, 0)
-    S.start_key_activity(_records(spark, feed), folders, trigger="available_now").awaitTermination()
+    W.start_key_activity(_records(spark, feed), folders, trigger="available_now").awaitTermination()
     for n in (1, 2, 3):
         _write_chunk(spark, feed, n)
-    S.start_key_activity(_records(spark, feed), folders, trigger="available_now").awaitTermination()
+    W.start_key_activity(_records(spark, feed), folders, trigger="available_now").awaitTermination()
     got = {r["key"]: (r["messages"], r["words"], r["first_seen"].minute, r["last_seen"].minute)
-           for r in S.read_key_activity(spark, folders).collect()}
+           for r in W.read_key_activity(spark, folders).collect()}
     keys = _expected_keys()
     assert {k: v[:2] for k, v in got.items()} == keys
     assert got["dev-1"][2:] == (1, 3) and got["dev-2"][2:] == (2, 7)
 
 
+def test_user_fold_state_survives_a_restart(spark, scratch):
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+
+    def longest(state, batch):
+        return (max([state[0] if state else 0, *batch["value"].str.len()]),)
+
+    def run():
+        folded = fold_by_key(decode_messages(_records(spark, feed)).where("key is not null"), "key", longest,
+                             "longest long", "key string, longest long")
+        (folded.writeStream.outputMode("update").option("checkpointLocation", os.path.join(scratch, "ckpt"))
+         .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(out))
+         .trigger(availableNow=True).start().awaitTermination())
+
+    _write_chunk(spark, feed, 0)
+    run()
+    for n in (1, 2, 3):
+        _write_chunk(spark, feed, n)
+    run()
+    rows = [(r["key"], r["longest"]) for r in spark.read.parquet(out).collect()]
+    # The later, shorter texts of dev-1 and dev-2 meet the state that the first run kept.
+    assert set(rows) == {("dev-1", 12), ("dev-2", 7), ("dev-3", 9)} and len(rows) == 5
+
+
+def test_totals_leave_other_files_in_the_output_folder_alone(spark, scratch):
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    os.makedirs(os.path.join(out, "totals", "batch_id=0"))
+    kept = os.path.join(out, "totals", "batch_id=0", "_notes.txt")
+    with open(kept, "w") as file:
+        file.write("kept")
+    for n in range(4):
+        _write_chunk(spark, feed, n)
+    folders = W.StreamFolders(os.path.join(scratch, "ckpt"), out)
+    W.start_word_totals(_records(spark, feed), folders, trigger="available_now").awaitTermination()
+    assert os.path.exists(kept)
+    assert len([run for _, runs, _ in os.walk(os.path.join(out, "totals")) for run in runs if run.startswith("run=")]) == 2
+
+
 def test_bounded_redelivery_state_gives_the_same_totals_for_prompt_redeliveries(spark, scratch):
     feed = os.path.join(scratch, "feed")
     folders = W.StreamFolders(os.path.join(scratch, "ckpt"), os.path.join(scratch, "out"))
