@@ -1,8 +1,9 @@
 """Drop boilerplate lines by their frequency within a site.
 
 For each site, the pages that contain a line are divided by the site's pages;
-lines above a ratio are boilerplate there and are dropped from its pages. Pages
-with the same text count once, so copies of a page don't condemn its lines.
+lines above a ratio are boilerplate there and are dropped from its pages. Long
+lines hardly repeat by chance, so a far lower ratio holds for them. Pages with the
+same text count once, so copies of a page don't condemn its lines.
 Only DataFrame functions are used.
 """
 
@@ -13,7 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tessera.session import materialize
 from tessera.sources.tables import read_table
 
-RATIO = 0.05
+RATIO = 0.005
+#: For lines of at least ``LONG_CHARS`` characters.
+LONG_RATIO = 0.001
+LONG_CHARS = 20
 #: A line on fewer pages of a site is kept, whatever its share of a small site.
 LEAST_PAGES = 4
 
@@ -23,30 +27,32 @@ def _line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str,
-                      ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+                      ratio: float = RATIO, least_pages: int = LEAST_PAGES, long_ratio: float = LONG_RATIO) -> DataFrame:
     """Rows (site, lines): hashes of each site's boilerplate lines. A page holds a
     bounded number of lines on average, so at most that number divided by
-    ``ratio`` can be boilerplate of one site. Blank lines never are."""
+    the lower ratio can be boilerplate of one site. Blank lines never are."""
     texts = docs.select(F.col(site_col).alias("site"), F.xxhash64(text_col).alias("page"),
                         F.split(text_col, "\n").alias("lines"))
     pages = texts.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     filled = F.filter("lines", lambda line: F.trim(line) != "")
-    counted = (texts.select("site", "page", F.explode(F.array_distinct(F.transform(filled, _line_key))).alias("line"))
-               .distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
+    keyed = F.transform(filled, lambda line: F.struct(
+        _line_key(line).alias("line"), (F.char_length(F.trim(line)) >= LONG_CHARS).alias("long")))
+    counted = (texts.select("site", "page", F.inline(F.array_distinct(keyed)))
+               .distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"), F.first("long").alias("long"))
                .filter(F.col("n") >= least_pages))
     sites = pages.withColumnRenamed("site", "_site")
     return (counted.join(sites, F.col("site").eqNullSafe(F.col("_site")))
-            .filter(F.col("n") > F.col("pages") * ratio)
+            .filter(F.col("n") > F.col("pages") * F.when(F.col("long"), long_ratio).otherwise(ratio))
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
 def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text", dropped_col: str | None = None,
-                     ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+                     ratio: float = RATIO, least_pages: int = LEAST_PAGES, long_ratio: float = LONG_RATIO) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text; ``dropped_col``, if
     named, holds their number. Pages without a site form a site of their own. Null
     texts stay null; a page made only of boilerplate stays with an empty text."""
     # Written first, so that Spark knows its size: while it is small, it is sent to the texts instead of dealing them by site.
-    found = materialize(boilerplate_lines(docs, site_col, text_col, ratio, least_pages).toDF("_site", "_boilerplate"), "boilerplate")
+    found = materialize(boilerplate_lines(docs, site_col, text_col, ratio, least_pages, long_ratio).toDF("_site", "_boilerplate"), "boilerplate")
     joined = docs.join(found, F.col(site_col).eqNullSafe(F.col("_site")), "left")
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("_boilerplate", _line_key(line)))

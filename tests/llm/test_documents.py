@@ -140,3 +140,12 @@ def test_lines_common_on_a_site_go(spark):
     assert found[25] == "same page\nsame text" and found[42] == "subscribe now"
     assert found[40] is None and found[41] == ""
     assert lines.drop_boilerplate(frame.limit(0)).count() == 0
+
+
+def test_rare_long_lines_of_a_large_site_go(spark):
+    notice = "This work is licensed under the terms named below."
+    rows = [(i, f"own line {i}" + (f"\n{notice}\nYes." if i % 100 == 0 else ""), "big") for i in range(1000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = [r["text"] for r in lines.drop_boilerplate(frame, ratio=0.05).collect()]
+    assert sum(notice in t for t in texts) <= 1
+    assert sum("Yes." in t for t in texts) == 10
