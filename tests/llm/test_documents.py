@@ -149,3 +149,13 @@ def test_rare_long_lines_of_a_large_site_go(spark):
     texts = [r["text"] for r in lines.drop_boilerplate(frame, ratio=0.05).collect()]
     assert sum(notice in t for t in texts) <= 1
     assert sum("Yes." in t for t in texts) == 10
+
+
+def test_near_copies_leave_their_text_on_one_page(spark):
+    article = "\n".join(f"line {k} of an article that was copied" for k in range(5))
+    rows = [(i, f"{article}\nedited by {i}", "s") for i in range(10)] + [(i, f"own line {i}", "s") for i in range(10, 40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = [r["text"] for r in lines.drop_boilerplate(frame).collect()]
+    assert sum(article in t for t in texts) == 1
+    assert sum("of an article" in t for t in texts) == 1
+    assert sum("edited by" in t for t in texts) == 10
