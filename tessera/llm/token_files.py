@@ -28,6 +28,8 @@ STRIDE = 512
 #: Tokens after which a file is closed.
 FILE_TOKENS = 2_000_000
 TEXTS_AT_ONCE = 256
+#: Stands for a missing id in a file.
+NO_ID = (1 << 63) - 1
 
 
 class TokenFile:
@@ -107,8 +109,8 @@ class TokenFile:
 def write_token_files(docs: DataFrame, id_col: str, text_col: str, definition: str, folder: str) -> DataFrame:
     """Encode every text and write token files in ascending id order under
     ``folder``. Returns a row for each file: name, its place in the order (part,
-    number) and its tokens. Null texts count as empty. Rows need an id; rows that
-    share one follow each other by text. An empty table writes no file."""
+    number) and its tokens. Null texts count as empty. Rows that share an id follow
+    each other by text; those without one come last. An empty table writes no file."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encoder = TaskContext.get().partitionId(), word_tokenizer(definition)
         ids, tokens, held, files = [], [], 0, []
@@ -134,8 +136,10 @@ def write_token_files(docs: DataFrame, id_col: str, text_col: str, definition: s
         yield pa.RecordBatch.from_pylist(files, pa.schema(
             [("name", pa.string()), ("part", pa.int32()), ("number", pa.int32()), ("n_tokens", pa.int64())]))
 
-    ordered = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-               .repartitionByRange("id").sortWithinPartitions("id", "text"))
+    # Texts without an id are dealt out by their hash, so that many of them don't meet in one task.
+    spread = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
+    ordered = (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"), spread.alias("spread"))
+               .repartitionByRange("id", "spread").sortWithinPartitions("id", "spread", "text").select("id", "text"))
     return materialize(ordered.mapInArrow(write, "name string, part int, number int, n_tokens long"), "token-file-list")
 
 
@@ -149,7 +153,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 tokens, starts = file.tokens().astype("<u4"), file.starts
                 crcs = [zlib.crc32(tokens[a:b]) for a, b in zip(starts[:-1], starts[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(file.doc_ids), pa.array(starts[:-1] + base), pa.array(np.diff(starts)), pa.array(crcs, pa.int64())],
+                    [pa.array(file.doc_ids, mask=file.doc_ids == NO_ID), pa.array(starts[:-1] + base), pa.array(np.diff(starts)), pa.array(crcs, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     # One row for each file: the running total is over a short list.

@@ -130,6 +130,17 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [*range(60), 80, 83]
 
 
+def test_missing_and_repeated_ids_keep_different_texts(spark):
+    texts = [words(60, i) for i in range(6)]
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[4]), (7, texts[5])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each_group(frame).collect()]
+    assert sorted(kept, key=lambda r: texts.index(r[1])) == [(1, texts[0]), (None, texts[1]), (None, texts[2]), *((7, t) for t in texts[3:])]
+    groups = simhash.near_duplicate_groups(frame).collect()
+    assert len(groups) == len(rows) and len({r["group"] for r in groups}) == 6
+    assert {r["component"] for r in groups} == {1, None, 7}
+
+
 def test_lines_common_on_a_site_go(spark):
     body = lambda i: f"own line {i}\nsubscribe now\n\nend {i}"
     rows = [(i, body(i), "big") for i in range(20)] + [(i, "same page\nsame text", "copies") for i in range(20, 40)]

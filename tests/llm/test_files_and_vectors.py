@@ -55,6 +55,13 @@ def test_documents_come_back_from_token_files(spark, docs, scratch):
     assert found == expected
 
 
+def test_texts_without_an_id_end_the_token_files(spark, scratch):
+    rows = [(None, "no id"), (5, "five"), (None, "none either"), (2, "two")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = token_files.tokenize_documents(spark, scratch, folder=f"{scratch}/tokens").orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [2, 5, None, None]
+
+
 def test_pieces_fill_windows(spark, docs):
     rows = packing.pack_texts(docs).toPandas().sort_values(["sequence_id", "offset"])
     ids = direct_ids("word_bpe_49k.json")
