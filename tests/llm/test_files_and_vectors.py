@@ -72,6 +72,19 @@ def test_pieces_fill_windows(spark, docs):
     assert packing.pack_texts(docs.limit(0)).count() == 0
 
 
+def test_texts_of_half_a_window_are_cut_to_fill_it(spark):
+    texts = [" ".join(f"{(i * 7 + k) % 10}" for k in range(2100)) for i in range(40)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = packing.pack_texts(frame).toPandas().sort_values(["sequence_id", "offset"])
+    encoded = WordTokenizer(tokenizer_file("word_bpe_49k.json")).encode(texts)
+    assert packing.WINDOW / 2 < len(encoded[0]) / 4 < packing.WINDOW * 0.6
+    assert all(zlib.crc32(encoded[r.doc_id][4 * r.start:4 * (r.start + r.length)]) == r.ids_crc32 for r in rows.itertuples())
+    assert rows.groupby("doc_id")["length"].sum().tolist() == [len(e) // 4 for e in encoded]
+    assert (rows.groupby("sequence_id")["length"].cumsum() - rows["length"] == rows["offset"]).all()
+    assert rows.groupby("sequence_id")["length"].sum().max() <= packing.WINDOW
+    assert rows["sequence_id"].nunique() == rows["sequence_id"].max() + 1 <= -(-sum(map(len, encoded)) // 4 // packing.WINDOW) + 1
+
+
 def test_plans_place_every_piece_once_with_little_padding():
     rng = np.random.default_rng(3)
     lengths = np.minimum(1024, rng.lognormal(4.5, 1, 20_000).astype(int) + 1)
