@@ -12,7 +12,7 @@ exactly; the tasks' counts are added up.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ TOP = 2000
 SCORE_SCALE = 2_000_000
 #: Phrases in one trie; more phrases take more tries, one after the other.
 TRIE_PHRASES = 500_000
-#: Words that are handled at once.
-CHUNK_WORDS = 1_000_000
+#: Words whose counts are added up before they are sent, and words in one stored text.
+CHUNK_WORDS, TEXT_WORDS = 1_000_000, 250_000
 TABLE_BITS = 27
 
 #: Lower-cases A-Z and puts a byte that UTF-8 never has where a phrase must end.
@@ -57,44 +57,57 @@ class _Chunk:
         self.texts.append(np.fromiter(map(self.number.__getitem__, words), np.int32, len(words)))
         self.size += len(words)
 
-    def rows(self, lang: str) -> Iterator[dict]:
-        """The text as word hashes, zeros between phrases, and the count of every word."""
+    def rows(self, lang: str) -> Iterator[pa.RecordBatch]:
+        """The texts as word hashes, zeros between phrases, and the count of every word."""
         seed = xxhash.xxh32_intdigest(lang)
-        hashes = np.fromiter((0 if w == _END else xxhash.xxh64_intdigest(w, seed) for w in self.number), np.uint64,
-                             len(self.number)).view(np.int64)
-        text = np.concatenate(self.texts)
-        yield {"lang": lang, "text": hashes[text].tobytes()}
-        for word, key, n in zip(self.number, hashes.tolist(), np.bincount(text).tolist()):
-            if word != _END:
-                yield {"lang": lang, "word": word.decode(), "key": key, "n": n}
+        words = list(self.number)
+        hashes = np.fromiter((0 if w == _END else xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64,
+                             len(words)).view(np.int64)
+        ends = np.cumsum([len(t) for t in self.texts])
+        cuts = np.flatnonzero(np.diff(ends // TEXT_WORDS, prepend=0)) + 1
+        counts = np.zeros(len(words), np.int64)
+        for start, end in zip([0, *cuts], [*cuts, len(self.texts)]):
+            if start < end:
+                text = np.concatenate(self.texts[start:end])
+                counts += np.bincount(text, minlength=len(words))
+                yield _batch(1, lang=[lang], text=[hashes[text].tobytes()])
+        counts[self.number[_END]] = 0
+        for start in range(0, len(words), 50_000):
+            at = start + np.flatnonzero(counts[start:start + 50_000])
+            yield _batch(len(at), lang=[lang] * len(at), word=[words[i].decode() for i in at], key=hashes[at], n=counts[at])
+
+
+_HASHED = pa.schema([("lang", pa.string()), ("text", pa.binary()), ("word", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
+
+
+def _batch(size: int, **columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+                                       for f in _HASHED], schema=_HASHED)
 
 
 def hashed_texts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     """Two kinds of rows: (lang, text) with many texts' words as 64-bit hashes, and
     (lang, word, key, n) with the counts of the words in them. The language is part of
     a hash, so languages never mix. Null texts hold no words; null languages are ``und``."""
-    schema = "lang string, text binary, word string, key long, n long"
-    arrow = pa.schema([("lang", pa.string()), ("text", pa.binary()), ("word", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
-
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks: defaultdict[str, _Chunk] = defaultdict(_Chunk)
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
                 chunks[lang].add(text.as_py())
                 if chunks[lang].size >= CHUNK_WORDS or len(chunks) > 16:
-                    yield pa.RecordBatch.from_pylist(list(chunks[lang].rows(lang)), arrow)
-                    del chunks[lang]
+                    yield from chunks.pop(lang).rows(lang)
         for lang, chunk in chunks.items():
-            yield pa.RecordBatch.from_pylist(list(chunk.rows(lang)), arrow)
+            yield from chunk.rows(lang)
 
     return docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(hashed, schema)
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text")
+                       ).mapInArrow(hashed, "lang string, text binary, word string, key long, n long")
 
 
-def _marked(keys: DataFrame) -> np.ndarray:
-    """A bit table of fixed size with the bits of all ``key`` values set."""
+def _words_table(words: DataFrame) -> np.ndarray:
+    """A bit table with the bits of all ``key`` values set."""
     bit = F.col("key").bitwiseAND((1 << TABLE_BITS) - 1)
-    rows = (keys.groupBy(F.shiftright(bit, 15).alias("part"))
+    rows = (words.groupBy(F.shiftright(bit, 15).alias("part"))
             .agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits")).toArrow())
     table = np.zeros((1 << (TABLE_BITS - 15), 4096), np.uint8)
     for part, bits in zip(rows["part"].to_pylist(), rows["bits"].to_pylist()):
@@ -102,64 +115,98 @@ def _marked(keys: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def _likely_windows(text: np.ndarray, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1 to one more than there are tables: where windows start
-    whose parts are all marked, and the windows' keys."""
-    keys, at = text.view(np.uint64), np.flatnonzero(text)
-    own = keys[at]
-    for length in range(1, len(tables) + 2):
-        yield at, own.view(np.int64)
-        if length > len(tables):
-            return
-        bits = own & np.uint64((1 << TABLE_BITS) - 1)
-        at = at[(tables[length - 1][bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-        at = at[:-1][np.diff(at) == 1]
-        own = keys[at]
-        for i in range(1, length + 1):
-            own = own * _MIX + keys[at + i]
-            own ^= own >> np.uint64(29)
+def _is_marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = keys & np.uint64((1 << TABLE_BITS) - 1)
+    return (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _map_texts(texts: DataFrame, fn: Callable[[np.ndarray], list[np.ndarray]], names: list[str]) -> DataFrame:
-    """Rows of long columns that ``fn`` makes of each array of word hashes."""
-    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch["text"]:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in fn(np.frombuffer(text.as_buffer(), np.int64))], names)
+def _likely_windows(text: np.ndarray, table: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``: where windows start whose parts are all marked, and the windows' keys."""
+    words, at = text.view(np.uint64), np.flatnonzero(text)
+    keys = words[at]
+    yield at, keys
+    for length in range(2, longest + 1):
+        at = at[_is_marked(table, keys)]
+        at = at[:-1][np.diff(at) == 1]
+        keys = words[at]
+        for i in range(1, length):
+            keys = keys * _MIX + words[at + i]
+            keys ^= keys >> np.uint64(29)
+        yield at, keys
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for text in batch["text"]:
+            yield np.frombuffer(text.as_buffer(), np.int64)
+
+
+def _mark_windows(texts: DataFrame, table: np.ndarray, length: int, least: int) -> None:
+    """Mark the windows of ``length`` words that can have ``least`` occurrences.
+
+    Windows are counted under 5 bits more than the table has. Each part of the table
+    has its own counters, a fixed number, and goes to one task with what all texts add to it."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+    part_bits = TABLE_BITS - 8
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text in _texts(batches):
+            *_, (_, keys) = _likely_windows(text, shared.value, length)
+            counters = (keys & np.uint64((1 << TABLE_BITS) - 1)) << np.uint64(5) | keys >> np.uint64(59)
+            counters, n = np.unique(counters, return_counts=True)
+            part = (counters >> np.uint64(part_bits + 5)).astype(np.int64)
+            ends = np.searchsorted(part, np.arange(257))
+            rows = [(p, counters[a:b].astype("<u4").tobytes(), np.minimum(n[a:b], least).astype("<u4").tobytes())
+                    for p, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "counters", "n"])
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, sums = None, np.zeros(1 << (part_bits + 5), np.uint32)
+
+        def bits() -> pa.RecordBatch:
+            found = np.packbits((sums.reshape(-1, 32) >= least).any(axis=1), bitorder="little")
+            return pa.RecordBatch.from_arrays([pa.array([current]), pa.array([found.tobytes()])], ["part", "bits"])
 
-    return texts.select("text").mapInArrow(mapped, ", ".join(f"{name} long" for name in names))
+        for batch in batches:
+            for part, counters, n in zip(*(batch[c] for c in ("part", "counters", "n"))):
+                if part.as_py() != current:
+                    if current is not None:
+                        yield bits()
+                    current = part.as_py()
+                    sums[:] = 0
+                at = np.frombuffer(counters.as_buffer(), "<u4") & np.uint32(len(sums) - 1)
+                sums[at] = np.minimum(sums[at] + np.frombuffer(n.as_buffer(), "<u4"), least)
+        if current is not None:
+            yield bits()
+
+    rows = (texts.select("text").mapInArrow(counted, "part long, counters binary, n binary")
+            .repartition("part").sortWithinPartitions("part").mapInArrow(marked, "part long, bits binary").toArrow())
+    shared.destroy()
+    parts = table.reshape(256, -1)
+    for part, bits in zip(rows["part"].to_pylist(), rows["bits"].to_pylist()):
+        parts[part] |= np.frombuffer(bits, np.uint8)
 
 
 def likely_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """All phrases of 2 to ``LONGEST`` words that can have ``least`` occurrences, and few
     others, as word hashes (w0, w1, ...; 0 after the last)."""
-    context = texts.sparkSession.sparkContext
-    tables = [_marked(words.select("key"))]
-    for _ in range(2, LONGEST + 1):
-        shared = context.broadcast(tables)
-
-        def windows(text: np.ndarray, shared=shared) -> list[np.ndarray]:
-            *_, (_, keys) = _likely_windows(text, shared.value)
-            return list(np.unique(keys & 0xFFFFFFFF, return_counts=True))
-
-        counted = _map_texts(texts, windows, ["key", "n"]).groupBy("key").agg(F.sum("n").alias("n"))
-        tables.append(_marked(counted.filter(F.col("n") >= least)))
-        shared.destroy()
-    shared = context.broadcast(tables)
+    table = _words_table(words)
+    for length in range(2, LONGEST + 1):
+        _mark_windows(texts, table, length, least)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
 
-    def phrases(text: np.ndarray) -> list[np.ndarray]:
-        found = []
-        padded = np.concatenate([text, np.zeros(LONGEST, np.int64)])
-        for length, (at, keys) in enumerate(_likely_windows(text, shared.value), 1):
-            if 2 <= length <= LONGEST:
-                bits = keys & ((1 << TABLE_BITS) - 1)
-                marked = (shared.value[length - 1][bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1
-                first = np.unique(keys[marked], return_index=True)[1]
-                starts = at[marked][first]
-                found.append([padded[starts + i] if i < length else np.zeros(len(starts), np.int64) for i in range(LONGEST)])
-        return [np.concatenate(column) for column in zip(*found)]
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text in _texts(batches):
+            for length, (at, keys) in enumerate(_likely_windows(text, shared.value, LONGEST), 1):
+                if length > 1:
+                    marked = _is_marked(shared.value, keys)
+                    starts = at[marked][np.unique(keys[marked], return_index=True)[1]]
+                    found = [text[starts + i] if i < length else np.zeros(len(starts), np.int64) for i in range(LONGEST)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], _PHRASE)
 
-    return materialize(_map_texts(texts, phrases, _PHRASE).distinct(), "likely-phrases")
+    found = texts.select("text").mapInArrow(phrases, ", ".join(f"{w} long" for w in _PHRASE)).distinct()
+    return materialize(found, "likely-phrases")
 
 
 def count_phrases(texts: DataFrame, phrases: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
@@ -175,9 +222,8 @@ def count_phrases(texts: DataFrame, phrases: DataFrame, trie_phrases: int = TRIE
         def counted(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             trie = shared.value
             total = np.zeros(len(trie.phrases), np.int64)
-            for batch in batches:
-                for text in batch["text"]:
-                    total += trie.count(np.frombuffer(text.as_buffer(), np.int64))
+            for text in _texts(batches):
+                total += trie.count(text)
             found = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([*map(pa.array, trie.phrases[found].T), pa.array(total[found])], [*_PHRASE, "n"])
 
