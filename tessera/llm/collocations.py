@@ -31,6 +31,8 @@ TOP = 2000
 SCORE_SCALE = 2_000_000
 #: Phrases in one trie; more phrases take more tries, one after the other.
 TRIE_PHRASES = 500_000
+#: Parts in which the tasks' counts are added up.
+COUNT_PARTS = 16
 #: Words whose counts are added up before they are sent, and words in one stored text.
 CHUNK_WORDS, TEXT_WORDS = 1_000_000, 250_000
 TABLE_BITS = 27
@@ -148,6 +150,7 @@ def _mark_windows(texts: DataFrame, table: np.ndarray, length: int, least: int)
     has its own counters, a fixed number, and goes to one task with what all texts add to it."""
     shared = texts.sparkSession.sparkContext.broadcast(table)
     part_bits = TABLE_BITS - 8
+    small = np.min_scalar_type(2 * least)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in _texts(batches):
@@ -156,13 +159,13 @@ def _mark_windows(texts: DataFrame, table: np.ndarray, length: int, least: int)
             counters, n = np.unique(counters, return_counts=True)
             part = (counters >> np.uint64(part_bits + 5)).astype(np.int64)
             ends = np.searchsorted(part, np.arange(257))
-            rows = [(p, counters[a:b].astype("<u4").tobytes(), np.minimum(n[a:b], least).astype("<u4").tobytes())
+            rows = [(p, counters[a:b].astype("<u4").tobytes(), np.minimum(n[a:b], least).astype(small).tobytes())
                     for p, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "counters", "n"])
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, sums = None, np.zeros(1 << (part_bits + 5), np.uint32)
+        current, sums = None, np.zeros(1 << (part_bits + 5), small)
 
         def bits() -> pa.RecordBatch:
             found = np.packbits((sums.reshape(-1, 32) >= least).any(axis=1), bitorder="little")
@@ -176,7 +179,7 @@ def _mark_windows(texts: DataFrame, table: np.ndarray, length: int, least: int)
                     current = part.as_py()
                     sums[:] = 0
                 at = np.frombuffer(counters.as_buffer(), "<u4") & np.uint32(len(sums) - 1)
-                sums[at] = np.minimum(sums[at] + np.frombuffer(n.as_buffer(), "<u4"), least)
+                sums[at] = np.minimum(sums[at] + np.frombuffer(n.as_buffer(), small), least)
         if current is not None:
             yield bits()
 
@@ -211,25 +214,41 @@ def likely_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
 
 def count_phrases(texts: DataFrame, phrases: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
     """Exact number of occurrences of each phrase: (w0, w1, ..., n). Phrases are dealt to
-    tries by hash; each trie is sent to all tasks and counts over the whole text."""
+    tries by hash; each trie is sent to all tasks and counts over the whole text. A task
+    sends its counts as plain arrays, in parts that are added up side by side."""
     spark = phrases.sparkSession
     tries = -(-phrases.count() // trie_phrases)
-    counts = spark.createDataFrame([], ", ".join(f"{w} long" for w in [*_PHRASE, "n"]))
-    for part in range(tries):
-        rows = phrases.filter(F.pmod(F.xxhash64(*_PHRASE), F.lit(tries)) == part).toArrow()
-        shared = spark.sparkContext.broadcast(PhraseTrie(np.stack([rows[w].to_numpy() for w in _PHRASE], axis=1)))
-
-        def counted(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            trie = shared.value
-            total = np.zeros(len(trie.phrases), np.int64)
+    schema = ", ".join(f"{w} long" for w in [*_PHRASE, "n"])
+    counts = spark.createDataFrame([], schema)
+    for number in range(tries):
+        rows = phrases.filter(F.pmod(F.xxhash64(*_PHRASE), F.lit(tries)) == number).toArrow()
+        trie = PhraseTrie(np.stack([rows[w].to_numpy() for w in _PHRASE], axis=1))
+        ends = np.linspace(0, len(trie.phrases), COUNT_PARTS + 1).astype(int)
+        shared = spark.sparkContext.broadcast(trie)
+
+        def counted(batches: Iterator[pa.RecordBatch], shared=shared, ends=ends) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(ends[-1], np.uint32)
             for text in _texts(batches):
-                total += trie.count(text)
-            found = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, trie.phrases[found].T), pa.array(total[found])], [*_PHRASE, "n"])
-
-        summed = (texts.select("text").mapInArrow(counted, counts.schema).groupBy(*_PHRASE).agg(F.sum("n").alias("n")))
-        counts = counts.union(materialize(summed, "phrase-counts"))
+                total += shared.value.count(text).astype(np.uint32)
+            if total.any():
+                yield pa.RecordBatch.from_arrays([pa.array(range(COUNT_PARTS)), pa.array(
+                    [total[a:b].tobytes() for a, b in zip(ends, ends[1:])])], ["part", "counts"])
+
+        def summed(batches: Iterator[pa.RecordBatch], ends=ends) -> Iterator[pa.RecordBatch]:
+            totals: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for part, found in zip(batch["part"].to_pylist(), batch["counts"]):
+                    found = np.frombuffer(found.as_buffer(), np.uint32)
+                    totals[part] = totals.get(part, 0) + found.astype(np.int64)
+            for part, total in totals.items():
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(ends[part], ends[part + 1])), pa.array(total)], ["row", "n"])
+
+        sums = (texts.select("text").mapInArrow(counted, "part long, counts binary").repartition("part")
+                .mapInArrow(summed, "row long, n long").toArrow())
         shared.destroy()
+        found = trie.phrases[sums["row"].to_numpy()]
+        table = pa.table([*found.T, sums["n"].to_numpy()], names=[*_PHRASE, "n"])
+        counts = counts.union(materialize(spark.createDataFrame(table), "phrase-counts"))
     return counts
 
 
