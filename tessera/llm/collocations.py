@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,18 @@ def hashed_texts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
                        ).mapInArrow(hashed, "lang string, text binary, word string, key long, n long")
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send rows that hold many words to the workers a few at a time: each executor core needs three times a batch."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _words_table(words: DataFrame) -> np.ndarray:
     """A bit table with the bits of all ``key`` values set."""
     bit = F.col("key").bitwiseAND((1 << TABLE_BITS) - 1)
@@ -284,7 +297,9 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     texts, counted = hashed.filter(F.col("text").isNotNull()), hashed.filter(F.col("word").isNotNull())
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n")).withColumnRenamed("lang", "of_lang")
     words = materialize(counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least), "words")
-    phrases = (count_phrases(texts, likely_phrases(texts, words, least), trie_phrases).filter(F.col("n") >= least)
+    with _small_batches(docs.sparkSession):
+        counts = count_phrases(texts, likely_phrases(texts, words, least), trie_phrases)
+    phrases = (counts.filter(F.col("n") >= least)
                .select(F.array_remove(F.array(*_PHRASE), 0).alias("phrase"), "n"))
     scored = materialize(score_phrases(phrases, words.select(F.array("key").alias("phrase"), "n")), "scored-phrases")
     spelled = (scored.select("*", F.posexplode("phrase").alias("position", "key")).join(words.select("lang", "word", "key"), "key")
