@@ -38,6 +38,36 @@ def read_topic_stream(spark: SparkSession, topics: list[str], dump_dir: str | No
     return reader.parquet(dump_dir).where(F.col("topic").isin(*topics))
 
 
+def cut_by_offset(dump: DataFrame, folder: str, offsets_per_batch: int | None = None) -> int:
+    """Write a topic dump as arrival files that each hold one range of offsets of all its
+    partitions, so that :func:`read_topic_stream` with ``max_files_per_trigger=1`` takes a
+    bounded part at a time, however large the dump's own files are. Returns the number of
+    files. ``offsets_per_batch`` defaults to a quarter of the offsets, a million at most.
+
+    The files' times follow the offsets, so the stream takes them in that order (on stores
+    that cannot set times, in the order in which they were written)."""
+    spark = dump.sparkSession
+    highest = dump.agg(F.max("msg_offset")).first()[0]
+    if highest is None:
+        dump.limit(0).coalesce(1).write.parquet(folder)
+        return 0
+    step = offsets_per_batch or min(1_000_000, highest // 4 + 1)
+    cut = dump.withColumn("arrival", F.floor(F.col("msg_offset") / step))
+    cut.repartition(highest // step + 1, "arrival").write.partitionBy("arrival").parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = system.listFiles(path, True)
+    files = []
+    while found.hasNext():
+        file = found.next()
+        if file.getPath().getName().endswith(".parquet"):
+            files.append((int(file.getPath().getParent().getName().split("=")[1]), file.getModificationTime(), file.getPath()))
+    first = min((time for _, time, _ in files), default=0)
+    for arrival, _, file in files:
+        system.setTimes(file, first + arrival, -1)
+    return len(files)
+
+
 def decode_messages(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Drop redelivered copies (same topic, partition and offset) and decode
     key and value bytes as UTF-8 text.

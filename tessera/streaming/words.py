@@ -34,6 +34,11 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def start_query(writer, folders: StreamFolders, trigger: str | None) -> StreamingQuery:
+    """Start a job whose progress and state are kept in its checkpoint folder."""
+    return _trigger(writer.option("checkpointLocation", folders.checkpoint), trigger).start()
+
+
 def word_stream(records: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """One row per word occurrence of each distinct message: partition,
     offset, position of the word and the word (split at single spaces)."""
