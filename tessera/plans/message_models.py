@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions.hashing import word_buckets
 from tessera.functions.text import char_bigrams, split_words
 from tessera.functions.util import seeded_unit_draw
+from tessera.models import save_model
 from tessera.operators.clustering import assignments, fit_kmeans
 from tessera.plans.messages import distinct_messages
-from tessera.session import save_model
 
 
 def spam_pipeline(num_features: int = 1000, max_iter: int = 10, reg_param: float = 0.01) -> Pipeline:

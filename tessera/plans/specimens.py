@@ -14,10 +14,11 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.util import seeded_unit_draw
+from tessera.models import save_model
 from tessera.operators import evaluation as E
 from tessera.operators.clustering import assignments, centre_table, fit_kmeans
 from tessera.operators.features import category_slots
-from tessera.session import save_model, scratch_path
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]

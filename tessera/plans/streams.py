@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.models import current_model
 from tessera.plans.message_models import fit_text_classifier, score_texts
 from tessera.session import pin_utc, scratch_path
-from tessera.sources.topics import read_topic_stream
+from tessera.sources.tables import read_table
+from tessera.sources.topics import cut_by_offset, read_topic_stream
 from tessera.streaming import words as W
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tessera.streaming.sessions import ROCKSDB, read_device_sessions, start_device_sessions
 
 
 def _records(spark: SparkSession, data_dir: str, topics: list[str],
@@ -95,12 +96,24 @@ def stream_key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.read_key_activity(spark, folders)
 
 
+def stream_device_sessions(spark: SparkSession, data_dir: str, silence: str = "7 days",
+                           offsets_per_batch: int | None = None) -> DataFrame:
+    """Sessions of every device, closed by a silence, with their longest run of growing
+    messages. The dump is cut by offset first and taken in several batches."""
+    pin_utc(spark)
+    folders, arrivals = _folders(spark, "device-sessions"), scratch_path(spark, "arrivals")
+    cut_by_offset(read_table(spark, data_dir, "feed_messages"), arrivals, offsets_per_batch)
+    _run(spark, lambda: start_device_sessions(read_topic_stream(spark, ["words-in"], arrivals, max_files_per_trigger=1),
+                                              folders, silence, trigger="available_now"))
+    return read_device_sessions(spark, folders)
+
+
 def stream_spam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spam probability of every message of the stream, by a classifier that learned
     from all labelled messages, was saved with its text preparation and loaded again."""
     folders, model_dir = _folders(spark, "spam-scores"), scratch_path(spark, "spam-classifier")
     fit_text_classifier(spark, data_dir, train_fraction=1.0, model_dir=model_dir)
-    model = PipelineModel.load(model_dir)
+    model = PipelineModel.load(current_model(spark, model_dir))
     _run(spark, lambda: W.start_scored_values(_records(spark, data_dir, ["words-in"]), folders,
                                               lambda messages: score_texts(model, messages, "value"), trigger="available_now"))
     return W.read_scored_values(spark, folders).select(

@@ -13,9 +13,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.util import seeded_unit_draw
+from tessera.models import save_model
 from tessera.operators.clustering import assignments, fit_kmeans, nearest_centre
 from tessera.operators.sequence import with_position
-from tessera.session import materialize, pin_utc, save_model, scratch_path
+from tessera.session import materialize, pin_utc, scratch_path
 from tessera.sources.tables import read_table
 
 TRIPS_SCHEMA = "dt timestamp, lat double, lon double, base string"

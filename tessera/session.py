@@ -79,15 +79,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def save_model(spark: SparkSession, model, name: str, model_dir: str | None = None) -> str:
-    """Save a fitted model under ``model_dir``, or in a fresh scratch folder, and
-    return the path. A folder that the caller names is never replaced: saving
-    fails if it exists."""
-    path = model_dir or scratch_path(spark, name)
-    (model.write() if model_dir else model.write().overwrite()).save(path)
-    return path
-
-
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read
     it back. This fixes non-deterministic columns (partition ids, generated ids)

@@ -12,6 +12,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from test_hashing import murmur3_x86_32
+from tessera.models import current_model
 from tessera.plans import benchmarks, libsvm_points, message_models, messages, ratings, retail, specimens, streams, trips
 
 
@@ -98,11 +99,11 @@ def test_segments_are_nearest_their_means(spark, sf001):
 def test_reloaded_models_score_alike(spark, sf0001, scratch):
     report = specimens.species_tree_report(spark, sf0001, f"{scratch}/trees").first()
     _, _, held_out = specimens.fit_species_trees(spark, sf0001)
-    again = PipelineModel.load(f"{scratch}/trees/classifier").transform(held_out)
+    again = PipelineModel.load(current_model(spark, f"{scratch}/trees/classifier")).transform(held_out)
     assert again.where("label != prediction").count() / again.count() == report["classifier_test_error"]
-    assert PipelineModel.load(f"{scratch}/trees/regressor").transform(held_out).count() == report["test_rows"]
+    assert PipelineModel.load(current_model(spark, f"{scratch}/trees/regressor")).transform(held_out).count() == report["test_rows"]
     best = specimens.species_binary_logistic(spark, sf0001, model_dir=f"{scratch}/binary").first()["best_threshold"]
-    assert LogisticRegressionModel.load(f"{scratch}/binary").getThreshold() == best
+    assert LogisticRegressionModel.load(current_model(spark, f"{scratch}/binary")).getThreshold() == best
 
 
 def test_stream_scores_cover_every_message(spark, sf0001):
@@ -150,4 +151,4 @@ def test_selected_classifier_is_saved(spark, sf0001, scratch):
     assert [(r["num_features"], r["regularisation"]) for r in rows] == [(1000, 0.01), (1000, 0.3), (2000, 0.01), (2000, 0.3)]
     best = [r for r in rows if r["best"]]
     assert len(best) == 1 and best[0]["area_under_roc"] == max(r["area_under_roc"] for r in rows) > 0.8
-    assert PipelineModel.load(f"{scratch}/best").stages[1].getNumFeatures() == best[0]["num_features"]
+    assert PipelineModel.load(current_model(spark, f"{scratch}/best")).stages[1].getNumFeatures() == best[0]["num_features"]

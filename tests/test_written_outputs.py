@@ -7,6 +7,7 @@ import os
 
 from pyspark.ml.clustering import KMeansModel
 
+from tessera.models import current_model
 from tessera.plans import people, retail, shareholdings, trips
 
 
@@ -41,7 +42,7 @@ def test_rule_report_is_one_text_file(spark, sf0001, tmp_path):
 def test_trip_clustering_writes_model_json_and_reports(spark, sf0001, tmp_path):
     base = str(tmp_path / "clusters")
     scored = trips.trip_cluster_scoring(spark, sf0001, base)
-    assert len(KMeansModel.load(f"{base}/model").clusterCenters()) == 20
+    assert len(KMeansModel.load(current_model(spark, f"{base}/model")).clusterCenters()) == 20
     exported = trips.read_json_lines(spark, f"{base}/held_out_json", trips.TRIPS_SCHEMA + ", cid int")
     assert exported.exceptAll(scored).count() == 0 and exported.count() == scored.count()
     for name in ["calendar", "hour_cluster", "cluster", "hour"]:
