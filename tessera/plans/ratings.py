@@ -9,6 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.util import seeded_unit_draw
+from tessera.operators.fold_in import affinity, fold_in_users
 from tessera.session import materialize
 from tessera.sources.lines import Parsed
 from tessera.sources.tables import read_table
@@ -92,6 +93,39 @@ def rating_recommendations(spark: SparkSession, data_dir: str, n: int = 10, rank
             .select("user_id", "position", "item_id", F.col("rating").cast("double").alias("predicted_rating")))
 
 
+def new_user_predictions(spark: SparkSession, data_dir: str, seed: int = 17, new_share: float = 0.1,
+                         hidden_share: float = 0.5, rank: int = 10, max_iter: int = 10, reg_param: float = 0.1,
+                         ridge: float = 1.0, num_blocks: int = 10) -> DataFrame:
+    """Predicted ratings of users who joined after the model was fitted, for trying it out.
+
+    A share of the users counts as new, and a share of their user-item pairs is hidden. The
+    model learns how the other users' ratings deviate from each item's mean. A new user's
+    factors come from their ratings that aren't hidden; without any, the item's mean is
+    predicted. Items that no other user rated have the mean of all their ratings."""
+    rated = valid_ratings(spark, data_dir)
+    is_new = seeded_unit_draw(seed, "user_id") < new_share
+    hidden = seeded_unit_draw(seed + 1, "user_id", "item_id") < hidden_share
+    known, new = rated.where(~is_new), rated.where(is_new).withColumn("hidden", hidden)
+    sums = known.groupBy("item_id").agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n"))
+    item_means = materialize(sums.select("item_id", (F.col("total") / F.col("n")).alias("item_mean")), "item-means")
+    overall = known.agg(F.avg("rating")).first()[0]
+    if overall is None:
+        raise ValueError("there are no ratings to learn from")
+    deviation = (F.col("rating") - F.coalesce("item_mean", F.lit(overall))).alias("rating")
+    model = fit_als(known.join(item_means, "item_id").select("user_id", "item_id", deviation), rank, max_iter, reg_param,
+                    num_blocks=num_blocks)
+    factors = materialize(model.itemFactors, "item-factors")
+    shown = (new.where(~F.col("hidden")).join(item_means, "item_id", "left")
+             .select("user_id", "item_id", deviation.alias("deviation")))
+    users = fold_in_users(shown, factors, rank, ridge)
+    added = F.coalesce(affinity("factors", "features"), F.col("factors")[0], F.lit(0.0))
+    mean = F.coalesce("item_mean", F.lit(overall))
+    return (new.where("hidden").join(item_means, "item_id", "left").join(users, "user_id", "left")
+            .join(factors.withColumnRenamed("id", "item_id"), "item_id", "left")
+            .select("user_id", "item_id", "rating", mean.alias("item_mean"),
+                    F.least(F.greatest(mean + added, F.lit(0.5)), F.lit(5.0)).alias("prediction")))
+
+
 VALID_RATINGS_SQL = """
 SELECT user_id, item_id, rating FROM ratings
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
