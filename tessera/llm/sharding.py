@@ -2,11 +2,12 @@
 
 Records are ordered by a hash of their text. Splitters are quantiles of a sample
 in which a record's chance grows with its size, so the ranges between them hold
-like numbers of bytes. Ranges that turn out overfull, such as one text with very
-many copies, are subdivided by record id. There are many more ranges than shards;
-whole ranges go, largest first, to the emptiest shard.
+like numbers of bytes. A text whose copies fill a range has one of its own. Ranges that
+turn out overfull are subdivided: by text, or by record id where one text overfills a range
+alone. There are many more ranges than shards; whole ranges go, largest first, to the
+emptiest shard.
 
-Copies of a text share a shard unless they overfill a range.
+Copies of a text share a shard unless they alone overfill a range.
 """
 
 from __future__ import annotations
@@ -34,21 +35,32 @@ def shard_by_size(rows: DataFrame, key: str, size: str, tie: str, n_shards: int)
     an empty result; columns called shard or slot are replaced."""
     rows = materialize(rows.drop("shard", "slot"), "shard-sizes")
     n_ranges = n_shards * RANGES_PER_SHARD
-    # The smallest of exponential draws with the sizes as rates: a size-weighted sample.
+    fair = max(1.0, (rows.agg(F.sum(size)).first()[0] or 0) / n_ranges)
+    # The smallest of exponential draws with the sizes as rates: a size-weighted sample. Draws that
+    # can't be among them are left out first, so what the tasks send doesn't grow with the table.
+    wanted = n_ranges * SAMPLED_PER_RANGE
     draw = (F.pmod(F.xxhash64(F.lit("splitter"), key, tie), F.lit(1 << 52)) + 1) / F.lit(float(1 << 52))
     sample = (rows.select(F.col(key).alias("key"), (-F.log(draw) / F.col(size)).alias("turn"))
-              .orderBy("turn", "key").limit(n_ranges * SAMPLED_PER_RANGE).toPandas()["key"].to_numpy(np.int64))
+              .filter(F.col("turn") < 2 * SAMPLED_PER_RANGE / fair)
+              .orderBy("turn", "key").limit(wanted).toPandas()["key"].to_numpy(np.int64))
     sample.sort()
     splitters = np.unique(sample[np.arange(1, n_ranges) * len(sample) // n_ranges]) if len(sample) else sample
+    # Texts that fill a range by themselves, fewer than there are ranges, each get one of their own.
+    hot = np.sort(rows.groupBy(F.col(key).alias("key")).agg(F.sum(size).alias("size")).filter(F.col("size") > fair)
+                  .toPandas()["key"].to_numpy(np.int64))
 
     @F.pandas_udf("int")
     def range_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(splitters, keys.to_numpy(np.int64), side="right").astype(np.int32))
+        values = keys.to_numpy(np.int64)
+        ranges = np.searchsorted(splitters, values, side="right")
+        if len(hot):
+            at = np.minimum(np.searchsorted(hot, values), len(hot) - 1)
+            ranges = np.where(hot[at] == values, len(splitters) + 1 + at, ranges)
+        return pd.Series(ranges.astype(np.int32))
 
     ranged = rows.withColumn("_range", range_of(key))
     filled = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
-    fair = max(1.0, sum(filled.values()) / n_ranges)
-    parts = np.ones(len(splitters) + 1, np.int64)
+    parts = np.ones(len(splitters) + 1 + len(hot), np.int64)
     for r, total in filled.items():
         parts[r] = 1 if total <= OVERFULL * fair else int(np.ceil(total / fair))
     first_piece = np.concatenate([[0], np.cumsum(parts)])
@@ -58,7 +70,9 @@ def shard_by_size(rows: DataFrame, key: str, size: str, tie: str, n_shards: int)
         r = ranges.to_numpy(np.int64)
         return pd.Series((first_piece[r] + ties.to_numpy(np.int64) % parts[r]).astype(np.int32))
 
-    spread = F.pmod(F.xxhash64(F.lit("part"), tie), F.lit(1 << 31))
+    # A text is only parted from its copies where it overfills a range alone.
+    divider = F.when(F.col("_range") > len(splitters), F.xxhash64(F.lit("part"), tie)).otherwise(F.xxhash64(F.lit("part"), key))
+    spread = F.pmod(divider, F.lit(1 << 31))
     pieces = ranged.withColumn("_piece", piece_of("_range", spread)).drop("_range")
     totals = pieces.groupBy("_piece").agg(F.sum(size).alias("size"), F.count(F.lit(1)).alias("n")).toPandas()
     load, shard_of = [(0, s) for s in range(n_shards)], np.zeros(int(first_piece[-1]), np.int32)

@@ -73,6 +73,16 @@ def test_held_out_labels_are_predicted(spark, sf001):
     assert np.mean([r["predicted"] == r["toxic"] for r in held]) > 0.8
 
 
+def test_copies_are_parted_only_where_one_text_overfills_a_range(spark, scratch):
+    texts = [words(20, i) for i in range(3000)] * 2 + [words(20, 5000)] * 4000
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = sharding.shard_documents(spark, saved(frame, scratch)).toPandas()
+    shards = rows.groupby("text_crc32")["shard"].nunique()
+    assert (shards > 1).sum() == 1 and shards.max() > 4
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 16 and sizes.max() < 1.05 * sizes.min()
+
+
 def test_shards_are_even_and_copies_stay_together(spark, docs, scratch):
     rows = sharding.shard_documents(spark, saved(docs.filter("doc_id < 83"), scratch), 4).toPandas()
     assert len(rows) == 83

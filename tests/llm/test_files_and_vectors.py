@@ -137,6 +137,22 @@ def test_search_finds_the_highest_products(spark):
         assert [(-r["score"], r["id"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == best
 
 
+def test_large_components_keep_their_exact_products(spark):
+    rows = [(0, [2.0 ** 21, 1.0]), (1, [2.0 ** 21, 0.0]), (2, [2.0 ** 22, 0.0]), (3, [-2.0 ** 40, 2.0 ** 40])]
+    scaled = search.scaled_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 256)
+    found = search.top_k(scaled, scaled.filter("id = 0"), 2).collect()
+    assert [(r["id"], r["score"]) for r in found] == [(2, 2 ** 59), (1, 2 ** 58)]
+    with pytest.raises(Exception, match="too large"):
+        search.top_k(scaled, scaled.filter("id = 3"), 4).collect()
+
+
+def test_only_the_querys_own_row_is_left_out(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (0, [3.0]), (1, [1.0]), (2, [0.0])]
+    scaled = search.scaled_vectors(spark.createDataFrame(rows, "id long, v array<double>").repartition(3), "id", "v", 1)
+    found = search.top_k(scaled, scaled.filter("id = 0"), 3).orderBy("rank").collect()
+    assert [(r["id"], r["score"]) for r in found] == [(0, 3), (0, 1), (1, 1)]
+
+
 def test_pipeline_keeps_the_document_columns_until_it_packs(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns = docs.columns
