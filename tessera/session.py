@@ -79,14 +79,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint folder and read
-    it back. This fixes non-deterministic columns (partition ids, generated ids)
+def materialize(df: DataFrame, name: str = "stage", **options: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder, with the given
+    writer options, and read it back. This fixes non-deterministic columns (partition ids, generated ids)
     and cuts lineage, so that later uses and task retries see the same rows."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
     _STAGED.append(path)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.parquet(path)
 
 
