@@ -293,7 +293,7 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """The ``top`` phrases of each language by score: (lang, rank, phrase, a, l, r, n, score).
     ``a`` is the phrase's count, ``l`` and ``r`` those of its two parts, ``n`` all words of
     the language. An empty table, or one without a frequent phrase, gives no rows."""
-    hashed = materialize(hashed_texts(docs, text_col, lang_col), "hashed-texts")
+    hashed = materialize(hashed_texts(docs, text_col, lang_col), "hashed-texts", compression="zstd")
     texts, counted = hashed.filter(F.col("text").isNotNull()), hashed.filter(F.col("word").isNotNull())
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n")).withColumnRenamed("lang", "of_lang")
     words = materialize(counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least), "words")

@@ -64,7 +64,11 @@ def _scores(vector: np.ndarray, postings: list[tuple[np.ndarray, np.ndarray]], n
     vector = vector.astype(exact)
     for term in np.flatnonzero(vector[:len(postings)]):
         rows_with, values = postings[term]
-        scores[rows_with] += vector[term] * values.astype(exact, copy=False)
+        products = vector[term] * values.astype(exact, copy=False)
+        if len(rows_with) == n:
+            scores += products
+        else:
+            scores[rows_with] += products
     return scores
 
 
