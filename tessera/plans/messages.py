@@ -7,13 +7,13 @@ row."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tessera.functions.hashing import hashed_counts, word_buckets
+from tessera.functions.hashing import hashed_counts
 from tessera.functions.text import char_bigrams, line_words, split_lines, tokenize_lower
 from tessera.operators.sequence import slice_contents, with_slices
+from tessera.operators.word_vectors import mean_vectors, word_vectors
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -125,24 +125,12 @@ def message_bigram_features(spark: SparkSession, data_dir: str, num_features: in
     return hashed_counts(message_char_bigrams(spark, data_dir), "bigrams", num_features, ["message_id"])
 
 
-def fit_message_word2vec(spark: SparkSession, data_dir: str, vector_size: int = 3, min_count: int = 0,
-                         seed: int = 42, num_partitions: int = 4):
-    """Word vectors learned from message tokens, trained across ``num_partitions``
-    (each learns on its share, the vectors are averaged; another number gives
-    other vectors). The vocabulary holds hash buckets of tokens, so its size is
-    bounded. Returns the model and the messages with their tokens' buckets."""
-    toks = message_tokens(spark, data_dir).withColumn("tokens", word_buckets("tokens"))
-    model = Word2Vec(vectorSize=vector_size, minCount=min_count, inputCol="tokens", outputCol="_v", seed=seed,
-                     numPartitions=num_partitions).fit(toks)
-    return model, toks
-
-
-def message_word2vec(spark: SparkSession, data_dir: str, vector_size: int = 3, min_count: int = 0,
-                     seed: int = 42) -> DataFrame:
-    """Each message as the mean of its tokens' word vectors (zeros for a
-    message without tokens)."""
-    model, toks = fit_message_word2vec(spark, data_dir, vector_size, min_count, seed)
-    return model.transform(toks).select("message_id", vector_to_array("_v").alias("vector"))
+def message_word2vec(spark: SparkSession, data_dir: str, vector_size: int = 3, distance: int = 5) -> DataFrame:
+    """Each message as the mean of its tokens' word vectors, learned from which tokens stand
+    within ``distance`` of each other in all messages (zeros for a message without tokens)."""
+    tokens = message_tokens(spark, data_dir)
+    vectors = word_vectors(tokens, "tokens", vector_size, distance)
+    return mean_vectors(tokens, "message_id", "tokens", vectors, vector_size)
 
 
 def message_id_slices(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

@@ -60,7 +60,8 @@ def people_day_gap(spark: SparkSession, data_dir: str, name_a: str | None = None
     first record by ``line_id``). No row when either name is unknown."""
     p = people(spark, data_dir)
     if name_a is None or name_b is None:
-        name_a, name_b = _first_two_names(p)
+        first, last = _first_two_names(p)
+        name_a, name_b = first if name_a is None else name_a, last if name_b is None else name_b
     picked = p.where(F.col("full_name").isin(name_a, name_b)).groupBy("full_name").agg(
         F.min_by("dob", "line_id").alias("dob"))
     both = picked.agg(

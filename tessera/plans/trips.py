@@ -250,26 +250,31 @@ def trip_model_save_reload(spark: SparkSession, data_dir: str, model_dir: str |
 def trip_demand_forecast(spark: SparkSession, data_dir: str, weeks: int = 12) -> DataFrame:
     """Pickups of every base in every hour of the table's last seven days, with the
     number expected from earlier trips: the base's mean for that hour of the week over
-    the ``weeks`` before (or as many as the table covers). Base codes are compared
-    trimmed and in upper case; trips without a base are left out."""
+    the ``weeks`` before (or as many as the table covers). An hour of the week that no
+    earlier trip's time covers gets the base's mean over all hours. Base codes are
+    compared trimmed and in upper case; trips without a base are left out."""
     t = trips(spark, data_dir)
     first, last = t.agg(F.unix_timestamp(F.min("dt")), F.unix_timestamp(F.max("dt"))).first()
     start = (last or 0) // 86400 * 86400 - 6 * 86400
-    covered = min(weeks, max(1, -(-(start - (first or 0)) // (7 * 86400))))
+    # Hours before the last seven days that the table covers.
+    history = min(168 * weeks, max(0, (start - (first or 0)) // 3600 + 1))
     # Hours from the start of the last seven days: negative ones lie before it.
     hour = F.floor((F.unix_timestamp("dt") - start) / 3600)
     counts = (t.where(F.col("base").isNotNull()).select(F.upper(F.trim("base")).alias("base"), hour.alias("hour"))
               .groupBy("base", F.pmod("hour", F.lit(168)).cast("int").alias("slot"))
               .agg(F.count_if(F.col("hour") >= 0).alias("trips"),
-                   F.count_if(F.col("hour").between(-168 * covered, -1)).alias("before")))
+                   F.count_if(F.col("hour").between(-history, -1)).alias("before")))
     # At most 168 entries for each base; hours without any trip are filled in.
     by_base = counts.groupBy("base").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", F.struct("trips", "before")))).alias("slots"))
     hours = by_base.select("base", "slots", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("slot"))
     found = F.col("slots")[F.col("slot")]
+    covered = F.floor((F.col("slot") + history) / 168)
+    all_before = F.aggregate(F.map_values("slots"), F.lit(0).cast("long"), lambda n, slot: n + slot["before"])
+    expected = F.when(covered > 0, F.coalesce(found["before"], F.lit(0)) / covered).otherwise(all_before / max(1, history))
     return hours.select("base", F.timestamp_seconds(F.lit(start) + F.col("slot") * 3600).alias("hour_start"),
                         F.coalesce(found["trips"], F.lit(0)).cast("long").alias("trips"),
-                        (F.coalesce(found["before"], F.lit(0)) / F.lit(float(covered))).alias("forecast"))
+                        expected.cast("double").alias("forecast"))
 
 
 def base_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
