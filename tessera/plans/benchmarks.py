@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.util import seeded_unit_draw
 from tessera.functions.vectors import sparse_vector
+from tessera.operators.coreset import clustering_cost, coreset
 from tessera.plans.libsvm_points import points, to_sparse_vectors
 
 
@@ -29,17 +30,20 @@ def generated_sparse_vectors(keys: DataFrame, key_col: str, dim: int = 10, fill_
 
 
 def kmeans_vector_benchmark(spark: SparkSession, data_dir: str, partitions: int = 100, k: int = 5,
-                            max_iter: int = 1000, seed: int = 7) -> DataFrame:
-    """Take the vectors of ``libsvm_lines``, cache them over ``partitions`` slices and time k-means from random initial centres. One row: vectors,
-    partitions, k, iterations run, training cost, fit seconds and the
-    number of non-zero coordinates of each centre."""
+                            max_iter: int = 1000, seed: int = 7, sample_size: int = 5000) -> DataFrame:
+    """Take the vectors of ``libsvm_lines``, cache them over ``partitions`` slices and time
+    k-means from random initial centres. The iterations run over a weighted sample of about
+    ``sample_size`` vectors, so the table itself is read a fixed number of times. One row:
+    vectors, partitions, k, iterations run, cost over all vectors, seconds for sample and
+    fit, and the number of non-zero coordinates of each centre."""
     vectors = to_sparse_vectors(points(spark, data_dir)).select("features").repartition(partitions).cache()
     n = vectors.count()
     start = time.perf_counter()
-    model = KMeans(k=k, initMode="random", maxIter=max_iter, seed=seed).fit(vectors)
+    model = KMeans(k=k, initMode="random", maxIter=max_iter, seed=seed, weightCol="weight").fit(coreset(vectors, sample_size, seed=seed))
     seconds = time.perf_counter() - start
+    cost = clustering_cost(model, vectors)
     vectors.unpersist()
     nonzeros = [int(c.nonzero()[0].size) for c in model.clusterCenters()]
-    row = (n, partitions, k, int(model.summary.numIter), float(model.summary.trainingCost), seconds, nonzeros)
+    row = (n, partitions, k, int(model.summary.numIter), float(cost), seconds, nonzeros)
     return spark.createDataFrame([row], "vectors long, partitions int, k int, iterations int, training_cost double, "
                                         "fit_seconds double, centre_nonzeros array<int>")
