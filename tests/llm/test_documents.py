@@ -103,6 +103,31 @@ def test_mix_meets_its_targets(spark, docs, scratch):
     assert mixing.repeat_to_targets(docs.limit(0)).columns == docs.columns
 
 
+def test_rows_without_or_with_repeated_ids_meet_the_target(spark, scratch):
+    texts = [words(20 + i % 30, i) for i in range(2000)]
+    rows = [(None if i % 2 else i % 50, t, "a" if i % 4 < 2 else "b") for i, t in enumerate(texts)] + [(None, texts[0], "b")] * 2500
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    result = mixing.mix_documents(spark, saved(frame, scratch)).toPandas()
+    assert len(result) == len(rows) and (result["taken"] <= 3 * result["size"]).all()
+    totals = result.groupby("source_size").agg({"taken": "sum", "target": "first"})
+    assert (abs(totals["taken"] - totals["target"]) <= 50).all()
+    mixed = mixing.repeat_to_targets(frame).groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).toPandas()
+    assert sorted(abs(mixed["n"].sort_values().to_numpy() - totals["target"].sort_values().to_numpy()) <= 50) == [True, True]
+
+
+def test_source_that_stops_at_three_copies_is_not_ranked(spark):
+    rows = [(i, i, "small", 10) for i in range(100)] + [(i, i, "large", 10) for i in range(100, 2000)]
+    mixed, choice = mixing.mix_to_targets(spark.createDataFrame(rows, "id long, content long, source string, size long"), weights=(1, 2))
+    ends = {r["source"]: r["last"] for r in choice.collect()}
+    assert ends["small"] is None and ends["large"] is not None
+    assert {r["copies"] for r in mixed.filter("source = 'small'").collect()} == {3}
+
+
+def test_mixing_sends_small_tables_to_the_texts(spark, docs):
+    plan = mixing.repeat_to_targets(docs.filter("doc_id < 80"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 10), (None, 0)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
