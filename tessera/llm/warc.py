@@ -14,6 +14,7 @@ import hashlib
 import json
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -28,8 +29,12 @@ from tessera.sources.tables import read_table
 LEAST_SHARED_BYTES = 100
 #: Uncompressed bytes after which an archive is closed.
 ARCHIVE_BYTES = 16_000_000
-#: Index lines that one range holds, about.
-RANGE_LINES = 20_000
+#: Index lines that one range holds, about; larger indexes than ``MAX_RANGES`` such ranges get longer ones.
+RANGE_LINES, MAX_RANGES = 20_000, 4096
+#: Index lines sampled for each range to choose the splitters.
+SAMPLED_LINES = 20
+#: Merged index lines sent on at once.
+LINES_OUT = 5000
 #: Time of captures whose table has none.
 CRAWL_TIME = "2026-01-01T00:00:00Z"
 ENTRY = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "archive", "record_offset", "record_bytes"]
@@ -158,6 +163,20 @@ def write_archives(pages: DataFrame, folder: str, time: str = CRAWL_TIME) -> Dat
     return materialize(rows.mapInArrow(write, "name string, lengths array<long>"), "archive-list")
 
 
+def index_splitters(runs: DataFrame, range_lines: int = RANGE_LINES, max_ranges: int = MAX_RANGES) -> list[str]:
+    """Lines that cut the index of all ``runs`` (lines) into ranges of about equal
+    length. They come from a sample by hash, about ``SAMPLED_LINES`` for each range,
+    whatever the number of runs, tasks or lines."""
+    total = runs.agg(F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
+    ranges = min(max_ranges, max(1, total // range_lines))
+    if ranges == 1:
+        return []
+    steps = 1 << 40
+    drawn = F.pmod(F.xxhash64("line"), F.lit(steps)) < steps * SAMPLED_LINES * ranges // total
+    sample = sorted(r[0] for r in runs.select(F.explode("lines").alias("line")).filter(drawn).collect())
+    return [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
+
+
 def merged_index(archives: DataFrame, folder: str) -> DataFrame:
     """Read the archives back and merge their index runs: ``ENTRY`` columns with
     url_key, captured_at, and the place in the global order (index_part, index_row)."""
@@ -171,30 +190,28 @@ def merged_index(archives: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([lines], pa.list_(pa.string()))], ["run", "lines"])
 
     found = materialize(archives.repartition(spread, "name").mapInArrow(runs, "run string, lines array<string>"), "index-runs")
-    total = found.agg(F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
-    ranges = max(1, total // RANGE_LINES)
-    sample = [r[0] for r in found.select(F.explode("lines").alias("line")).orderBy(F.xxhash64("line")).limit(20 * ranges).collect()]
-    sample.sort()
-    splitters = [sample[i * len(sample) // ranges] for i in range(1, ranges)]
+    splitters = index_splitters(found)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held = None, []
         for batch in batches:
             for at, lines in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if at != part and held:
-                    yield ordered(part, held)
+                    yield from ordered(part, held)
                     held = []
                 part = at
                 held.append(lines.as_py())
         if held:
-            yield ordered(part, held)
-
-    def ordered(part: int, parts: list[list[str]]) -> pa.RecordBatch:
-        rows = []
-        for i, line in enumerate(merge_runs(parts)):
-            key, time, entry = line.split(" ", 2)
-            rows.append(json.loads(entry) | {"url_key": key, "captured_at": time, "index_part": part, "index_row": i})
-        return pa.RecordBatch.from_pylist(rows, schema)
+            yield from ordered(part, held)
+
+    def ordered(part: int, parts: list[list[str]]) -> Iterator[pa.RecordBatch]:
+        merged = enumerate(merge_runs(parts))
+        while some := list(islice(merged, LINES_OUT)):
+            rows = []
+            for i, line in some:
+                key, time, entry = line.split(" ", 2)
+                rows.append(json.loads(entry) | {"url_key": key, "captured_at": time, "index_part": part, "index_row": i})
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     text, number = pa.string(), pa.int64()
     kinds = [number, number, text, text, number, text, number, number, text, text, pa.int32(), number]

@@ -3,12 +3,14 @@ force. All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import random
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -160,3 +162,16 @@ def test_pipeline_keeps_the_document_columns_until_it_packs(spark, sf0001):
         assert docs.columns == columns
         docs = stage(spark, docs, sf0001)
     assert docs.count() > 0 and "sequence_id" in docs.columns
+
+
+def test_index_sample_does_not_grow_with_runs_or_lines(spark):
+    runs = lambda n_runs, length: spark.range(n_runs).select(
+        F.transform(F.sequence(F.lit(1), F.lit(length)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)).alias("lines"))
+    for n_runs, length in ((10, 4000), (200, 200), (200, 2000)):
+        table = runs(n_runs, length)
+        splitters = warc.index_splitters(table, range_lines=1000, max_ranges=20)
+        assert len(splitters) == 19 and splitters == sorted(splitters)
+        lines = sorted(r[0] for r in table.select(F.explode("lines")).collect())
+        cuts = [0, *(bisect.bisect_left(lines, s) for s in splitters), len(lines)]
+        assert max(b - a for a, b in zip(cuts, cuts[1:])) < 3 * len(lines) / 20
+    assert warc.index_splitters(runs(1, 5)) == warc.index_splitters(runs(1, 5).limit(0)) == []
