@@ -25,7 +25,7 @@ from tessera.sources.tables import read_table
 WORD = re.compile(r"[^\W\d_]+")
 NGRAM_LENGTHS = (3, 4)
 BUCKETS = 1 << 17
-DIMENSIONS = 4
+DIMENSIONS = 16
 PASSAGE_WORDS = 2
 #: The model learns from at most so many toxic and so many clean labelled texts.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3000
@@ -53,26 +53,30 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-class _Means:
-    """A table whose rows are means of another table's rows, with its gradient."""
+class _Subwords:
+    """The n-grams of every word of a vocabulary; a word's vector is the mean of theirs."""
 
-    def __init__(self, members: list[list[int]], n_columns: int):
-        sizes = np.array([len(m) for m in members])
-        self.columns = np.fromiter((c for m in members for c in m), np.int32, int(sizes.sum()))
-        self.starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        self.scale = (1.0 / sizes).astype(np.float32)[:, None]
-        order = np.argsort(self.columns, kind="stable")
-        self.back_rows = np.repeat(np.arange(len(members), dtype=np.int32), sizes)[order]
-        self.used, self.back_starts = np.unique(self.columns[order], return_index=True)
-        self.n_columns = n_columns
+    def __init__(self, words: list[str]):
+        parts = [sorted(subwords(w)) for w in words]
+        self.sizes = np.array([len(p) for p in parts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.buckets = np.fromiter((b for p in parts for b in p), np.int32, int(self.sizes.sum()))
 
-    def forward(self, table: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(table[self.columns], self.starts, axis=0) * self.scale
+    def means(self, values: np.ndarray) -> np.ndarray:
+        """Mean of each word's ``values``, one number for each bucket."""
+        return np.add.reduceat(values[self.buckets], self.starts) / self.sizes
 
-    def backward(self, gradient: np.ndarray) -> np.ndarray:
-        out = np.zeros((self.n_columns, gradient.shape[1]), np.float32)
-        out[self.used] = np.add.reduceat((gradient * self.scale)[self.back_rows], self.back_starts, axis=0)
-        return out
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Buckets of some words, the row of ``words`` each belongs to, and its share in the mean."""
+        sizes = self.sizes[words]
+        rows = np.repeat(np.arange(len(words)), sizes)
+        within = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return self.buckets[self.starts[words][rows] + within], rows, (1 / sizes)[rows]
+
+
+def _passages(words: np.ndarray) -> np.ndarray:
+    """All runs of ``PASSAGE_WORDS`` words, overlapping; a shorter text is repeated to fill one."""
+    return np.lib.stride_tricks.sliding_window_view(np.resize(words, max(len(words), PASSAGE_WORDS)), PASSAGE_WORDS)
 
 
 class _WordScores(dict):
@@ -107,9 +111,7 @@ class ToxicityModel:
         if not words:
             return 0.0
         scores = np.fromiter(map(self._words.__getitem__, words), np.float64, len(words))
-        starts = np.arange(0, len(scores), PASSAGE_WORDS)
-        sizes = np.minimum(PASSAGE_WORDS, len(scores) - starts)
-        logit = (np.add.reduceat(scores, starts) / sizes).max() + self.bias
+        logit = _passages(scores).mean(axis=1).max() + self.bias
         return float(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
 
 
@@ -117,13 +119,12 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0. Without texts of both classes
     there is nothing to tell apart, and every text with words scores alike."""
     vocabulary: dict[str, int] = {}
-    passages, first_passage, classes = [], [], []
+    passages, classes = [], []
     for text, label in zip(texts, labels):
         words = [vocabulary.setdefault(w, len(vocabulary)) for w in words_of(text)]
         if words:
-            first_passage.append(len(passages))
+            passages.append(_passages(np.array(words, np.int32)))
             classes.append(int(label))
-            passages += [words[i:i + PASSAGE_WORDS] for i in range(0, len(words), PASSAGE_WORDS)]
     prior = float(np.log(TOXIC_SHARE / (1 - TOXIC_SHARE)))
     y = np.array(classes, int)
     if len(set(classes)) < 2:
@@ -132,25 +133,25 @@ def fit(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     outputs = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    word_means = _Means([sorted(subwords(w)) for w in vocabulary], BUCKETS)
-    passage_means = _Means(passages, len(vocabulary))
+    ends = np.cumsum([len(p) for p in passages])
+    passages, parts = np.concatenate(passages), _Subwords(list(vocabulary))
     share = np.where(y == 1, 0.5 / (y == 1).sum(), 0.5 / (y == 0).sum())
     parameters = [embeddings, outputs, bias]
     steps = [np.zeros_like(p) for p in parameters]
-    ends = [*first_passage[1:], len(passages)]
     for _ in range(EPOCHS):
-        hidden = passage_means.forward(word_means.forward(embeddings))
-        logits = hidden @ outputs + bias
-        margin = logits[:, 1] - logits[:, 0]
-        worst = np.array([a + int(np.argmax(margin[a:b])) for a, b in zip(first_passage, ends)])
+        # All is linear up to the softmax, so one number for each word finds the worst passages; only these have gradients.
+        margin = parts.means(embeddings @ (outputs[:, 1] - outputs[:, 0]))[passages].mean(axis=1) + (bias[1] - bias[0])
+        worst = np.array([a + int(np.argmax(margin[a:b])) for a, b in zip([0, *ends[:-1]], ends)])
         miss = (1 / (1 + np.exp(-np.clip(margin[worst], -50, 50))) - y) * share
-        d_logits = np.zeros_like(logits)
-        d_logits[worst, 1], d_logits[worst, 0] = miss, -miss
-        gradients = [word_means.backward(passage_means.backward(d_logits @ outputs.T)),
-                     hidden.T @ d_logits, d_logits.sum(0)]
-        for parameter, gradient, step, rate in zip(parameters, gradients, steps, RATES):
+        d_logits = np.stack([-miss, miss], axis=1)
+        buckets, rows, weight = parts.of(passages[worst].ravel())
+        texts_of, weight = rows // PASSAGE_WORDS, (weight / PASSAGE_WORDS)[:, None]
+        hidden, d_embeddings = np.zeros((len(y), DIMENSIONS)), np.zeros_like(embeddings)
+        np.add.at(hidden, texts_of, embeddings[buckets] * weight)
+        np.add.at(d_embeddings, buckets, ((d_logits @ outputs.T)[texts_of] * weight).astype(np.float32))
+        for parameter, gradient, step, rate in zip(parameters, [d_embeddings, hidden.T @ d_logits, d_logits.sum(0)], steps, RATES):
             step *= 0.9
-            step -= rate * gradient
+            step -= (rate * gradient).astype(np.float32)
             parameter += step
     return ToxicityModel(embeddings @ (outputs[:, 1] - outputs[:, 0]), float(bias[1] - bias[0]) + prior)
 

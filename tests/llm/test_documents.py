@@ -63,6 +63,7 @@ def test_toxicity_recognises_unseen_misspellings():
     assert np.mean(np.array(clean) >= toxicity.THRESHOLD) < 0.05 < 0.9 < np.mean(np.array(exact) >= toxicity.THRESHOLD)
     assert np.mean(np.array(misspelt) > np.array(clean)) > 0.9
     assert model.score(None) == model.score("") == 0.0
+    assert all(model.score(f"and {t}") >= model.score(t) for t in texts[:100])  # no word in front hides a passage
     assert 0 < toxicity.fit(["only one class"], [0]).score("some words") < toxicity.THRESHOLD
 
 
@@ -70,7 +71,8 @@ def test_held_out_labels_are_predicted(spark, sf001):
     rows = toxicity.score_documents(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").collect()
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 3 == 1) for r in rows)
     held = [r for r in rows if r["held_out"]]
-    assert np.mean([r["predicted"] == r["toxic"] for r in held]) > 0.8
+    found, flagged = (np.mean([r["predicted"] for r in held if r["toxic"] == label]) for label in (1, 0))
+    assert found > 0.3 and flagged < 0.05
 
 
 def test_copies_are_parted_only_where_one_text_overfills_a_range(spark, scratch):

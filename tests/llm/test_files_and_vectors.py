@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tessera.llm import packing, search, token_files, warc
+from tessera.llm import packing, search, simhash, token_files, warc
 from tessera.llm.tokenize import END_ID, WordTokenizer, tokenizer_file
+from tessera.session import materialize
 
 TEXTS = ["It's a  test,\n\n\twith   odd spaces ", "", None, "naïve café — 12,345 ΣΑΣ", "x" * 5000, "<|endoftext|> \n \n a", " b  ",
          "a b   c　d", "word " * 9000, "repeated text", "repeated text"]
@@ -155,13 +156,23 @@ def test_only_the_querys_own_row_is_left_out(spark):
     assert [(r["id"], r["score"]) for r in found] == [(0, 3), (0, 1), (1, 1)]
 
 
-def test_pipeline_keeps_the_document_columns_until_it_packs(spark, sf0001):
+def test_pipeline_stages_do_their_work(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
-    columns = docs.columns
-    for _, stage in corpus_pipeline.STAGES:
+    columns, kept = docs.columns, {}
+    for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
-        docs = stage(spark, docs, sf0001)
-    assert docs.count() > 0 and "sequence_id" in docs.columns
+        docs = materialize(stage(spark, docs, sf0001))
+        kept[name] = docs.toPandas()
+    assert set(kept["boilerplate lines"]["doc_id"]) == set(kept["toxicity"]["doc_id"])
+    assert (kept["boilerplate lines"]["n_chars"] == kept["boilerplate lines"]["text"].str.len()).all()
+    prints = np.array([simhash.simhash(t.encode()) for t in kept["near duplicates"]["text"]], np.uint64)
+    distances = np.bitwise_count(prints[:, None] ^ prints[None, :])
+    assert (distances[np.triu_indices(len(prints), 1)] > simhash.RADIUS).all()
+    assert 0 < len(prints) < len(kept["toxicity"])
+    n_words = lambda frame: frame["text"].str.split().str.len().sum()
+    assert n_words(kept["source mix"]) == pytest.approx(n_words(kept["near duplicates"]), rel=0.1)
+    assert kept["source mix"]["doc_id"].value_counts().max() <= 3
+    assert set(kept["packing"]["doc_id"]) == set(kept["source mix"]["doc_id"])
 
 
 def test_index_sample_does_not_grow_with_runs_or_lines(spark):
