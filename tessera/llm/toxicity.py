@@ -111,7 +111,9 @@ class ToxicityModel:
         if not words:
             return 0.0
         scores = np.fromiter(map(self._words.__getitem__, words), np.float64, len(words))
-        logit = _passages(scores).mean(axis=1).max() + self.bias
+        if len(scores) < PASSAGE_WORDS:
+            scores = np.resize(scores, PASSAGE_WORDS)
+        logit = np.convolve(scores, np.full(PASSAGE_WORDS, 1 / PASSAGE_WORDS), "valid").max() + self.bias
         return float(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
 
 

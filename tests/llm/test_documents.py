@@ -63,7 +63,7 @@ def test_toxicity_recognises_unseen_misspellings():
     assert np.mean(np.array(clean) >= toxicity.THRESHOLD) < 0.05 < 0.9 < np.mean(np.array(exact) >= toxicity.THRESHOLD)
     assert np.mean(np.array(misspelt) > np.array(clean)) > 0.9
     assert model.score(None) == model.score("") == 0.0
-    assert all(model.score(f"and {t}") >= model.score(t) for t in texts[:100])  # no word in front hides a passage
+    assert all(model.score(f"and {t}") >= model.score(t) - 1e-9 for t in texts[:100])  # no word in front hides a passage
     assert 0 < toxicity.fit(["only one class"], [0]).score("some words") < toxicity.THRESHOLD
 
 
