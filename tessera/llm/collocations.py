@@ -4,9 +4,9 @@ Texts are read once and kept as arrays of word hashes. A phrase can only be freq
 all phrases inside it are, so for two, three and four words in turn, windows over likely
 phrases are added up under short hashes, and those that reach the least count are marked
 in a bit table of fixed size. Such sums are never too low, so no frequent phrase is
-missed. The phrases that remain are put into double-array tries, each of bounded size,
-and sent to the tasks, where numpy walks all positions of the text at once and counts
-exactly; the tasks' counts are added up.
+missed. From every position the longest phrase that remains is sent to the task that has
+its first two words. There double-array tries of bounded size hold the phrases, and numpy
+walks them from all these positions at once and counts exactly.
 """
 
 from __future__ import annotations
@@ -30,10 +30,8 @@ LEAST_COUNT = 30
 ABSORBED_PERCENT = 80
 TOP = 2000
 SCORE_SCALE = 2_000_000
-#: Phrases in one trie; more phrases take more tries, one after the other.
+#: Different positions' phrases that fill a trie. Those with the same first two words stay together.
 TRIE_PHRASES = 500_000
-#: Parts in which the tasks' counts are added up.
-COUNT_PARTS = 16
 #: Words whose counts are added up before they are sent, and words in one stored text.
 CHUNK_WORDS, TEXT_WORDS = 1_000_000, 250_000
 TABLE_BITS = 27
@@ -204,65 +202,71 @@ def _mark_windows(texts: DataFrame, table: np.ndarray, length: int, least: int)
         parts[part] |= np.frombuffer(bits, np.uint8)
 
 
-def likely_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
-    """All phrases of 2 to ``LONGEST`` words that can have ``least`` occurrences, and few
-    others, as word hashes (w0, w1, ...; 0 after the last)."""
-    table = _words_table(words)
-    for length in range(2, LONGEST + 1):
-        _mark_windows(texts, table, length, least)
+def _likely_starts(texts: DataFrame, table: np.ndarray) -> DataFrame:
+    """The longest likely phrase at every position of the texts, with its number of
+    positions: (w0, w1, ..., n). Every frequent phrase begins one of these wherever it stands."""
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in _texts(batches):
+            longest, key = np.zeros(len(text), np.int8), np.zeros(len(text), np.uint64)
             for length, (at, keys) in enumerate(_likely_windows(text, shared.value, LONGEST), 1):
                 if length > 1:
                     marked = _is_marked(shared.value, keys)
-                    starts = at[marked][np.unique(keys[marked], return_index=True)[1]]
-                    found = [text[starts + i] if i < length else np.zeros(len(starts), np.int64) for i in range(LONGEST)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], _PHRASE)
-
-    found = texts.select("text").mapInArrow(phrases, ", ".join(f"{w} long" for w in _PHRASE)).distinct()
-    return materialize(found, "likely-phrases")
-
-
-def count_phrases(texts: DataFrame, phrases: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
-    """Exact number of occurrences of each phrase: (w0, w1, ..., n). Phrases are dealt to
-    tries by hash; each trie is sent to all tasks and counts over the whole text. A task
-    sends its counts as plain arrays, in parts that are added up side by side."""
-    spark = phrases.sparkSession
-    tries = -(-phrases.count() // trie_phrases)
-    schema = ", ".join(f"{w} long" for w in [*_PHRASE, "n"])
-    counts = spark.createDataFrame([], schema)
-    for number in range(tries):
-        rows = phrases.filter(F.pmod(F.xxhash64(*_PHRASE), F.lit(tries)) == number).toArrow()
-        trie = PhraseTrie(np.stack([rows[w].to_numpy() for w in _PHRASE], axis=1))
-        ends = np.linspace(0, len(trie.phrases), COUNT_PARTS + 1).astype(int)
-        shared = spark.sparkContext.broadcast(trie)
-
-        def counted(batches: Iterator[pa.RecordBatch], shared=shared, ends=ends) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(ends[-1], np.uint32)
-            for text in _texts(batches):
-                total += shared.value.count(text).astype(np.uint32)
-            if total.any():
-                yield pa.RecordBatch.from_arrays([pa.array(range(COUNT_PARTS)), pa.array(
-                    [total[a:b].tobytes() for a, b in zip(ends, ends[1:])])], ["part", "counts"])
-
-        def summed(batches: Iterator[pa.RecordBatch], ends=ends) -> Iterator[pa.RecordBatch]:
-            totals: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for part, found in zip(batch["part"].to_pylist(), batch["counts"]):
-                    found = np.frombuffer(found.as_buffer(), np.uint32)
-                    totals[part] = totals.get(part, 0) + found.astype(np.int64)
-            for part, total in totals.items():
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(ends[part], ends[part + 1])), pa.array(total)], ["row", "n"])
-
-        sums = (texts.select("text").mapInArrow(counted, "part long, counts binary").repartition("part")
-                .mapInArrow(summed, "row long, n long").toArrow())
-        shared.destroy()
-        found = trie.phrases[sums["row"].to_numpy()]
-        table = pa.table([*found.T, sums["n"].to_numpy()], names=[*_PHRASE, "n"])
-        counts = counts.union(materialize(spark.createDataFrame(table), "phrase-counts"))
-    return counts
+                    longest[at[marked]], key[at[marked]] = length, keys[marked]
+            starts = np.flatnonzero(longest)
+            _, first, n = np.unique(key[starts], return_index=True, return_counts=True)
+            starts = starts[first]
+            words = [np.where(longest[starts] > i, text[np.minimum(starts + i, len(text) - 1)], 0) for i in range(LONGEST)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*words, n]], [*_PHRASE, "n"])
+
+    return (texts.select("text").mapInArrow(found, ", ".join(f"{w} long" for w in [*_PHRASE, "n"]))
+            .groupBy(*_PHRASE).agg(F.sum("n").alias("n")))
+
+
+def _count_beginnings(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All phrases of two words or more that begin the sorted ``rows``, and how often, if row i stands for ``n[i]``."""
+    phrases, is_new = [], np.append(True, rows[1:, 0] != rows[:-1, 0])
+    for length in range(2, LONGEST + 1):
+        is_new[1:] |= rows[1:, length - 1] != rows[:-1, length - 1]
+        phrases.append(rows[is_new & (rows[:, length - 1] != 0)])
+        phrases[-1][:, length:] = 0
+    trie = PhraseTrie(np.concatenate(phrases))
+    text = np.pad(rows, ((0, 0), (0, 1))).ravel()
+    return trie.phrases, trie.count(text, np.arange(len(rows)) * (LONGEST + 1), n)
+
+
+def count_phrases(texts: DataFrame, words: DataFrame, least: int, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
+    """All phrases of 2 to ``LONGEST`` words with at least ``least`` occurrences, and their
+    exact number: (w0, w1, ..., n), 0 after the last word. Phrases that share their first two
+    words are counted in one task by one trie, so the texts are not read again for each trie."""
+    table = _words_table(words)
+    for length in range(2, LONGEST + 1):
+        _mark_windows(texts, table, length, least)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def frequent(rows: np.ndarray) -> pa.RecordBatch:
+            phrases, n = _count_beginnings(rows[:, :-1], rows[:, -1])
+            enough = n >= least
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in [*phrases[enough].T, n[enough]]], [*_PHRASE, "n"])
+
+        for batch in batches:
+            held.append(np.stack([c.to_numpy() for c in batch.columns], axis=1))
+            size += len(held[-1])
+            if size >= trie_phrases:
+                rows = np.concatenate(held)
+                cuts = np.flatnonzero((rows[1:, :2] != rows[:-1, :2]).any(axis=1))
+                if len(cuts):
+                    yield frequent(rows[:cuts[-1] + 1])
+                    rows = rows[cuts[-1] + 1:]
+                held, size = [rows], len(rows)
+        if size:
+            yield frequent(np.concatenate(held))
+
+    starts = _likely_starts(texts, table).repartition("w0", "w1").sortWithinPartitions(*_PHRASE)
+    return materialize(starts.mapInArrow(counted, ", ".join(f"{w} long" for w in [*_PHRASE, "n"])), "phrase-counts")
 
 
 def _exact(n: str) -> Column:
@@ -298,9 +302,8 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n")).withColumnRenamed("lang", "of_lang")
     words = materialize(counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least), "words")
     with _small_batches(docs.sparkSession):
-        counts = count_phrases(texts, likely_phrases(texts, words, least), trie_phrases)
-    phrases = (counts.filter(F.col("n") >= least)
-               .select(F.array_remove(F.array(*_PHRASE), 0).alias("phrase"), "n"))
+        counts = count_phrases(texts, words, least, trie_phrases)
+    phrases = counts.select(F.array_remove(F.array(*_PHRASE), 0).alias("phrase"), "n")
     scored = materialize(score_phrases(phrases, words.select(F.array("key").alias("phrase"), "n")), "scored-phrases")
     spelled = (scored.select("*", F.posexplode("phrase").alias("position", "key")).join(words.select("lang", "word", "key"), "key")
                .groupBy("phrase", "a", "l", "r", "score", "lang")

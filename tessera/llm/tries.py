@@ -80,23 +80,26 @@ class PhraseTrie:
         self.check[places[1:]] = places[parents]
         self._places = places
 
-    def count(self, text: np.ndarray) -> np.ndarray:
-        """How often each row of ``phrases`` occurs in ``text``, word hashes with zeros where phrases must end."""
+    def count(self, text: np.ndarray, starts: np.ndarray | None = None, times: np.ndarray | None = None) -> np.ndarray:
+        """How often each row of ``phrases`` occurs in ``text``, word hashes with zeros where phrases must end.
+        With ``starts``, only phrases that start there count, each as often as ``times`` says."""
         counts = np.zeros(len(self.phrases), np.int64)
         if not len(self.phrases):
             return counts
         longest = self.phrases.shape[1]
         found = np.minimum(np.searchsorted(self.words, text), len(self.words) - 1)
         numbers = np.concatenate([np.where(self.words[found] == text, found, -1), np.full(longest, -1)]).astype(np.int32)
-        at, states = np.arange(len(text)), np.zeros(len(text), np.int32)
+        at = np.arange(len(text)) if starts is None else starts
+        times = np.ones(len(at), np.int64) if times is None else times
+        states = np.zeros(len(at), np.int32)
         for level in range(longest):
             word = numbers[at + level]
             known = word >= 0
-            at, states, word = at[known], states[known], word[known]
+            at, states, word, times = at[known], states[known], word[known], times[known]
             for shift in (self.digit_bits, 0):
                 to = self.base[states] + ((word >> shift) & ((1 << self.digit_bits) - 1))
                 alive = self.check[to] == states
-                at, states, word = at[alive], to[alive], word[alive]
+                at, states, word, times = at[alive], to[alive], word[alive], times[alive]
             phrase = self.phrase_at[states]
-            counts += np.bincount(phrase[phrase >= 0], minlength=len(counts))
+            np.add.at(counts, phrase[phrase >= 0], times[phrase >= 0])
         return counts

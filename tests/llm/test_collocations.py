@@ -77,3 +77,15 @@ def test_tries_count_all_phrases_of_a_text():
     trie = PhraseTrie(np.array([[*p, 0, 0, 0][:4] for p in phrases], np.int64))
     assert {tuple(x for x in p if x): n for p, n in zip(trie.phrases.tolist(), trie.count(text).tolist())} == \
         {p: counts[p] for p in phrases}
+
+
+def test_more_tries_do_not_read_the_texts_again(spark):
+    def jobs(trie_phrases: int) -> int:
+        group = f"collocations-{trie_phrases}"
+        spark.sparkContext.setJobGroup(group, "")
+        frame = spark.createDataFrame(made_up_texts(), "text string, lang string")
+        collocations.mine_collocations(frame, least=12, trie_phrases=trie_phrases).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(20) <= jobs(500_000) + 5
