@@ -1,32 +1,33 @@
 """Sessions of devices: messages without a long silence between them.
 
 A message can arrive late and still join two sessions or break a run, so the stream
-keeps what it needs of every message. It keeps it by device and day: a late message
-touches the state of one day only, and a busy device is spread over many tasks. Each day
-is folded into its stretches of messages without a silence; these are joined over the
-days when the sessions are read."""
+keeps what it needs of every message. It keeps it by device and day, as the state of a
+plain aggregation: a late message touches the state of one day only, and a busy device is
+spread over many tasks. Each day that a batch touches is folded into its stretches of
+messages without a silence; these are joined over the days when the sessions are read."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import split_words
 from tessera.streaming.words import StreamFolders, start_query
 
-# The processor runs in Python workers: ship this module's code with the task.
+# Days are folded in Python workers: ship this module's code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DAY = 86_400_000_000
-_MESSAGE = ["at", "kafka_partition", "msg_offset", "words"]
 _STRETCH = "first_at long, last_at long, messages long, first_words int, last_words int, head long, tail long, longest long"
 _COLUMNS = [*(field.split()[0] for field in _STRETCH.split(", ")), "key", "day"]
+_TYPES = [pa.int32() if c.endswith("_words") else pa.string() if c == "key" else pa.int64() for c in _COLUMNS]
 
 
 def fold_stretches(messages: dict[tuple, int], silence: int) -> list[tuple]:
@@ -47,35 +48,21 @@ def fold_stretches(messages: dict[tuple, int], silence: int) -> list[tuple]:
     return [tuple(s) for s in stretches]
 
 
-class DeviceDays(StatefulProcessor):
-    """Keeps the messages of one device and day; emits the day's stretches whenever some arrive."""
+def _day_stretches(days: DataFrame, silence: int) -> DataFrame:
+    """The stretches of each row (key, day, messages), its messages in any order."""
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("messages")
+            ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+            at, partition, offset, words = (c.to_pylist() for c in lists.flatten().flatten())
+            messages = list(zip(zip(at, partition, offset), words))
+            rows = [(*stretch, key, day) for key, day, start, end in zip(
+                batch.column("key").to_pylist(), batch.column("day").to_pylist(), [0, *ends], ends)
+                    for stretch in fold_stretches(dict(messages[start:end]), silence)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], _COLUMNS)
 
-    def __init__(self, silence: int, expires: bool):
-        self.silence, self.expires = silence, expires
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.messages = handle.getListState("messages", "at long, kafka_partition int, msg_offset long, words int")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        messages = {(at, partition, offset): words for at, partition, offset, words in self.messages.get()}
-        new = {}
-        for batch in rows:
-            for *message, words in zip(*(batch[c].tolist() for c in _MESSAGE)):
-                if tuple(message) not in messages:
-                    new[tuple(message)] = words
-        if new:
-            self.messages.appendList([(*m, n) for m, n in new.items()])
-        if self.expires:
-            self.handle.registerTimer((key[1] + 1) * DAY // 1000)
-        yield pd.DataFrame([(*s, *key) for s in fold_stretches(messages | new, self.silence)], columns=_COLUMNS)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.messages.clear()
-        return iter(())
-
-    def close(self) -> None:
-        pass
+    return days.select("key", "day", "messages").mapInArrow(folded, f"{_STRETCH}, key string, day long")
 
 
 def start_device_sessions(records: DataFrame, folders: StreamFolders, silence: str = "7 days",
@@ -85,8 +72,8 @@ def start_device_sessions(records: DataFrame, folders: StreamFolders, silence: s
     redelivered message changes nothing.
 
     State is kept for good, so every message counts however late it is. With ``latest``
-    (e.g. ``"30 days"``), messages that much behind the newest are dropped and the days before
-    are forgotten, which bounds the state of a long-running stream."""
+    (e.g. ``"30 days"``), days that ended that long before the newest message are forgotten
+    and their late messages dropped, which bounds the state of a long-running stream."""
     spark = records.sparkSession
     after_silence = F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"interval {silence}"))
     micros = spark.range(1).select(after_silence).first()[0]
@@ -94,21 +81,15 @@ def start_device_sessions(records: DataFrame, folders: StreamFolders, silence: s
     messages = (records.withWatermark("msg_time", latest) if latest else records).where(F.col("msg_key").isNotNull()).select(
         F.col("msg_key").cast("string").alias("key"), F.floor(at / DAY).alias("day"), "msg_time", at.alias("at"),
         "kafka_partition", "msg_offset", F.size(split_words(F.col("msg_value").cast("string"))).alias("words"))
-    stretches = messages.groupBy("key", "day").transformWithStateInPandas(
-        DeviceDays(micros, latest is not None), f"{_STRETCH}, key string, day long", "update", "eventTime" if latest else "none")
+    # The window lets Spark forget days behind the newest message.
+    days = messages.groupBy("key", "day", *([F.window("msg_time", "1 day")] if latest else [])).agg(
+        F.collect_set(F.struct("at", "kafka_partition", "msg_offset", "words")).alias("messages"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "silence": F.lit(micros)})
+        (_day_stretches(batch, micros).withColumns({"batch_id": F.lit(batch_id).cast("long"), "silence": F.lit(micros)})
          .write.mode("append").parquet(f"{folders.output}/stretches"))
 
-    # Only this state store holds lists. A query keeps the setting that it starts with.
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, ROCKSDB)
-    try:
-        return start_query(stretches.writeStream.outputMode("update").foreachBatch(emit), folders, trigger)
-    finally:
-        spark.conf.set(provider, before)
+    return start_query(days.writeStream.outputMode("update").foreachBatch(emit), folders, trigger)
 
 
 def read_device_sessions(spark: SparkSession, folders: StreamFolders) -> DataFrame:

@@ -79,3 +79,12 @@ def test_old_days_are_forgotten_on_request(spark, scratch):
         records = read_topic_stream(spark, ["words-in"], f"{scratch}/feed/*")
         start_device_sessions(records, folders, silence="2 days", trigger="available_now", latest="5 days").awaitTermination()
     assert sorted(s[3] for s in found_sessions(spark, folders)) == [2, 2]
+
+
+def test_messages_are_kept_by_a_built_in_aggregation(spark, scratch):
+    """Calls into Python for the state of every device and day would take far longer than the work itself."""
+    spark.createDataFrame(made_up_messages(), SCHEMA).write.parquet(f"{scratch}/feed")
+    query = start_device_sessions(read_topic_stream(spark, ["words-in"], f"{scratch}/feed"),
+                                  StreamFolders(f"{scratch}/checkpoint", f"{scratch}/out"), trigger="available_now")
+    query.awaitTermination()
+    assert {s["operatorName"] for p in query.recentProgress for s in p["stateOperators"]} == {"stateStoreSave"}
