@@ -26,6 +26,9 @@ TRIPS_SCHEMA = "dt timestamp, lat double, lon double, base string"
 DEFAULT_CENTRES = [(r * 5 + c, round(-34.75 + 0.1 * r, 4), round(-58.60 + 0.075 * c, 4))
                    for r in range(4) for c in range(5)]
 
+#: Positions in one part of the table that clusters are learned from.
+PART_ROWS = 1_000_000
+
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -165,8 +168,11 @@ def fit_trip_clusters(train: DataFrame, k: int = 20, max_iter: int = 5, seeds: t
                       init_steps: int = 5):
     """k-means on (lat, lon) in degrees; the better of the seeded fits, each
     seeded with ``init_steps`` k-means|| rounds since only five iterations
-    follow."""
-    feats = _features(train).select("features").cache()
+    follow. Each pass reads the cached positions in parts of ``PART_ROWS`` rows at most,
+    however large the table's own files are."""
+    positions = train.select("lat", "lon")
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, positions.count() // PART_ROWS + 1)
+    feats = _features(positions.repartition(parts)).select("features").cache()
     try:
         return fit_kmeans(feats, k, max_iter, seeds=seeds, init_steps=init_steps)
     finally:
