@@ -82,8 +82,14 @@ def message_classifier_selection(spark: SparkSession, data_dir: str, folds: int
         "num_features int, regularisation double, area_under_roc double, best boolean")
 
 
+def word_vector_shares(messages: int, cores: int) -> int:
+    """Shares that word vectors are learned from side by side: one for each core if it
+    then has 50,000 messages or more to learn from, but at least four."""
+    return max(4, min(cores, messages // 50_000))
+
+
 def message_mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, train_fraction: float = 0.8,
-                           vector_size: int = 100, max_iter: int = 128, num_partitions: int = 4) -> DataFrame:
+                           vector_size: int = 100, max_iter: int = 128, num_partitions: int | None = None) -> DataFrame:
     """Averaged word vectors (learned from all labelled messages, words split
     at single spaces) into a 100-6-4-2 network; the predicted index is
     decoded back to the label text and compared on the held-out share."""
@@ -92,6 +98,7 @@ def message_mlp_classifier(spark: SparkSession, data_dir: str, seed: int = 42, t
     indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(m)
     # Word vectors train in parallel: each partition learns on its share and
     # the vectors are averaged. Words count by hash bucket, which bounds the vocabulary.
+    num_partitions = num_partitions or word_vector_shares(m.count(), spark.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=vector_size, minCount=1, inputCol="words", outputCol="features", seed=seed,
                    numPartitions=num_partitions).fit(m)
     draw = seeded_unit_draw(seed, "message_id")

@@ -152,3 +152,7 @@ def test_selected_classifier_is_saved(spark, sf0001, scratch):
     best = [r for r in rows if r["best"]]
     assert len(best) == 1 and best[0]["area_under_roc"] == max(r["area_under_roc"] for r in rows) > 0.8
     assert PipelineModel.load(current_model(spark, f"{scratch}/best")).stages[1].getNumFeatures() == best[0]["num_features"]
+
+
+def test_word_vectors_are_learned_on_all_cores_of_large_tables():
+    assert [message_models.word_vector_shares(n, 12) for n in (0, 25_000, 300_000, 10_000_000)] == [4, 4, 6, 12]
