@@ -171,8 +171,10 @@ def fit_trip_clusters(train: DataFrame, k: int = 20, max_iter: int = 5, seeds: t
     follow. Each pass reads the cached positions in parts of ``PART_ROWS`` rows at most,
     however large the table's own files are."""
     positions = train.select("lat", "lon")
-    parts = max(train.sparkSession.sparkContext.defaultParallelism, positions.count() // PART_ROWS + 1)
-    feats = _features(positions.repartition(parts)).select("features").cache()
+    parts = positions.count() // PART_ROWS + 1
+    if parts > 1:
+        positions = positions.repartition(max(parts, train.sparkSession.sparkContext.defaultParallelism))
+    feats = _features(positions).select("features").cache()
     try:
         return fit_kmeans(feats, k, max_iter, seeds=seeds, init_steps=init_steps)
     finally:
