@@ -1,7 +1,9 @@
 """Token ids of whole texts by a tokenizer file, one word at a time.
 
 Words repeat, and byte-pair merges never cross the white space between them, so
-each worker keeps the ids of the words that it has seen.
+each worker keeps the ids of the words that it has seen. Words of Latin letters,
+digits and ASCII signs are split here and go straight to the library's merges,
+which takes half as long as the library's whole way from text to ids.
 """
 
 from __future__ import annotations
@@ -9,15 +11,24 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
 #: Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it; other white space in the runs that byte-level tokenizers make of it.
 _WITH_SPACE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _WORDS = re.compile(f"[^{_SPACE}]+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(f" ?[!-~{_LETTERS}]+")
+_ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
+#: Pieces of a plain word that byte-level tokenizers merge by themselves.
+_BYTE_LEVEL_PIECES = re.compile(f"{_ENDINGS}| ?[{_LETTERS}]+| ?[0-9]+| ?[^ 0-9{_LETTERS}]+")
+#: The same for tokenizers that split by ``_WORD_RULE``, after lower-casing.
+_WORD_PIECES = re.compile(f"{_ENDINGS}|[{_LETTERS}]+|[0-9]|[^0-9{_LETTERS}]+")
+_WORD_RULE = _ENDINGS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Words whose ids a worker keeps; then it starts anew.
 CACHED_WORDS = 400_000
 END_ID = 2
 
@@ -28,48 +39,65 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def plain_pieces(definition: dict) -> Callable[[str], list[str]] | None:
+    """How the tokenizer splits a plain word before merging, or None where that isn't known."""
+    if definition["model"]["type"] != "BPE" or not all(token["special"] for token in definition["added_tokens"]):
+        return None
+    match definition["normalizer"], definition["pre_tokenizer"]:
+        case None, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}:
+            return _BYTE_LEVEL_PIECES.findall
+        case ({"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}}, {"type": "Lowercase"}]},
+              {"type": "Sequence", "pretokenizers": [
+                  {"type": "Split", "pattern": {"Regex": rule}, "behavior": "Removed", "invert": True},
+                  {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}) if rule == _WORD_RULE:
+            return lambda word: _WORD_PIECES.findall(word.lower())
+    return None
+
+
+class WordIds(dict):
+    """Ids of words as little-endian unsigned 32-bit integers, found when first asked for."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+        self.pieces = plain_pieces(json.loads(definition))
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_signs = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(256) if _PLAIN.fullmatch(chr(c)) or c == 32}
+
+    def __missing__(self, word: str) -> bytes:
+        if self.pieces is None or not _PLAIN.fullmatch(word):
+            found = self.tokenizer.encode([word], is_pretokenized=True, add_special_tokens=False).ids
+        elif (pieces := self.pieces(word)) != [word]:
+            return self.keep(word, b"".join([self[piece] for piece in pieces]))
+        else:
+            found = [token.id for token in self.merge(word.translate(self.byte_signs))]
+        return self.keep(word, struct.pack(f"<{len(found)}I", *found))
+
+    def keep(self, word: str, ids: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Encodes texts as the tokenizer of ``definition`` does without special
     tokens; strings that look like special tokens are ordinary text."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         steps = json.loads(definition)["pre_tokenizer"]
         keeps_space = steps["type"] == "ByteLevel" and steps["use_regex"]
         self.pattern = _WITH_SPACE if keeps_space else _WORDS
-        self.known: dict[str, bytes] = {}
+        self.known = WordIds(definition)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers, the end id last."""
-        words = [self.pattern.findall(text or "") for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        found = {}
-        if new:  # all at once, as words that are split already
-            encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(new) + 1))).tolist()
-            found = {w: ids[a:b] for w, a, b in zip(new, ends, ends[1:])}
-        if len(self.known) + len(found) <= CACHED_WORDS:
-            self.known.update(found)
-            found = self.known
-        else:
-            found = _Either(found, self.known)
-        end = np.array([END_ID], "<u4").tobytes()
-        return [b"".join([found[w] for w in ws]) + end for ws in words]
-
-
-class _Either(dict):
-    """A mapping that falls back to a second one."""
-
-    def __init__(self, first: dict, second: dict):
-        super().__init__(first)
-        self.second = second
-
-    def __missing__(self, key: str) -> bytes:
-        return self.second[key]
+        end = struct.pack("<I", END_ID)
+        return [b"".join(map(self.known.__getitem__, self.pattern.findall(text or ""))) + end for text in texts]
 
 
 @lru_cache(maxsize=2)

@@ -40,6 +40,19 @@ def test_words_encode_as_whole_texts_do(name):
     assert encoded == [ids.tobytes() for ids in direct_ids(name)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_need_only_the_merges(name):
+    """Latin words get the same ids without the library's slower way from text to ids."""
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("'sreTvtldmSREaZé1 2!.\xe0ßÿ<|>", k=60)) for _ in range(2000)] + ["<|endoftext|> it'S !'s ''ll x're"]
+    whole = Tokenizer.from_str(tokenizer_file(name))
+    whole.encode_special_tokens = True
+    words = WordTokenizer(tokenizer_file(name))
+    words.known.tokenizer = None
+    texts = [" ".join(t.split()) for t in texts]
+    assert words.encode(texts) == [np.array([*whole.encode(t, add_special_tokens=False).ids, END_ID], "<u4").tobytes() for t in texts]
+
+
 def test_any_token_is_read_alone():
     ids = np.random.default_rng(2).choice([3, 255, 256, 50_000, 70_000, 2**32 - 1], 3000).astype(np.uint32)
     file = token_files.TokenFile.from_bytes(token_files.TokenFile.of([7, 8], [ids[:10], ids[10:]]).to_bytes())
