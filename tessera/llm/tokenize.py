@@ -66,15 +66,20 @@ class WordIds(dict):
         self.pieces = plain_pieces(json.loads(definition))
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.byte_signs = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(256) if _PLAIN.fullmatch(chr(c)) or c == 32}
+        self.space = self.byte_signs[32]
 
     def __missing__(self, word: str) -> bytes:
         if self.pieces is None or not _PLAIN.fullmatch(word):
             found = self.tokenizer.encode([word], is_pretokenized=True, add_special_tokens=False).ids
-        elif (pieces := self.pieces(word)) != [word]:
-            return self.keep(word, b"".join([self[piece] for piece in pieces]))
-        else:
-            found = [token.id for token in self.merge(word.translate(self.byte_signs))]
-        return self.keep(word, struct.pack(f"<{len(found)}I", *found))
+            return self.keep(word, struct.pack(f"<{len(found)}I", *found))
+        pieces = self.pieces(word)
+        ids = b"".join([self.get(piece) or self.merged(piece) for piece in pieces])
+        return ids if pieces == [word] else self.keep(word, ids)
+
+    def merged(self, piece: str) -> bytes:
+        signs = piece.replace(" ", self.space) if piece.isascii() else piece.translate(self.byte_signs)
+        found = [token.id for token in self.merge(signs)]
+        return self.keep(piece, struct.pack(f"<{len(found)}I", *found))
 
     def keep(self, word: str, ids: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
