@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tessera.functions.hashing import hashed_counts, vector_entries
 
 
@@ -48,6 +50,20 @@ def test_bucket_counts_match_plain_murmur3(spark):
     assert got == dict(want)
 
 
+def test_terms_are_hashed_once(spark):
+    df = spark.createDataFrame([(1, "a b")], "id long, t string").select("id", F.split("t", " ").alias("toks"))
+    plan = hashed_counts(df, "toks", 1000, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("UDF(") == 1
+
+
+def test_rows_without_terms_have_no_counts_and_repeated_ids_stay_apart(spark):
+    df = spark.createDataFrame([(1, []), (None, ["x", "x"]), (2, ["x"]), (2, ["x", "y"]), (2, [])],
+                               "id long, toks array<string>")
+    x, y = (murmur3_x86_32(t) % 1000 for t in (b"x", b"y"))
+    got = Counter(map(tuple, hashed_counts(df, "toks", 1000, ["id"]).collect()))
+    assert got == Counter([(None, x, 2), (2, x, 1), (2, x, 1), (2, y, 1)])
+
+
 def test_vector_entries_for_dense_and_sparse(spark):
     from pyspark.ml.linalg import Vectors
     df = spark.createDataFrame([(1, Vectors.dense([0.0, 2.0])), (2, Vectors.sparse(5, [1, 3], [4.0, 5.0]))],
