Association rules: mine baskets in parts that hold only items bought together

Symptom: invoice_association_rules took 4,067 JVM CPU seconds for each GB of invoice lines (225,000 baskets), and 850 of garbage collection.
Evidence: Stack samples show most of the time in walks over the trees of FP-growth to estimate their size; only 40 of the 135 frequent codes form a frequent pair, but all of them filled the trees.
Fix: Count pairs first, then give FP-growth each basket as one part with the codes that form frequent pairs and one part for each other frequent code, which leaves every itemset and its count as it was; the itemset and rule report jobs mine the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1848 -> 644 s, shuffle 0.70 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 3.36 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 35 -> 34 MB; at 6 GB of input CPU 9985 -> 1830 s, shuffle 3.45 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 20.28 GB, longest task 51 -> 26 s, peak JVM execution memory of a task 174 -> 98 MB; with hot keys, at 1 GB of input CPU 1292 -> 970 s, shuffle 0.53 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.01 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 25 -> 34 MB.

@@ -22,16 +22,39 @@ def min_basket_count(num_baskets: int, min_support: float) -> int:
     return int(math.ceil(min_support * num_baskets - 1e-12))
 
 
+def split_baskets(baskets: DataFrame, min_count: int, items_col: str = "items") -> DataFrame:
+    """Cut baskets of distinct items into parts that are quicker to mine.
+    One part holds the basket's items that form a frequent pair with some item;
+    each other frequent item is a part of its own. No set that ``min_count``
+    baskets hold is cut, so all of them keep their counts."""
+    found = baskets.select(F.explode(items_col).alias("a")).groupBy("a").count().where(F.col("count") >= min_count)
+    frequent = {r["a"] for r in found.collect()}
+    short = baskets.select(F.sort_array(F.filter(items_col, lambda i: i.isin(frequent))).alias(items_col))
+    firsts = short.select(items_col, F.posexplode(items_col).alias("_pos", "a"))
+    later = F.slice(items_col, F.col("_pos") + 2, F.size(items_col))
+    pairs = (firsts.select("a", F.explode(later).alias("b")).groupBy("a", "b").count()
+             .where(F.col("count") >= min_count))
+    paired = {r["i"] for r in pairs.select(F.explode(F.array("a", "b")).alias("i")).distinct().collect()}
+    together = F.filter(items_col, lambda i: i.isin(paired))
+    alone = F.transform(F.filter(items_col, lambda i: ~i.isin(paired)), lambda i: F.array(i))
+    return short.select(F.explode_outer(F.concat(F.array(together), alone)).alias(items_col))
+
+
 def fit_fpgrowth(baskets: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8,
-                 items_col: str = "items", num_partitions: int | None = None) -> FPGrowthModel:
+                 items_col: str = "items", num_partitions: int | None = None, split: bool = False) -> FPGrowthModel:
     """Fit FP-growth. Refuses when the minimum basket count is below 2: at a
     count of 1 every subset of every basket is frequent, which is exponential
-    in the widest basket."""
+    in the widest basket. With ``split``, the parts from :func:`split_baskets`
+    are mined: itemsets, rules and confidences stay the same, but the model's
+    own support and lift are then shares of parts."""
     n = baskets.count()
     min_count = min_basket_count(n, min_support)
     if min_count < 2:
         raise ValueError(f"minimum basket count {min_count} is below 2 for {n} baskets at support {min_support}; "
                          "raise the support")
+    if split:
+        baskets = split_baskets(baskets, min_count, items_col)
+        n = baskets.count()
     # Half a basket less than the minimum count: rounding can't move it to the next whole number.
     fp = FPGrowth(itemsCol=items_col, minSupport=(min_count - 0.5) / n, minConfidence=min_confidence)
     if num_partitions:

@@ -183,7 +183,7 @@ def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fpgrowth(spark: SparkSession, data_dir: str, min_support: float, min_confidence: float):
     baskets = invoice_baskets(spark, data_dir).select("items").cache()
     try:
-        return B.fit_fpgrowth(baskets, min_support, min_confidence)
+        return B.fit_fpgrowth(baskets, min_support, min_confidence, split=True)
     finally:
         baskets.unpersist()
 

@@ -62,6 +62,24 @@ def test_items_at_the_minimum_count_stay_frequent(spark):
     assert {tuple(r["items"]) for r in B.frequent_itemsets(B.fit_fpgrowth(bk, min_support=0.07)).collect()} == {("a",), ("b",)}
 
 
+def test_baskets_are_split_where_no_frequent_set_is_cut(spark):
+    rows = [["b", "a", "x", "rare"], ["a", "b"], ["a", "x"], ["x", "b"], ["x"], ["a", "b", "y"], ["y"], ["y"], [], None]
+    bk = spark.createDataFrame([(r,) for r in rows], "items array<string>")
+    parts = [r["items"] for r in B.split_baskets(bk, 3).collect()]
+    assert sorted(p for p in parts if p) == [["a"], ["a", "b"], ["a", "b"], ["a", "b"], ["b"]] + [["x"]] * 4 + [["y"]] * 3
+    assert len(parts) >= len(rows)
+
+
+@pytest.mark.parametrize("rows", [
+    [["a", "b", "c"], ["b", "a"], ["c", "a"], ["d", "c", "b"], ["a", "b", "c", "d"], ["d"], ["a", "b"], ["e", "a"], ["e"]],
+    [["a"], ["b"], ["a", "b"], ["a", "b"], [], None], [["a"], ["b"], ["c"], []], [[], [], None]])
+def test_split_baskets_give_the_same_itemsets_and_rules(spark, rows):
+    bk = spark.createDataFrame([(r,) for r in rows], "items array<string>")
+    whole, split = (B.fit_fpgrowth(bk, 2 / len(rows), 0.6, split=s) for s in (False, True))
+    for table in (B.frequent_itemsets, B.association_rules):
+        assert sorted(map(tuple, table(split).collect())) == sorted(map(tuple, table(whole).collect()))
+
+
 def test_refuses_support_of_a_single_basket(spark):
     bk = spark.createDataFrame([(["a", "b"],)] * 50, "items array<string>")
     with pytest.raises(ValueError):
