Trip export: read the sorted files back without a pass to find ranges

Symptom: trips_json_export read 16.2 million rows in four scans to export 4.04 million trips and return them.
Evidence: Sorting the exported JSON lines parsed all of them twice, first to find ranges and then to sort, though the files already follow each other in time order.
Fix: Give the rows of each numbered file a partition of their own and sort it by itself; read_json_lines does so when told that the files are in order, and sorts other folders as before.
Effect: at 1 GB of input CPU 624 -> 589 s, shuffle 1.71 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 4.08 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2521 -> 2066 s, shuffle 9.95 -> 10.22 GB, spill 0.00 -> 0.00 GB, read 44.41 -> 24.44 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 702 -> 518 s, shuffle 1.71 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 4.08 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -146,9 +146,19 @@ def write_json_lines(df: DataFrame, path: str, order_col: str = "dt") -> None:
      .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path))
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str = TRIPS_SCHEMA, order_col: str = "dt") -> DataFrame:
-    return (spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
-            .orderBy(order_col))
+def read_json_lines(spark: SparkSession, path: str, schema: str = TRIPS_SCHEMA, order_col: str = "dt",
+                    files_in_order: bool = False) -> DataFrame:
+    """Read JSON lines ordered by ``order_col``. ``files_in_order`` says that
+    :func:`write_json_lines` wrote the folder in this order: then each numbered file
+    is sorted by itself, and the lines aren't read once more to find ranges."""
+    rows = spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+    if not files_in_order:
+        return rows.orderBy(order_col)
+    # Named part-<number>-<job>, where rows of a lower number come first.
+    last = max((int(file.rsplit("/", 1)[-1].split("-")[1]) for file in rows.inputFiles()), default=0)
+    number = F.substring_index(F.substring("_metadata.file_name", len("part-") + 1, 20), "-", 1).cast("int")
+    return (rows.withColumn("_file", number).repartitionById(last + 1, "_file")
+            .sortWithinPartitions(order_col).drop("_file"))
 
 
 def trips_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,7 +166,7 @@ def trips_json_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     the folder read back."""
     path = out_dir or scratch_path(spark, "trips-json")
     write_json_lines(trips(spark, data_dir), path)
-    return read_json_lines(spark, path)
+    return read_json_lines(spark, path, files_in_order=True)
 
 
 def _features(df: DataFrame) -> DataFrame:
