Itemsets: mine them once and keep them with the fitted model

Symptom: invoice_association_rules mined all frequent itemsets twice for one table of rules.
Evidence: The plan ran the mining stage twice over 8 MB of trees, since rules read the itemsets twice and a fitted model mines them at each read; the cached baskets were released by then and built anew.
Fix: Save the model to the scratch folder while the baskets are cached and return it loaded, so on a cluster the itemset and rule jobs now need spark.checkpoint.dir, as jobs that stage tables do.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1848 -> 644 s, shuffle 0.70 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 3.36 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 35 -> 34 MB; at 6 GB of input CPU 9985 -> 1830 s, shuffle 3.45 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 20.28 GB, longest task 51 -> 26 s, peak JVM execution memory of a task 174 -> 98 MB; with hot keys, at 1 GB of input CPU 1292 -> 970 s, shuffle 0.53 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.01 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 25 -> 34 MB.

@@ -9,6 +9,7 @@ import math
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame, functions as F
 
+from tessera.models import save_model
 from tessera.operators.sequence import with_position
 
 
@@ -46,7 +47,9 @@ def fit_fpgrowth(baskets: DataFrame, min_support: float = 0.01, min_confidence:
     count of 1 every subset of every basket is frequent, which is exponential
     in the widest basket. With ``split``, the parts from :func:`split_baskets`
     are mined: itemsets, rules and confidences stay the same, but the model's
-    own support and lift are then shares of parts."""
+    own support and lift are then shares of parts. The itemsets are mined once
+    and kept in a scratch folder: a model just fitted mines them anew at each
+    use, and rules use them twice."""
     n = baskets.count()
     min_count = min_basket_count(n, min_support)
     if min_count < 2:
@@ -59,7 +62,8 @@ def fit_fpgrowth(baskets: DataFrame, min_support: float = 0.01, min_confidence:
     fp = FPGrowth(itemsCol=items_col, minSupport=(min_count - 0.5) / n, minConfidence=min_confidence)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
-    return fp.fit(baskets.select(items_col))
+    model = fp.fit(baskets.select(items_col))
+    return FPGrowthModel.load(save_model(baskets.sparkSession, model, "itemsets"))
 
 
 def frequent_itemsets(model: FPGrowthModel) -> DataFrame:

@@ -62,6 +62,15 @@ def test_items_at_the_minimum_count_stay_frequent(spark):
     assert {tuple(r["items"]) for r in B.frequent_itemsets(B.fit_fpgrowth(bk, min_support=0.07)).collect()} == {("a",), ("b",)}
 
 
+def test_itemsets_are_mined_once(spark):
+    """A fitted model must hold its itemsets, not the steps that mine them."""
+    bk = spark.createDataFrame([(["a", "b"],)] * 9 + [([],), (None,)], "items array<string>")
+    model = B.fit_fpgrowth(bk, min_support=0.5)
+    assert "FileScan parquet" in model.freqItemsets._jdf.queryExecution().executedPlan().toString()
+    assert {(tuple(r["items"]), r["freq"]) for r in B.frequent_itemsets(model).collect()} == {
+        (("a",), 9), (("b",), 9), (("a", "b"), 9)}
+
+
 def test_baskets_are_split_where_no_frequent_set_is_cut(spark):
     rows = [["b", "a", "x", "rare"], ["a", "b"], ["a", "x"], ["x", "b"], ["x"], ["a", "b", "y"], ["y"], ["y"], [], None]
     bk = spark.createDataFrame([(r,) for r in rows], "items array<string>")
